@@ -18,7 +18,10 @@ from stemflow.operators.dimensions import empty_dimension, new_members, swap_lab
 from stemflow.operators.extracts import lookback_extract, scan
 from stemflow.operators.lookups import attach_largest, enrich, farm_companies
 from stemflow.operators.rollup import PRODUCTION_TYPES, production_rows, rollup_by_hour_of_day
+from stemflow.plans import budget as budget_plan
+from stemflow.plans import estimates as estimate_plan
 from stemflow.plans import production, reports
+from stemflow.plans import products as product_plan
 from stemflow.session import scratch_database
 from stemflow.sources.raw import Sources
 
@@ -31,6 +34,12 @@ EXTRACT_TO = datetime(2024, 6, 12, 0, 5)
 REPLAY_FIRST_RUN = datetime(2024, 6, 10, 0, 5)
 REPLAY_LAST_RUN = datetime(2024, 6, 13, 0, 5)
 REPORT_YEAR = 2024
+ESTIMATE_RUN_TS = datetime(2024, 6, 12, 12, 0)
+WEEK_EDGE_RUN_TS = datetime(2024, 12, 29, 23, 59, 30)   # last minute of an ISO week
+WEEKLY_FIRST_MONDAY = date(2024, 1, 1)
+WEEKLY_LAST_MONDAY = date(2024, 12, 30)
+BUDGET_YEARS = list(range(2018, 2027))
+BUDGET_RUN_TS = datetime(2024, 6, 12, 12, 0)
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -203,3 +212,121 @@ def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
     s = Sources(spark, folder)
     return reports.referential_orphans(s.stem_movements, s.daily_estimates, s.budget_extract,
                                        s.farms, s.companies, s.geography, s.varieties, s.products)
+
+
+# Estimates and projections --------------------------------------------------------
+
+def estimate_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-week estimate job on an empty fact."""
+    _prepare(spark)
+    src = Sources(spark, folder)
+    table = f"{scratch_database(spark, 'estimates')}.estimate_fact"
+    estimate_plan.run_estimate(spark, src.daily_estimates, src.farms, src.companies,
+                               src.geography, table, ESTIMATE_RUN_TS)
+    return _read_or_empty(spark, table, estimate_plan.ESTIMATE_COLUMNS)
+
+
+def projection_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-week projection job on an empty fact."""
+    _prepare(spark)
+    src = Sources(spark, folder)
+    table = f"{scratch_database(spark, 'projections')}.projection_fact"
+    estimate_plan.run_projection(spark, src.daily_estimates, src.farms, src.companies,
+                                 src.geography, table, ESTIMATE_RUN_TS)
+    return _read_or_empty(spark, table, estimate_plan.PROJECTION_COLUMNS)
+
+
+def estimate_weekly_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimate fact that the Monday runs of 2024 leave behind."""
+    _prepare(spark)
+    src = Sources(spark, folder)
+    return estimate_plan.replay_weekly_estimates(src.daily_estimates, src.farms, src.companies,
+                                                 src.geography, WEEKLY_FIRST_MONDAY,
+                                                 WEEKLY_LAST_MONDAY)
+
+
+def week_aligned_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily estimates of the whole ISO weeks around a run in a week's last minute."""
+    est = Sources(spark, folder).daily_estimates
+    lo, hi = estimate_plan.estimate_window(WEEK_EDGE_RUN_TS)
+    rows = est.where(F.col("production_date").between(F.lit(lo), F.lit(hi)))
+    return rows.select("production_date", "farm_id", "variety_id", "master_grade_id", "estimate",
+                       "projection", F.lit(lo).alias("range_from"), F.lit(hi).alias("range_to"))
+
+
+def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily estimates shaped to the projection fact's column list."""
+    return estimate_plan.conform_to_projection(Sources(spark, folder).daily_estimates)
+
+
+def _read_or_empty(spark: SparkSession, table: str, columns: list[tuple[str, str]]) -> DataFrame:
+    from stemflow.operators.columns import conform
+    if spark.catalog.tableExists(table):
+        return conform(spark.table(table), columns)
+    return conform(spark.createDataFrame([], "__none int"), columns)
+
+
+# Budget ------------------------------------------------------------------------------
+
+def budget_year_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget procedure's rows for the requested years."""
+    return budget_plan.budget_years(Sources(spark, folder).budget_extract, BUDGET_YEARS)
+
+
+def budget_date_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected-date text parsed, with a flag on every unreadable value."""
+    return budget_plan.parse_projected_dates(Sources(spark, folder).budget_extract).select(
+        "year", "week", "farm_id", "variety_id", "projected_date", "parsed", "ok")
+
+
+def audit_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget rows stamped with origin, state and one run time."""
+    from stemflow.operators.columns import audit_stamp as stamp
+    return stamp(Sources(spark, folder).budget_extract, origin=budget_plan.SYSTEM_ORIGIN,
+                 run_ts=BUDGET_RUN_TS, state=1)
+
+
+def budget_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """System budget refresh of the requested years on an empty target."""
+    _prepare(spark)
+    db = scratch_database(spark, "budget")
+    budget_plan.refresh_system_budget(spark, Sources(spark, folder).budget_extract,
+                                      f"{db}.system_budget", f"{db}.budget_rejects",
+                                      BUDGET_YEARS, BUDGET_RUN_TS)
+    return _read_or_empty(spark, f"{db}.system_budget", [
+        ("year", "int"), ("week", "int"), ("farm_id", "bigint"), ("variety_id", "bigint"),
+        ("FechaProyectada", "timestamp_ntz"), ("budget_stems", "bigint"),
+        ("gross_stems", "bigint"), ("Origen", "string"), ("FechaEjecucion", "timestamp_ntz")])
+
+
+# Products ---------------------------------------------------------------------------
+
+def snowflake_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return product_plan.snowflake_flatten(s.varieties, s.products, s.product_masters, s.colours,
+                                          s.colour_groups)
+
+
+def substring_rules(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return product_plan.reclassified_products(s.products, s.product_masters)
+
+
+def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return product_plan.key_reconciliation(s.stem_movements, s.daily_estimates, s.budget_extract,
+                                           s.varieties)
+
+
+def key_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return product_plan.key_semi_join(s.varieties, s.stem_movements)
+
+
+def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the product dimension, read back in variety order."""
+    s = Sources(spark, folder)
+    table = f"{scratch_database(spark, 'products')}.product_dim"
+    product_plan.load_product_dimension(spark, s.varieties, s.products, s.product_masters,
+                                        s.colours, s.colour_groups, table)
+    return spark.table(table).select(*[F.col(f"`{c}`") for c in product_plan.DIMENSION_COLUMNS])
