@@ -25,12 +25,12 @@ def is_blank(c: Column | str) -> Column:
 
 def number_text(c: Column | str) -> Column:
     """Numeric value of trimmed text as double ('12500.0' gives 12500.0), else NULL."""
-    return F.try_cast(F.trim(_col(c)), "double")
+    return F.trim(_col(c)).try_cast("double")
 
 
 def integer_text(c: Column | str) -> Column:
     """Integer value of trimmed text, else NULL ('2024' gives 2024, 'NA' NULL)."""
-    return F.try_cast(F.trim(_col(c)), "int")
+    return F.trim(_col(c)).try_cast("int")
 
 
 def source_timestamp(c: Column | str) -> Column:

@@ -20,6 +20,7 @@ from stemflow.operators.lookups import attach_largest, enrich, farm_companies
 from stemflow.operators.rollup import PRODUCTION_TYPES, production_rows, rollup_by_hour_of_day
 from stemflow.plans import budget as budget_plan
 from stemflow.plans import estimates as estimate_plan
+from stemflow.plans import inbox, names
 from stemflow.plans import production, reports
 from stemflow.plans import products as product_plan
 from stemflow.session import scratch_database
@@ -40,6 +41,8 @@ WEEKLY_FIRST_MONDAY = date(2024, 1, 1)
 WEEKLY_LAST_MONDAY = date(2024, 12, 30)
 BUDGET_YEARS = list(range(2018, 2027))
 BUDGET_RUN_TS = datetime(2024, 6, 12, 12, 0)
+UPLOAD_RUN_DATE = date(2024, 6, 12)
+DATING_RUN_YEAR = 2024
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -330,3 +333,125 @@ def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     product_plan.load_product_dimension(spark, s.varieties, s.products, s.product_masters,
                                         s.colours, s.colour_groups, table)
     return spark.table(table).select(*[F.col(f"`{c}`") for c in product_plan.DIMENSION_COLUMNS])
+
+
+# Workbook inbox -----------------------------------------------------------------------
+
+UPLOADED_BUDGET_COLUMNS = [
+    ("idYear", "int"), ("idSemana", "int"), ("Finca", "string"), ("Producto", "string"),
+    ("Tallos", "double"), ("Observacion", "string"), ("FechaProyectada", "date"),
+    ("Origen", "string"), ("FechaEjecucion", "date"), ("source_file", "string"),
+    ("source_row", "int")]
+
+
+def _feed_columns(feed: inbox.Feed) -> list[tuple[str, str]]:
+    types = {"int": "int", "number": "double", "text": "string"}
+    cols = [(n, types[k]) for n, k in feed.columns]
+    if feed.undated:
+        cols.append(("FechaProyectada", "date"))
+    return cols + [("Origen", "string"), ("FechaEjecucion", "date"), ("source_file", "string"),
+                   ("source_row", "int")]
+
+
+def _ingest(spark: SparkSession, folder: str, feed: inbox.Feed) -> DataFrame:
+    db = scratch_database(spark, f"{feed.name}_inbox")
+    table = f"{db}.{feed.name}_uploads"
+    inbox.ingest_feed(spark, Sources(spark, folder).workbook_rows, feed, table,
+                      f"{db}.workbook_rejects", UPLOAD_RUN_DATE)
+    return _read_or_empty(spark, table, _feed_columns(feed))
+
+
+def ppt_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ppt_ budget workbooks into an empty uploaded-budget table."""
+    return _ingest(spark, folder, inbox.PPT)
+
+
+def cor_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cor_ workbooks into an empty table."""
+    return _ingest(spark, folder, inbox.COR)
+
+
+def nof_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the nof_ workbooks into an empty table."""
+    return _ingest(spark, folder, inbox.NOF)
+
+
+def named_workbook_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncate-and-reload of the soil-moisture workbook table, rows numbered by a row id."""
+    db = scratch_database(spark, "named_reload")
+    table = f"{db}.soil_moisture"
+    inbox.reload_named(spark, Sources(spark, folder).workbook_rows, table,
+                       f"{db}.workbook_rejects", UPLOAD_RUN_DATE)
+    if spark.catalog.tableExists(table):
+        return spark.table(table).select("row_id", "fields", "source_file", "source_row",
+                                         "Origen", "FechaEjecucion")
+    return inbox.named_rows(Sources(spark, folder).workbook_rows, UPLOAD_RUN_DATE).limit(0)
+
+
+def inbox_ingest_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured feed in one pass; returns each feed's table and row count."""
+    db = scratch_database(spark, "inbox")
+    return inbox.ingest_all(spark, Sources(spark, folder).workbook_rows, db, UPLOAD_RUN_DATE)
+
+
+def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the budget feeds' files that cannot be loaded, with the reason."""
+    return inbox.feed_rejects(Sources(spark, folder).workbook_rows)
+
+
+def workbook_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The ppt_ workbooks currently in the inbox, latest version of each."""
+    from stemflow.sources.workbooks import discover
+    return discover(Sources(spark, folder).workbook_rows, inbox.PPT.fragment).select(
+        "file_path", "file_modified", "file_size")
+
+
+def workbook_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Header-named fields of every Base data row of the current workbooks."""
+    return inbox.sheet_fields(Sources(spark, folder).workbook_rows)
+
+
+def workbook_directory_union(spark: SparkSession, folder: str) -> DataFrame:
+    """All current ppt_ workbooks as one table aligned by header name."""
+    return inbox.directory_union(Sources(spark, folder).workbook_rows)
+
+
+def uploaded_budget_by_farm_week(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return inbox.uploaded_budget_by_farm_week(s.workbook_rows, s.farms)
+
+
+def farm_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return names.farm_name_resolution(s.workbook_rows, s.farms)
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return names.label_variants(Sources(spark, folder).stem_movements)
+
+
+def budget_dating(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ppt_ uploads into an empty table, then date their sentinel rows."""
+    db = scratch_database(spark, "dating")
+    table = f"{db}.ppt_uploads"
+    inbox.ingest_feed(spark, Sources(spark, folder).workbook_rows, inbox.PPT, table,
+                      f"{db}.workbook_rejects", UPLOAD_RUN_DATE)
+    cols = UPLOADED_BUDGET_COLUMNS[:7] + [("idMes", "int")] + UPLOADED_BUDGET_COLUMNS[7:]
+    if not spark.catalog.tableExists(table):
+        return _read_or_empty(spark, table, cols)
+    budget_plan.date_uploaded_budget(spark, table, DATING_RUN_YEAR)
+    return _read_or_empty(spark, table, cols)
+
+
+# Delimited export ---------------------------------------------------------------------
+
+def delimited_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export varieties as ';' text ordered by id, then read the export back."""
+    import uuid
+
+    from stemflow.session import work_root
+    from stemflow.sources.delimited import read_delimited, write_delimited
+    from stemflow.sources.raw import VARIETIES
+    path = f"{work_root(spark)}/stemflow_exports/{uuid.uuid4().hex[:12]}/varieties"
+    write_delimited(Sources(spark, folder).varieties, path, ["variety_id"])
+    return read_delimited(spark, path, VARIETIES)
