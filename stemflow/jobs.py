@@ -20,7 +20,7 @@ from stemflow.operators.lookups import attach_largest, enrich, farm_companies
 from stemflow.operators.rollup import PRODUCTION_TYPES, production_rows, rollup_by_hour_of_day
 from stemflow.plans import budget as budget_plan
 from stemflow.plans import estimates as estimate_plan
-from stemflow.plans import inbox, names
+from stemflow.plans import inbox, models, names, quality, summaries
 from stemflow.plans import production, reports
 from stemflow.plans import products as product_plan
 from stemflow.session import scratch_database
@@ -455,3 +455,49 @@ def delimited_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_root(spark)}/stemflow_exports/{uuid.uuid4().hex[:12]}/varieties"
     write_delimited(Sources(spark, folder).varieties, path, ["variety_id"])
     return read_delimited(spark, path, VARIETIES)
+
+
+# Summaries, models and checks -----------------------------------------------------------
+
+VALIDATION_LOAD_TS = datetime(2024, 6, 12, 12, 0)
+
+
+def approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.distinct_varieties(Sources(spark, folder).stem_movements)
+
+
+def approx_stem_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.stem_quantiles(Sources(spark, folder).stem_movements)
+
+
+def approx_top_brands(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.top_brands(Sources(spark, folder).stem_movements)
+
+
+def movement_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.stratified_sample(Sources(spark, folder).stem_movements).select(
+        "movement_id", "farm_id", "work_date", "stems")
+
+
+def production_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.linear_trend_forecast(Sources(spark, folder).stem_movements, REPORT_YEAR)
+
+
+def estimate_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = Sources(spark, folder)
+    return models.estimate_bias(s.daily_estimates, s.stem_movements, REPORT_YEAR)
+
+
+def movement_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate all movements into clean and quarantine tables; return id and reason of each."""
+    s = Sources(spark, folder)
+    db = scratch_database(spark, "validation")
+    clean, quarantine = f"{db}.clean_movements", f"{db}.quarantined_movements"
+    quality.split_clean(spark, s.stem_movements, s.farms, s.geography, s.varieties, clean,
+                        quarantine, VALIDATION_LOAD_TS)
+    return (spark.table(clean).select("movement_id", F.lit(None).cast("string").alias("reason"))
+            .unionByName(spark.table(quarantine).select("movement_id", "reason")))
+
+
+def brand_dimension_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return production.replay_brand_dimension(Sources(spark, folder).stem_movements)

@@ -206,3 +206,16 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
     brands = dimension("brand", *BRAND)
     cut_types = dimension("cut_type", *CUT_TYPE)
     return shape_fact(kept, farms, companies, geography, brands, cut_types, F.col("run_ts"))
+
+
+def replay_brand_dimension(movements: DataFrame) -> DataFrame:
+    """The brand dimension as daily runs, one working day at a time, would have grown it.
+
+    A label gets its id on the first working day it appears; labels new on the
+    same day are numbered in binary order with NULL last. This equals running
+    the daily job in date order, computed in one pass over the distinct labels.
+    """
+    first_seen = movements.groupBy("brand").agg(F.min("work_date").alias("first_work_date"))
+    order = Window.orderBy("first_work_date", F.col("brand").asc_nulls_last())
+    return first_seen.select(F.row_number().over(order).cast("bigint").alias("idMarca"),
+                             F.col("brand").alias("Marca"), "first_work_date")
