@@ -501,3 +501,107 @@ def movement_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_dimension_replay(spark: SparkSession, folder: str) -> DataFrame:
     return production.replay_brand_dimension(Sources(spark, folder).stem_movements)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+MOVEMENTS_FILE = "stem_movements.parquet"
+WORKBOOK_ROWS_FILE = "workbook_rows.parquet"
+
+
+def _movement_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from stemflow.sources.raw import STEM_MOVEMENTS
+    from stemflow.streaming.common import file_stream
+    return file_stream(spark, folder, STEM_MOVEMENTS, file_glob=MOVEMENTS_FILE)
+
+
+def _run_upsert(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],
+                partition_by: list[str] | None = None) -> str:
+    from stemflow.streaming.common import checkpoint_location, run_until_caught_up, use_rocksdb_state
+    from stemflow.streaming.movements import start_upsert
+    use_rocksdb_state(spark)
+    table = f"{scratch_database(spark, name)}.{name}"
+    query = start_upsert(stream, table, keys, checkpoint_location(spark, name),
+                         partition_by=partition_by)
+    run_until_caught_up(query)
+    return table
+
+
+def stream_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rollup kept continuously, four days of lateness allowed; the sink read back."""
+    from stemflow.streaming import movements as sm
+    _prepare(spark)
+    table = _run_upsert(spark, sm.hourly_rollup(_movement_stream(spark, folder), "4 days"),
+                        "stream_hourly", sm.HOURLY_KEY, ["FechaInt"])
+    return sm.read_hourly(spark, table)
+
+
+def stream_hourly_rollup_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rollup that, like the hourly job, allows ten minutes of lateness only."""
+    from stemflow.streaming import movements as sm
+    _prepare(spark)
+    table = _run_upsert(spark, sm.hourly_rollup(_movement_stream(spark, folder), "10 minutes"),
+                        "stream_hourly_strict", sm.HOURLY_KEY, ["FechaInt"])
+    return sm.read_hourly(spark, table)
+
+
+def stream_daily_farm_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from stemflow.streaming import movements as sm
+    _prepare(spark)
+    table = _run_upsert(spark, sm.daily_farm_totals(_movement_stream(spark, folder)),
+                        "stream_daily_totals", ["work_date", "farm_id"])
+    return spark.table(table).select("work_date", "farm_id", "movements", "stems",
+                                     "last_system_ts")
+
+
+def stream_approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFrame:
+    from stemflow.streaming import movements as sm
+    _prepare(spark)
+    table = _run_upsert(spark, sm.variety_pairs(_movement_stream(spark, folder)),
+                        "stream_variety_pairs", ["work_date", "farm_id", "variety_id"])
+    return sm.distinct_varieties_from_pairs(spark.table(table))
+
+
+def stream_brand_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    from stemflow.streaming import movements as sm
+    from stemflow.streaming.common import checkpoint_location, run_until_caught_up
+    table = f"{scratch_database(spark, 'stream_brands')}.brand_dim"
+    query = sm.start_batch_sink(_movement_stream(spark, folder), sm.brand_dimension_sink(table),
+                                checkpoint_location(spark, "brands"))
+    run_until_caught_up(query)
+    return spark.table(table).select("idMarca", "Marca")
+
+
+def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from stemflow.streaming import movements as sm
+    from stemflow.streaming.common import checkpoint_location, run_until_caught_up
+    s = Sources(spark, folder)
+    db = scratch_database(spark, "stream_quarantine")
+    clean, quarantine, seen = f"{db}.clean", f"{db}.quarantine", f"{db}.seen_ids"
+    sink = sm.quarantine_sink(s.farms, s.geography, s.varieties, clean, quarantine, seen)
+    query = sm.start_batch_sink(_movement_stream(spark, folder), sink,
+                                checkpoint_location(spark, "quarantine"))
+    run_until_caught_up(query)
+    parts = [spark.table(t).select("movement_id", F.col("reason") if "reason" in
+                                   spark.table(t).columns else
+                                   F.lit(None).cast("string").alias("reason"))
+             for t in (clean, quarantine) if spark.catalog.tableExists(t)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stream_workbook_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    from stemflow.sources.raw import WORKBOOK_ROWS
+    from stemflow.streaming.common import (checkpoint_location, file_stream,
+                                           run_until_caught_up)
+    from stemflow.streaming.inbox import inbox_sink
+    from stemflow.streaming.movements import start_batch_sink
+    db = scratch_database(spark, "stream_inbox")
+    table = f"{db}.ppt_uploads"
+    stream = file_stream(spark, folder, WORKBOOK_ROWS, file_glob=WORKBOOK_ROWS_FILE)
+    sink = inbox_sink(inbox.PPT, table, f"{db}.processed_versions", f"{db}.workbook_rejects")
+    run_until_caught_up(start_batch_sink(stream, sink, checkpoint_location(spark, "inbox")))
+    cols = [c for c in UPLOADED_BUDGET_COLUMNS if c[0] != "FechaEjecucion"]
+    return _read_or_empty(spark, table, cols)

@@ -31,10 +31,7 @@ def replaced_where(target: DataFrame, batch: DataFrame, predicate: Column) -> Da
 
 def replaced_by_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Remove target rows whose key tuple occurs in the batch (NULL equals NULL), then append it."""
-    batch_keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
-    cond = reduce(lambda a, b: a & b,
-                  [target[k].eqNullSafe(batch_keys[f"__k{i}"]) for i, k in enumerate(keys)])
-    return target.join(batch_keys, cond, "left_anti").unionByName(batch)
+    return _anti_keys(target, batch, keys).unionByName(batch)
 
 
 # Catalog helpers -------------------------------------------------------------
@@ -209,7 +206,11 @@ def delete_where(spark: SparkSession, table: str, predicates: list[Column]) -> N
 
 def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[str],
                  skip_empty: bool = True) -> bool:
-    """Upsert by key groups: remove stored rows whose key tuple is in the batch, append the batch."""
+    """Upsert by key groups: remove stored rows whose key tuple is in the batch, append the batch.
+
+    When the table is partitioned by one of the keys, only the partitions the
+    batch touches are rewritten.
+    """
     staged_batch = _Staged(spark, batch, table)
     try:
         new_rows = staged_batch.frame()
@@ -218,7 +219,21 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
         if not table_exists(spark, table):
             create_table(spark, new_rows, table)
             return True
-        overwrite(spark, replaced_by_keys(spark.table(table), new_rows, keys), table)
+        target = spark.table(table)
+        parts = partition_columns(spark, table)
+        if len(parts) == 1 and parts[0] in keys:
+            survivors = _anti_keys(target, new_rows, keys)
+            _rewrite_partitions(spark, table, new_rows, new_rows.select(parts[0]), survivors,
+                                parts[0])
+        else:
+            overwrite(spark, replaced_by_keys(target, new_rows, keys), table)
         return True
     finally:
         staged_batch.drop()
+
+
+def _anti_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    batch_keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
+    cond = reduce(lambda a, b: a & b,
+                  [target[k].eqNullSafe(batch_keys[f"__k{i}"]) for i, k in enumerate(keys)])
+    return target.join(batch_keys, cond, "left_anti")

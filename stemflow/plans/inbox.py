@@ -66,9 +66,15 @@ def feed_candidates(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.where(wb.name_matches(feed.fragment, feed.extension))
 
 
-def feed_batch(rows: DataFrame, feed: Feed, run_date: date) -> DataFrame:
-    """Typed rows of the feed's latest loadable file versions; blank rows are skipped."""
-    latest = wb.latest_versions(feed_candidates(rows, feed))
+def feed_batch(rows: DataFrame, feed: Feed, run_date: date | None,
+               latest_only: bool = True) -> DataFrame:
+    """Typed rows of the feed's loadable file versions; blank rows are skipped.
+
+    With ``latest_only`` only each path's latest version is read. Without a
+    ``run_date`` the rows carry no run stamp.
+    """
+    candidates = feed_candidates(rows, feed)
+    latest = wb.latest_versions(candidates) if latest_only else candidates
     status = wb.version_status(latest, feed.sheet, 0, list(feed.required))
     body = wb.data_rows(latest, status, feed.sheet, 0, skip_blank=True)
     cols = [_typed(wb.cell_under(F.col("header"), F.col("cells"), name), kind)
@@ -77,10 +83,13 @@ def feed_batch(rows: DataFrame, feed: Feed, run_date: date) -> DataFrame:
     extra = []
     if feed.undated:
         extra.append(F.lit(UNDATED).alias("FechaProyectada"))
-    return body.select(*cols, *extra, F.lit(UPLOAD_ORIGIN).alias("Origen"),
-                       F.lit(run_date).alias("FechaEjecucion"),
-                       F.col("file_path").alias("source_file"),
-                       F.col("row_num").alias("source_row"))
+    if run_date is not None:
+        extra = extra + [F.lit(UPLOAD_ORIGIN).alias("Origen"),
+                         F.lit(run_date).alias("FechaEjecucion")]
+    else:
+        extra = extra + [F.lit(UPLOAD_ORIGIN).alias("Origen")]
+    return body.select(*cols, *extra, F.col("file_path").alias("source_file"),
+                       F.col("row_num").alias("source_row"), F.col("file_modified"))
 
 
 def feed_rejects(rows: DataFrame, feeds: tuple[Feed, ...] = BUDGET_FEEDS) -> DataFrame:
@@ -107,7 +116,8 @@ def ingest_feed(spark: SparkSession, rows: DataFrame, feed: Feed, table: str,
     """Load a feed: write its rejects, then replace stored rows by the feed's keys."""
     rejects = feed_rejects(rows, (feed,))
     refresh.append(spark, rejects.withColumn("FechaEjecucion", F.lit(run_date)), rejects_table)
-    return refresh.replace_keys(spark, feed_batch(rows, feed, run_date), table, list(feed.keys))
+    batch = feed_batch(rows, feed, run_date).drop("file_modified")
+    return refresh.replace_keys(spark, batch, table, list(feed.keys))
 
 
 def named_rows(rows: DataFrame, run_date: date, prefix: str = NAMED_PREFIX,
