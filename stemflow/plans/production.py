@@ -152,9 +152,10 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
     """The fact that hourly runs from ``first_run`` to ``last_run`` leave behind, in one plan.
 
     Each run sees rows ingested by its run time, replaces the fact from its
-    window start on and is skipped when its window is empty. Window starts
-    never move backwards, so the rows that survive for an hour are those of
-    the last non-skipped run whose window starts at or before that hour.
+    window start on and is skipped when its window is empty. So the rows that
+    survive for an hour are those of the latest non-skipped run whose window
+    starts at or before that hour (the first run after midnight starts a whole
+    day back, so window starts are not monotone in run time).
     A movement can only belong to the next two runs after it and to the run
     just after the following midnight, so it is expanded to at most three
     candidate runs and filtered exactly; no row is compared with every run.
@@ -185,14 +186,15 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
                             hour_start("system_ts").alias("hour_start"))
                .agg(F.sum("stems").alias("stems")))
 
-    # Which run's rows survive for each hour: bounded by the run schedule.
+    # Which run's rows survive for each hour. The timeline holds one entry per
+    # run and per hour in range, so it is bounded by the schedule, not the data.
     runs = per_run.select("run_ts", "lower").distinct()
     hours = per_run.select("hour_start").distinct()
     timeline = (runs.select(F.col("lower").alias("at"), F.lit(0).alias("kind"), "run_ts")
                 .unionByName(hours.select(F.col("hour_start").alias("at"), F.lit(1).alias("kind"),
                                           F.lit(None).cast("timestamp_ntz").alias("run_ts"))))
     upto = Window.orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    owner = (timeline.withColumn("owner", F.last("run_ts", ignorenulls=True).over(upto))
+    owner = (timeline.withColumn("owner", F.max("run_ts").over(upto))
              .where(F.col("kind") == 1).select(F.col("at").alias("__h"), "owner"))
     kept = per_run.join(F.broadcast(owner), (per_run["hour_start"] == owner["__h"])
                         & (per_run["run_ts"] == owner["owner"]), "left_semi")
