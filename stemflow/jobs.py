@@ -528,11 +528,14 @@ def _run_upsert(spark: SparkSession, stream: DataFrame, name: str, keys: list[st
 
 
 def stream_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly rollup kept continuously, four days of lateness allowed; the sink read back."""
+    """Hourly rollup kept continuously without losing late rows; the sink read back."""
     from stemflow.streaming import movements as sm
+    from stemflow.streaming.common import checkpoint_location, run_until_caught_up
     _prepare(spark)
-    table = _run_upsert(spark, sm.hourly_rollup(_movement_stream(spark, folder), "4 days"),
-                        "stream_hourly", sm.HOURLY_KEY, ["FechaInt"])
+    table = f"{scratch_database(spark, 'stream_hourly')}.hourly_production"
+    query = sm.start_batch_sink(_movement_stream(spark, folder), sm.hourly_totals_sink(table),
+                                checkpoint_location(spark, "hourly"))
+    run_until_caught_up(query)
     return sm.read_hourly(spark, table)
 
 

@@ -1,8 +1,12 @@
 """Continuous jobs over arriving stem movements.
 
-Aggregations keep their running totals in the state store and publish
-changed groups in update mode; the sink replaces rows by the full group key,
-which makes a replayed micro-batch harmless. Jobs that need the history of
+Two ways of keeping running totals are used. Where late rows must never be
+lost (redelivered copies can arrive days after newer movements), each
+micro-batch is aggregated and merged into the sink table, which is itself
+the state: every group remembers the last batch merged into it, so a
+replayed batch is not counted twice. Where lateness is bounded on purpose,
+Spark's state store and watermark hold the totals and drop later rows, and
+the sink replaces rows by the full group key. Jobs that need the history of
 earlier batches (dimension growth, repeated ids) keep it in tables and tag
 what they write with the batch id, so a replay rewrites its own output.
 """
@@ -13,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemflow.functions.dates import date_key, hour_of
+from stemflow.functions.dates import date_key, hour_of, hour_start
 from stemflow.operators import refresh
 from stemflow.operators.rollup import MOVEMENT_KEYS, production_rows
 from stemflow.plans.production import grow_dimension
@@ -46,6 +50,75 @@ def hourly_rollup(movements: DataFrame, lateness: str = "4 days") -> DataFrame:
         F.col("brand").alias("Marca"), F.col("grade_id").alias("idGradodeCalidad"), "Tallos")
 
 
+def hourly_delta(batch: DataFrame) -> DataFrame:
+    """One micro-batch's stem sums per hour and movement keys, in the sink's columns."""
+    rows = production_rows(batch)
+    agg = rows.groupBy(hour_start("system_ts").alias("hour_start"), *MOVEMENT_KEYS).agg(
+        F.sum("stems").alias("Tallos"))
+    return agg.select(
+        "hour_start", date_key("work_date").alias("FechaInt"), hour_of("hour_start").alias("Hora"),
+        F.col("movement_type").alias("IdTipoMovimiento"), F.col("kind").alias("Tipo"),
+        F.col("postharvest_id").alias("idPostcosecha"), F.col("block_id").alias("idBloque"),
+        F.col("farm_id").alias("idFinca"), F.col("variety_id").alias("idVariedad"),
+        F.col("cut_type").alias("TipoCorte"), F.col("brand").alias("Marca"),
+        F.col("grade_id").alias("idGradodeCalidad"), "Tallos")
+
+
+def _nullable_sum(a, b):
+    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
+        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def merge_totals(spark: SparkSession, delta: DataFrame, table: str, keys: list[str],
+                 sums: list[str], maxes: list[str], batch_id: int,
+                 partition_col: str | None = None) -> None:
+    """Add one batch's totals to the stored totals of the same groups.
+
+    A group whose stored ``last_batch_id`` is already this batch keeps its
+    row, so replaying a batch after a failure changes nothing. Only the sink
+    partitions the batch touches are read and rewritten.
+    """
+    delta = delta.withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
+    if not refresh.table_exists(spark, table):
+        refresh.create_table(spark, delta, table, [partition_col] if partition_col else None)
+        return
+    staged = refresh._Staged(spark, delta, table)
+    try:
+        d = staged.frame()
+        stored = spark.table(table)
+        if partition_col:
+            touched = [r[0] for r in d.select(partition_col).distinct().collect()]
+            stored = stored.where(F.col(partition_col).isin(touched))
+        t = stored.select(*[F.col(c).alias(f"__t_{c}") for c in stored.columns])
+        cond = None
+        for k in keys:
+            c = d[k].eqNullSafe(t[f"__t_{k}"])
+            cond = c if cond is None else cond & c
+        j = d.join(t, cond, "left")
+        applied = F.coalesce(F.col("__t_last_batch_id"), F.lit(-1)) >= F.lit(batch_id)
+        out = {}
+        for c in sums:
+            out[c] = F.when(applied, F.col(f"__t_{c}")).otherwise(
+                _nullable_sum(F.col(f"__t_{c}"), F.col(c)))
+        for c in maxes:
+            out[c] = F.when(applied, F.col(f"__t_{c}")).otherwise(
+                F.greatest(F.col(f"__t_{c}"), F.col(c)))
+        out["last_batch_id"] = F.when(applied, F.col("__t_last_batch_id")).otherwise(
+            F.col("last_batch_id"))
+        merged = j.select(*keys, *[e.alias(n) for n, e in out.items()])
+        refresh.replace_keys(spark, merged, table, keys)
+    finally:
+        staged.drop()
+
+
+def hourly_totals_sink(table: str):
+    """foreachBatch function merging each micro-batch into the hourly totals table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_totals(batch.sparkSession, hourly_delta(batch), table, HOURLY_KEY, ["Tallos"], [],
+                     batch_id, partition_col="FechaInt")
+    return write
+
+
 def daily_farm_totals(movements: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Running movements, stems and latest system time per working day and farm."""
     rows = _event_time(production_rows(movements), lateness)

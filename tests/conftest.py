@@ -78,3 +78,8 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def sorted_rows(rows) -> list[tuple]:
+    """Expected rows in the order ``rows_of`` produces."""
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)

@@ -16,7 +16,7 @@ from stemflow.operators.row_ids import number_rows
 from stemflow.plans.budget import date_uploaded_rows
 from stemflow.session import scratch_database
 
-from conftest import rows_of
+from conftest import rows_of, sorted_rows
 
 
 @pytest.fixture()
@@ -28,7 +28,7 @@ def test_new_members_after_largest_id(spark):
     dim = spark.createDataFrame([(1, "B"), (5, "D")], "id bigint, label string")
     batch = spark.createDataFrame([("C",), ("A",), ("B",), ("A",), (None,)], "label string")
     fresh = new_members(batch, "label", dim, "id")
-    assert rows_of(fresh) == [(6, "A"), (7, "C"), (8, None)]
+    assert rows_of(fresh) == sorted_rows([(6, "A"), (7, "C"), (8, None)])
     grown = dim.unionByName(fresh)
     assert new_members(batch, "label", grown, "id").count() == 0
 
@@ -36,7 +36,7 @@ def test_new_members_after_largest_id(spark):
 def test_new_members_empty_dimension(spark):
     batch = spark.createDataFrame([("B",), ("A",)], "label string")
     fresh = new_members(batch, "label", empty_dimension(spark, "id", "label"), "id")
-    assert rows_of(fresh) == [(1, "A"), (2, "B")]
+    assert rows_of(fresh) == sorted_rows([(1, "A"), (2, "B")])
 
 
 def test_new_members_binary_order(spark):
@@ -50,14 +50,14 @@ def test_swap_labels_null_matches_null(spark):
     df = spark.createDataFrame([(10, "A"), (11, None), (12, "Z")], "k long, label string")
     out = swap_labels(df, "label", dim, "id")
     assert out.columns == ["k", "id"]
-    assert rows_of(out) == [(10, 1), (11, 2), (12, None)]
+    assert rows_of(out) == sorted_rows([(10, 1), (11, 2), (12, None)])
 
 
 def test_replaced_by_keys(spark):
     target = spark.createDataFrame([("k1", 10), ("k1", 20), ("k2", 30), (None, 40)], "k string, v long")
     batch = spark.createDataFrame([("k1", 5), ("k1", 5), (None, 1)], "k string, v long")
     out = refresh.replaced_by_keys(target, batch, ["k"])
-    assert rows_of(out) == [("k1", 5), ("k1", 5), ("k2", 30), (None, 1)]
+    assert rows_of(out) == sorted_rows([("k1", 5), ("k1", 5), ("k2", 30), (None, 1)])
     assert rows_of(refresh.replaced_by_keys(out, batch, ["k"])) == rows_of(out)
 
 
@@ -65,13 +65,13 @@ def test_replaced_where_keeps_unknown(spark):
     target = spark.createDataFrame([(14,), (15,), (16,), (None,)], "day int")
     batch = spark.createDataFrame([(15,)], "day int")
     out = refresh.replaced_where(target, batch, F.col("day") >= 15)
-    assert rows_of(out) == [(14,), (15,), (None,)]
+    assert rows_of(out) == sorted_rows([(14,), (15,), (None,)])
 
 
 def test_deleted_where_both_bounds(spark):
     target = spark.createDataFrame([(15, 9), (15, 10), (16, 3), (None, 11)], "day int, hour int")
     out = refresh.deleted_where(target, (F.col("day") >= 15) & (F.col("hour") >= 10))
-    assert rows_of(out) == [(15, 9), (16, 3), (None, 11)]
+    assert rows_of(out) == sorted_rows([(15, 9), (16, 3), (None, 11)])
 
 
 def test_stored_refreshes(spark, db):
@@ -125,11 +125,11 @@ def test_lookups(spark):
     farms = spark.createDataFrame([(1, "a", 10), (2, "b", 99), (3, "c", None)],
                                   "farm_id bigint, farm_name string, company_id bigint")
     companies = spark.createDataFrame([(10, "x")], "company_id bigint, company_name string")
-    assert rows_of(farm_companies(farms, companies)) == [(1, "a", 10), (2, "b", None), (3, "c", None)]
+    assert rows_of(farm_companies(farms, companies)) == sorted_rows([(1, "a", 10), (2, "b", None), (3, "c", None)])
     geo = spark.createDataFrame([(1, 5), (2, 5), (3, None), (4, None)], "geo_id bigint, block_id bigint")
     blocks = spark.createDataFrame([(5,), (None,), (6,)], "block_id bigint")
     out = attach_largest(blocks, "block_id", geo, "block_id", "geo_id", "geo_id")
-    assert rows_of(out) == [(5, 2), (6, None), (None, 4)]
+    assert rows_of(out) == sorted_rows([(5, 2), (6, None), (None, 4)])
 
 
 def test_reconcile(spark):
@@ -161,15 +161,10 @@ def test_dating_examples(spark):
     df = spark.createDataFrame(rows, "idYear int, idSemana int, FechaProyectada date")
     out = date_uploaded_rows(df, spark, 2024)
     got = rows_of(out.select("idYear", "idSemana", "FechaProyectada", "idMes"))
-    assert got == sorted([(2024, 5, date(2024, 2, 1), 2), (2020, 53, date(2020, 12, 31), 12),
-                          (2025, 1, date(2025, 1, 2), 1), (2021, 53, None, None), (2013, 10, None, None),
-                          (None, None, None, None), (2024, 7, date(2024, 2, 15), None)],
-                         key=lambda r: rows_of_key(r))
-
-
-def rows_of_key(r):
-    from conftest import _key
-    return _key(r)
+    assert got == sorted_rows([(2024, 5, date(2024, 2, 1), 2), (2020, 53, date(2020, 12, 31), 12),
+                               (2025, 1, date(2025, 1, 2), 1), (2021, 53, None, None),
+                               (2013, 10, None, None), (None, None, None, None),
+                               (2024, 7, date(2024, 2, 15), None)])
 
 
 def test_scratch_databases_are_distinct(spark):
