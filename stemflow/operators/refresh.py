@@ -45,9 +45,13 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def in_table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Reorder and cast ``df`` to the stored column order (partition columns last)."""
+    """Reorder and cast ``df`` to the stored column order (partition columns last).
+
+    Rows headed for a partitioned table are rebalanced by its partition columns.
+    """
     stored = spark.table(table).schema
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in stored])
+    ordered = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in stored])
+    return rebalanced(ordered, partition_columns(spark, table))
 
 
 @contextmanager
@@ -61,10 +65,20 @@ def _overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(key, before)
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by table partition before writing, in tasks of bounded size.
+
+    Adaptive execution merges small table partitions into one task and splits
+    a large one (one busy day, say) across several, so a write neither
+    scatters every day over every task nor sends a whole day to one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def create_table(spark: SparkSession, df: DataFrame, table: str,
                  partition_by: list[str] | None = None) -> None:
     """Create a Parquet catalog table holding ``df``."""
-    writer = df.write.format("parquet").mode("errorifexists")
+    writer = rebalanced(df, partition_by or []).write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
