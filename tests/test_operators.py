@@ -16,7 +16,7 @@ from stemflow.operators.row_ids import number_rows
 from stemflow.plans.budget import date_uploaded_rows
 from stemflow.session import scratch_database
 
-from conftest import rows_of, sorted_rows
+from compare import rows_of, sorted_rows
 
 
 @pytest.fixture()

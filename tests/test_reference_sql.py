@@ -7,7 +7,7 @@ import pytest
 from stemflow import jobs
 from stemflow.plans.sql import available, reference_sql
 
-from conftest import assert_same_rows, duckdb_for
+from compare import assert_same_rows, duckdb_for
 
 # Query name -> job; the job's result must equal the reference SQL's rows.
 JOB_FOR = {

@@ -10,7 +10,7 @@ from stemflow.plans import estimates, production
 from stemflow.session import scratch_database
 from stemflow.sources.raw import Sources
 
-from conftest import rows_of
+from compare import rows_of
 
 
 def test_hourly_replay_equals_sequential_runs(spark, sf001):

@@ -20,7 +20,7 @@ from stemflow.sources.raw import STEM_MOVEMENTS, Sources
 from stemflow.streaming import movements as sm
 from stemflow.streaming.common import checkpoint_location, file_stream, run_until_caught_up
 
-from conftest import rows_of, sorted_rows
+from compare import rows_of, sorted_rows
 
 PIECES = 4
 

@@ -15,7 +15,7 @@ from stemflow.sources import workbooks as wb
 from stemflow.sources.raw import WORKBOOK_ROWS
 from stemflow.streaming.inbox import last_version_per_key
 
-from conftest import rows_of, sorted_rows
+from compare import rows_of, sorted_rows
 
 T1, T2 = datetime(2024, 5, 1, 8), datetime(2024, 6, 2, 9)
 PPT_HEADER = ["idYear", "idSemana", "Finca", "Producto", "Tallos", "Observacion"]
