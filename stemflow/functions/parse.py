@@ -24,8 +24,12 @@ def is_blank(c: Column | str) -> Column:
 
 
 def number_text(c: Column | str) -> Column:
-    """Numeric value of trimmed text as double ('12500.0' gives 12500.0), else NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    """Numeric value of trimmed text as double ('12500.0' gives 12500.0), else NULL.
+
+    Texts such as 'NaN' or 'Infinity' are not numbers a sheet means, so they give NULL.
+    """
+    value = F.trim(_col(c)).try_cast("double")
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def integer_text(c: Column | str) -> Column:

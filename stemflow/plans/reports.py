@@ -161,7 +161,7 @@ def late_arrivals(movements: DataFrame, allowance_minutes: int = 10) -> DataFram
     """Per working day: rows, rows that reached the source after the look-back allowance, delays."""
     delay = F.timestamp_diff("MICROSECOND", F.col("system_ts"), F.col("ingest_ts"))
     late = delay > F.lit(allowance_minutes * 60 * 1_000_000)
-    seconds = F.floor(delay / F.lit(1_000_000)).cast("bigint")
+    seconds = F.expr("timestampdiff(MICROSECOND, system_ts, ingest_ts) div 1000000")
     return movements.groupBy("work_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"),

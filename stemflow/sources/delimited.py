@@ -15,7 +15,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _COMMON = {
     "sep": ";", "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-    "nullValue": NULL_MARKER, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+    "nullValue": NULL_MARKER, "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
 }
@@ -24,7 +24,8 @@ _COMMON = {
 def write_delimited(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Export to ``path``, replacing an earlier export; rows ordered when asked."""
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**_COMMON, quoteAll="false").csv(path)
+    # An empty string is written as "" so it reads back as empty, not NULL.
+    out.write.mode("overwrite").options(**_COMMON, emptyValue='""').csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

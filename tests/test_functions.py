@@ -66,10 +66,11 @@ def test_source_timestamp(spark):
 
 
 def test_cell_numbers(spark):
-    df = spark.createDataFrame([(" 12500.0 ",), ("2024",), ("NA",), ("",), (None,), ("9.5",)], "t string")
+    df = spark.createDataFrame([(" 12500.0 ",), ("2024",), ("NA",), ("",), (None,), ("9.5",),
+                                ("NaN",), ("-Infinity",)], "t string")
     got = df.select(number_text("t"), integer_text("t")).collect()
     assert [tuple(r) for r in got] == [(12500.0, None), (2024.0, 2024), (None, None), (None, None),
-                                       (None, None), (9.5, None)]
+                                       (None, None), (9.5, None), (None, None), (None, None)]
 
 
 def test_red_spray_class(spark):
