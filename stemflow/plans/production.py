@@ -23,6 +23,7 @@ from stemflow.operators.dimensions import empty_dimension, new_members, swap_lab
 from stemflow.operators.extracts import lookback_extract
 from stemflow.operators.lookups import attach_largest, enrich, farm_companies
 from stemflow.operators.rollup import MOVEMENT_KEYS, hourly_rollup, production_rows
+from stemflow.session import work_root
 
 FACT_COLUMNS = [
     ("FechaInt", "int"), ("Hora", "int"), ("IdTipoMovimiento", "string"), ("Tallos", "bigint"),
@@ -185,6 +186,11 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
     per_run = (rows.groupBy("run_ts", "lower", *MOVEMENT_KEYS,
                             hour_start("system_ts").alias("hour_start"))
                .agg(F.sum("stems").alias("stems")))
+    # The per-run groups feed four branches (surviving rows, run timeline and
+    # both dimensions); write them once to the shared checkpoint folder so the
+    # movements are scanned and aggregated a single time.
+    work_root(movements.sparkSession)
+    per_run = per_run.checkpoint(eager=True)
 
     # Which run's rows survive for each hour. The timeline holds one entry per
     # run and per hour in range, so it is bounded by the schedule, not the data.

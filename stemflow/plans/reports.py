@@ -18,43 +18,44 @@ from stemflow.operators.rollup import production_rows
 MOVEMENT_TYPES = ["EP", "RI", "AP", "TR", "DV", "AJ"]
 
 
-def _null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join on keys where NULL matches NULL; keys coalesced from both sides."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(r, cond, "full_outer")
-    return joined.select(*[F.coalesce(F.col(k), F.col(f"__r_{k}")).alias(k) for k in keys],
-                         *[c for c in left.columns if c not in keys],
-                         *[c for c in right.columns if c not in keys])
+def side_by_side(left: DataFrame, right: DataFrame, keys: list, left_sum: tuple[str, str],
+                 right_sum: tuple[str, str]) -> DataFrame:
+    """Totals of two sources per key, one row per key found on either side.
+
+    Both sides are projected to the keys plus their own measure and unioned,
+    then grouped once: grouping treats NULL keys as equal, a side missing from
+    a key sums to NULL, and partial aggregation runs before the single
+    shuffle, so this replaces a null-safe full outer join of two aggregates.
+    ``left_sum``/``right_sum`` are (source column, output name).
+    """
+    (lsrc, lout), (rsrc, rout) = left_sum, right_sum
+    l_rows = left.select(*keys, F.col(lsrc).alias(lout), F.lit(None).cast("bigint").alias(rout))
+    r_rows = right.select(*keys, F.lit(None).cast("bigint").alias(lout), F.col(rsrc).alias(rout))
+    key_names = l_rows.columns[:len(keys)]
+    return (l_rows.unionByName(r_rows.toDF(*l_rows.columns)).groupBy(*key_names)
+            .agg(F.sum(lout).alias(lout), F.sum(rout).alias(rout)))
 
 
 def estimate_vs_actual(estimates: DataFrame, movements: DataFrame, year: int = 2024) -> DataFrame:
     """Estimated against produced stems per ISO week, farm and variety of one calendar year."""
+    est = estimates.where(F.year("production_date") == year).select(
+        iso_year("production_date").alias("iso_year"), iso_week("production_date").alias("iso_week"),
+        "farm_id", "variety_id", "estimate")
+    prod = production_rows(movements).select(
+        iso_year("work_date").alias("iso_year"), iso_week("work_date").alias("iso_week"),
+        "farm_id", "variety_id", "stems")
     keys = ["iso_year", "iso_week", "farm_id", "variety_id"]
-    est = (estimates.where(F.year("production_date") == year)
-           .groupBy(iso_year("production_date").alias("iso_year"),
-                    iso_week("production_date").alias("iso_week"), "farm_id", "variety_id")
-           .agg(F.sum("estimate").alias("estimated")))
-    prod = (production_rows(movements)
-            .groupBy(iso_year("work_date").alias("iso_year"), iso_week("work_date").alias("iso_week"),
-                     "farm_id", "variety_id")
-            .agg(F.sum("stems").alias("produced")))
-    return _null_safe_full_join(est, prod, keys).select(*keys, "estimated", "produced")
+    return side_by_side(est, prod, keys, ("estimate", "estimated"), ("stems", "produced")).select(
+        *keys, "estimated", "produced")
 
 
 def budget_vs_production(budget: DataFrame, movements: DataFrame, year: int = 2024) -> DataFrame:
     """System budget against produced stems per ISO week and farm of one ISO year."""
-    keys = ["week", "farm_id"]
-    bud = (budget.where(F.col("year") == year).groupBy("week", "farm_id")
-           .agg(F.sum("budget_stems").alias("budget")))
+    bud = budget.where(F.col("year") == year).select("week", "farm_id", "budget_stems")
     prod = (production_rows(movements).where(iso_year("work_date") == year)
-            .groupBy(iso_week("work_date").alias("week"), "farm_id")
-            .agg(F.sum("stems").alias("produced")))
-    return _null_safe_full_join(bud, prod, keys).select(*keys, "budget", "produced")
+            .select(iso_week("work_date").alias("week"), "farm_id", "stems"))
+    return side_by_side(bud, prod, ["week", "farm_id"], ("budget_stems", "budget"),
+                        ("stems", "produced")).select("week", "farm_id", "budget", "produced")
 
 
 def production_year_to_date(movements: DataFrame, year: int = 2024) -> DataFrame:
@@ -113,7 +114,7 @@ def grade_distribution_by_variety(movements: DataFrame) -> DataFrame:
     rows = production_rows(movements).where(F.col("variety_id").isNotNull()
                                             & F.col("stems").isNotNull())
     sums = rows.groupBy("variety_id", "grade_id").agg(F.sum("stems").alias("stems"))
-    totals = sums.groupBy("variety_id").agg(F.sum("stems").alias("__total"))
+    totals = checked_broadcast(sums.groupBy("variety_id").agg(F.sum("stems").alias("__total")))
     out = sums.join(totals, "variety_id")
     share = F.when(F.col("__total") != 0, F.col("stems") / F.col("__total"))
     return out.select("variety_id", "grade_id", "stems", share.alias("share"))
@@ -125,8 +126,8 @@ def hourly_anomalies(movements: DataFrame, threshold: float = 3.0) -> DataFrame:
                                             & F.col("stems").isNotNull())
     hourly = (rows.groupBy("farm_id", hour_start("system_ts").alias("hour_start"))
               .agg(F.sum("stems").alias("stems")))
-    stats = hourly.groupBy("farm_id").agg(F.avg("stems").alias("__mean"),
-                                          F.stddev_pop("stems").alias("__sd"))
+    stats = checked_broadcast(hourly.groupBy("farm_id").agg(F.avg("stems").alias("__mean"),
+                                                            F.stddev_pop("stems").alias("__sd")))
     z = (F.col("stems") - F.col("__mean")) / F.col("__sd")
     return (hourly.join(stats, "farm_id").where(F.col("__sd") > 0)
             .select("farm_id", "hour_start", "stems", z.alias("z"))
