@@ -97,3 +97,9 @@ def week_aligned_range(first: datetime | date, last: datetime | date) -> tuple[d
     d2 = last.date() if isinstance(last, datetime) else last
     lo, hi = min(d1, d2), max(d1, d2)
     return monday_of(lo), sunday_of(hi)
+
+
+def spreadsheet_serial_timestamp(serial: ColumnOrName) -> Column:
+    """Spreadsheet day serial (days since 1899-12-30, fraction is time of day) as a timestamp."""
+    micros = (_col(serial).cast("double") * F.lit(86_400_000_000.0)).cast("bigint")
+    return F.timestamp_add("MICROSECOND", micros, F.lit(datetime(1899, 12, 30)).cast("timestamp_ntz"))
