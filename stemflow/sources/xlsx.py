@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stemflow.sources.raw import WORKBOOK_ROWS
 
 
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _decoder():
     """Build the per-batch decoder inside a function so it ships to executors by value."""
     columns = [x.name for x in WORKBOOK_ROWS]
@@ -110,3 +114,23 @@ def read_workbooks(spark: SparkSession, inbox: str, name_glob: str = "*.xlsx",
     files = files.select("path", files["modificationTime"].cast("timestamp_ntz")
                          .alias("modificationTime"), "length", "content")
     return files.mapInPandas(_decoder(), WORKBOOK_ROWS)
+
+
+def stream_workbooks(spark: SparkSession, inbox: str, name_glob: str = "*.xlsx",
+                     archive_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Workbooks landing in ``inbox`` as a stream of sheet rows, oldest first.
+
+    With ``archive_dir`` each consumed file is moved there once its batch has
+    committed; give each upload a new name, since a path seen once is not read again.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", name_glob).option("latestFirst", "false"))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(inbox)
+    files = files.select("path", files["modificationTime"].cast("timestamp_ntz")
+                         .alias("modificationTime"), "length", "content")
+    return files.mapInPandas(_decoder(), WORKBOOK_ROWS)

@@ -54,3 +54,16 @@ def inbox_sink(feed: inbox.Feed, table: str, processed_table: str, rejects_table
         finally:
             staged_rows.drop()
     return write
+
+
+def start_inbox_stream(spark, inbox_dir: str, feed: inbox.Feed, table: str, processed_table: str,
+                       rejects_table: str, checkpoint: str, archive_dir: str | None = None,
+                       available_now: bool = True):
+    """Load a feed's workbooks as they land: decode per file, apply each version once, archive."""
+    from stemflow.sources.xlsx import stream_workbooks
+    rows = stream_workbooks(spark, inbox_dir, archive_dir=archive_dir)
+    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(inbox_sink(feed, table, processed_table, rejects_table)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

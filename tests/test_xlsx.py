@@ -75,3 +75,32 @@ def test_serial_dates(spark):
     df = spark.createDataFrame([("45000.75",), ("1",), (None,)], "s string")
     got = [r[0] for r in df.select(spreadsheet_serial_timestamp(F.col("s"))).collect()]
     assert got == [datetime(2023, 3, 15, 18, 0), datetime(1899, 12, 31), None]
+
+
+def test_inbox_stream_applies_corrections_and_archives(spark):
+    from stemflow.session import scratch_database
+    from stemflow.streaming.common import checkpoint_location, run_until_caught_up
+    from stemflow.streaming.inbox import start_inbox_stream
+
+    root = tempfile.mkdtemp(prefix="stemflow-stream-inbox-")
+    landing, archive = os.path.join(root, "in"), os.path.join(root, "archive")
+    os.makedirs(landing)
+    shared = ["idYear", "idSemana", "Finca", "Tallos", "Finca Sol"]
+    header = '<row r="1">' + "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCD")) + "</row>"
+
+    def data(stems: int) -> str:
+        return (f'<row r="2"><c r="A2"><v>2024</v></c><c r="B2"><v>5</v></c>'
+                f'<c r="C2" t="s"><v>4</v></c><c r="D2"><v>{stems}</v></c></row>')
+
+    db = scratch_database(spark, "stream_inbox")
+    table, done, rejects = f"{db}.ppt", f"{db}.done", f"{db}.rejects"
+    checkpoint = checkpoint_location(spark, "inbox")
+    for name, stems in (("ppt_sol_v1.xlsx", 100), ("ppt_sol_v2.xlsx", 250)):
+        write_workbook(os.path.join(landing, name), {"Base": [header, data(stems)]}, shared)
+        run_until_caught_up(start_inbox_stream(spark, landing, inbox.PPT, table, done, rejects,
+                                               checkpoint, archive_dir=archive))
+    got = [(r.idYear, r.idSemana, r.Finca, r.Tallos) for r in spark.table(table).collect()]
+    assert got == [(2024, 5, "Finca Sol", 250.0)]
+    assert spark.table(done).count() == 2
+    archived = [f for _, _, files in os.walk(archive) for f in files]
+    assert "ppt_sol_v1.xlsx" in archived
