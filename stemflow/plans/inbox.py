@@ -112,10 +112,12 @@ def feed_rejects(rows: DataFrame, feeds: tuple[Feed, ...] = BUDGET_FEEDS) -> Dat
 
 
 def ingest_feed(spark: SparkSession, rows: DataFrame, feed: Feed, table: str,
-                rejects_table: str, run_date: date) -> bool:
-    """Load a feed: write its rejects, then replace stored rows by the feed's keys."""
-    rejects = feed_rejects(rows, (feed,))
-    refresh.append(spark, rejects.withColumn("FechaEjecucion", F.lit(run_date)), rejects_table)
+                rejects_table: str | None, run_date: date) -> bool:
+    """Load a feed: write its rejects (unless the caller does), then replace rows by key."""
+    if rejects_table:
+        rejects = feed_rejects(rows, (feed,))
+        refresh.append(spark, rejects.withColumn("FechaEjecucion", F.lit(run_date)),
+                       rejects_table)
     batch = feed_batch(rows, feed, run_date).drop("file_modified")
     return refresh.replace_keys(spark, batch, table, list(feed.keys))
 
@@ -161,10 +163,12 @@ def ingest_all(spark: SparkSession, rows: DataFrame, database: str, run_date: da
     Returns one row per feed with its table and stored row count.
     """
     rejects = f"{database}.workbook_rejects"
+    refresh.append(spark, feed_rejects(rows).withColumn("FechaEjecucion", F.lit(run_date)),
+                   rejects)
     summary = []
     for feed in BUDGET_FEEDS:
         table = f"{database}.{feed.name}_uploads"
-        ingest_feed(spark, rows, feed, table, rejects, run_date)
+        ingest_feed(spark, rows, feed, table, None, run_date)
         summary.append((feed.name, table))
     named = f"{database}.soil_moisture"
     reload_named(spark, rows, named, rejects, run_date)
