@@ -84,14 +84,15 @@ def attach_largest(left: DataFrame, left_key: str, right: DataFrame, right_key:
 
 def semi_join(df: DataFrame, keys: DataFrame, df_key: str, keys_key: str) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (plain equality); never duplicates a row."""
-    k = keys.select(F.col(keys_key).alias("__k")).distinct()
+    k = checked_broadcast(keys.select(F.col(keys_key).alias("__k")).distinct())
     return df.join(k, df[df_key] == k["__k"], "left_semi")
 
 
 def anti_join(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]],
               null_safe: bool = True) -> DataFrame:
     """Rows of ``df`` with no equal key tuple in ``other``."""
-    o = other.select(*[F.col(rk).alias(f"__o{i}") for i, (_, rk) in enumerate(pairs)]).distinct()
+    o = checked_broadcast(
+        other.select(*[F.col(rk).alias(f"__o{i}") for i, (_, rk) in enumerate(pairs)]).distinct())
     cond = _key_condition(df, o, [(lk, f"__o{i}") for i, (lk, _) in enumerate(pairs)], null_safe)
     return df.join(o, cond, "left_anti")
 

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemflow.operators.lookups import checked_broadcast
+
 
 # Pure forms ----------------------------------------------------------------
 
@@ -247,7 +249,10 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
 
 
 def _anti_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    batch_keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
+    # The batch's key set is broadcast when proven small; otherwise adaptive
+    # execution splits a stored key group that is much larger than the rest.
+    batch_keys = checked_broadcast(
+        batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct())
     cond = reduce(lambda a, b: a & b,
                   [target[k].eqNullSafe(batch_keys[f"__k{i}"]) for i, k in enumerate(keys)])
     return target.join(batch_keys, cond, "left_anti")

@@ -1,4 +1,4 @@
-"""Stable row ids that do not depend on how data is split across tasks."""
+"""Stable row ids that do not depend on how data is split across files or tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemflow.operators.lookups import checked_broadcast
+from stemflow.session import work_root
 
 
 def number_rows(df: DataFrame, group_cols: list[str], order_within: list[Column | str],
@@ -13,25 +14,25 @@ def number_rows(df: DataFrame, group_cols: list[str], order_within: list[Column
                 id_col: str = "row_id") -> DataFrame:
     """Number rows 1.. in the order (groups, then ``order_within``), after ``start_after``.
 
-    Rows are numbered inside each group (a file and sheet, say) in parallel;
-    a group's offset is the running total of the sizes of the groups before
-    it, computed over the small per-group count table. No global sort or
-    single-partition window touches the rows themselves.
+    A distributed zip-with-index: rows are range-sorted, so one large group
+    (a huge file, say) is spread over many tasks; the sorted rows are
+    checkpointed to fix their split, each task's rows are counted, and a
+    row's id is its task's running offset plus its position in the task.
+    Only the per-task counts (one row per task) meet in one place.
     """
     group_order = group_order or [F.col(c).asc_nulls_first() for c in group_cols]
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_cols, F.coalesce(F.sum("__n").over(running), F.lit(0))
-                           .alias("__offset"))
-    within = Window.partitionBy(*group_cols).orderBy(*order_within)
-    numbered = df.withColumn("__pos", F.row_number().over(within))
-    cond = None
-    offs = checked_broadcast(offsets.select(*[F.col(c).alias(f"__g_{c}") for c in group_cols],
-                                            "__offset"))
-    for c in group_cols:
-        part = numbered[c].eqNullSafe(offs[f"__g_{c}"])
-        cond = part if cond is None else cond & part
-    joined = numbered.join(offs, cond, "left")
-    return (joined.withColumn(id_col, (F.lit(start_after) + F.col("__offset") + F.col("__pos"))
-                              .cast("bigint"))
-            .drop("__pos", "__offset", *[f"__g_{c}" for c in group_cols]))
+    order = group_order + [F.col(c) if isinstance(c, str) else c for c in order_within]
+    work_root(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .withColumn("__task", F.spark_partition_id())
+              .withColumn("__pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy("__task").agg(F.count(F.lit(1)).alias("__n"),
+                                         F.min("__pos").alias("__first"))
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = checked_broadcast(sizes.select(
+        "__task", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
+    numbered = tagged.join(offsets, "__task")
+    row_id = F.lit(start_after) + F.col("__offset") + (F.col("__pos") - F.col("__first")) + 1
+    return numbered.withColumn(id_col, row_id.cast("bigint")).drop(
+        "__task", "__pos", "__first", "__offset")

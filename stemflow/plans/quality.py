@@ -41,18 +41,34 @@ def with_lookup_flags(movements: DataFrame, farms: DataFrame, geography: DataFra
 
 
 def validate(movements: DataFrame, farms: DataFrame, geography: DataFrame,
-             varieties: DataFrame) -> DataFrame:
+             varieties: DataFrame, seen_before: DataFrame | None = None) -> DataFrame:
     """Every movement with ``reason``: the first failed rule, NULL when clean.
 
-    Copies of a movement id are exact copies, so one of them is judged by the
-    rules and the others are 'repeated'; which copy comes first cannot change
-    the result. Copies of an id are few, so the window partitions are small.
+    One copy of each movement id (the earliest ingested) is judged by the
+    rules; every other copy is 'repeated', as is every copy of an id listed in
+    ``seen_before`` (column ``movement_id``). Identical rows are first counted
+    per input partition, so even an id whose copies fill a third of the table
+    is reduced map-side; choosing the first copy then looks at one small row
+    per partition, and each count is expanded back within its own task.
     """
-    first = Window.partitionBy("movement_id").orderBy("ingest_ts")
-    x = movements.withColumn("__copy", F.row_number().over(first))
-    x = with_lookup_flags(x, farms, geography, varieties)
-    return x.withColumn("reason", rule_reason(F.col("__copy") > 1)).drop(
-        "__copy", "__farm_ok", "__block_ok", "__variety_ok")
+    cols = movements.columns
+    counted = (movements.withColumn("__part", F.spark_partition_id())
+               .groupBy(*cols, "__part").agg(F.count(F.lit(1)).alias("__n")))
+    order = Window.partitionBy("movement_id").orderBy(
+        F.col("ingest_ts").asc_nulls_last(), "__part",
+        *[F.col(c).asc_nulls_last() for c in cols if c not in ("movement_id", "ingest_ts")])
+    ranked = counted.withColumn("__first", F.row_number().over(order) == 1)
+    if seen_before is not None:
+        seen = checked_broadcast(seen_before.select(F.col("movement_id").alias("__seen")).distinct())
+        ranked = (ranked.join(seen, ranked["movement_id"] == seen["__seen"], "left")
+                  .withColumn("__first", F.col("__first") & F.col("__seen").isNull())
+                  .drop("__seen"))
+    flagged = with_lookup_flags(ranked, farms, geography, varieties)
+    copies = F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))).alias("__k")
+    expanded = flagged.select(*cols, "__first", "__farm_ok", "__block_ok", "__variety_ok", copies)
+    repeated = ~(F.col("__first") & (F.col("__k") == 1))
+    return expanded.withColumn("reason", rule_reason(repeated)).drop(
+        "__first", "__k", "__farm_ok", "__block_ok", "__variety_ok")
 
 
 def split_clean(spark: SparkSession, movements: DataFrame, farms: DataFrame,

@@ -13,7 +13,7 @@ what they write with the batch id, so a replay rewrites its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from stemflow.operators import refresh
 from stemflow.operators.lookups import checked_broadcast
 from stemflow.operators.rollup import MOVEMENT_KEYS, production_rows
 from stemflow.plans.production import grow_dimension
-from stemflow.plans.quality import rule_reason, with_lookup_flags
+from stemflow.plans.quality import validate
 
 HOURLY_COLUMNS = ["hour_start", "FechaInt", "Hora", "IdTipoMovimiento", "Tipo", "idPostcosecha",
                   "idBloque", "idFinca", "idVariedad", "TipoCorte", "Marca", "idGradodeCalidad",
@@ -184,22 +184,14 @@ def quarantine_sink(farms: DataFrame, geography: DataFrame, varieties: DataFrame
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        earlier = None
         if refresh.table_exists(spark, seen_table):
             # Only ids of this batch matter: broadcast them (size-checked) so the
             # growing table of seen ids is scanned once and never shuffled.
             batch_ids = checked_broadcast(tagged.select("movement_id").distinct())
             earlier = (spark.table(seen_table).where(F.col("batch_id") < batch_id)
-                       .join(batch_ids, "movement_id", "left_semi")
-                       .select(F.col("movement_id").alias("__seen")).distinct())
-        else:
-            earlier = spark.createDataFrame([], "__seen bigint")
-        copy = Window.partitionBy("movement_id").orderBy("ingest_ts")
-        x = tagged.withColumn("__copy", F.row_number().over(copy))
-        x = x.join(earlier, x["movement_id"] == earlier["__seen"], "left")
-        x = with_lookup_flags(x, farms, geography, varieties)
-        repeated = (F.col("__copy") > 1) | F.col("__seen").isNotNull()
-        judged = x.withColumn("reason", rule_reason(repeated)).drop(
-            "__copy", "__seen", "__farm_ok", "__block_ok", "__variety_ok")
+                       .join(batch_ids, "movement_id", "left_semi").select("movement_id"))
+        judged = validate(tagged, farms, geography, varieties, seen_before=earlier)
         staged = refresh._Staged(spark, judged, clean_table)
         try:
             rows = staged.frame()
