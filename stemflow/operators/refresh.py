@@ -86,8 +86,14 @@ def create_table(spark: SparkSession, df: DataFrame, table: str,
     writer.saveAsTable(table)
 
 
-class _Staged:
-    """A staging table made from a frame and dropped after use."""
+class StagedTable:
+    """A staging table written from a frame and dropped after use.
+
+    Writing new rows once before touching the target makes them ready before
+    anything is deleted, cuts the lineage (a failed task recomputes from the
+    staged files, not from the sources) and lets a write replace the very
+    table its rows were computed from.
+    """
 
     def __init__(self, spark: SparkSession, df: DataFrame, table: str):
         db = table.rsplit(".", 1)[0] + "." if "." in table else ""
@@ -118,7 +124,7 @@ def truncate_and_load(spark: SparkSession, batch: DataFrame, table: str) -> None
     if not table_exists(spark, table):
         create_table(spark, batch, table)
         return
-    staged = _Staged(spark, in_table_order(spark, batch, table), table)
+    staged = StagedTable(spark, in_table_order(spark, batch, table), table)
     try:
         spark.sql(f"TRUNCATE TABLE {table}")
         staged.frame().write.insertInto(table)
@@ -132,7 +138,7 @@ def overwrite(spark: SparkSession, contents: DataFrame, table: str,
     if not table_exists(spark, table):
         create_table(spark, contents, table, partition_by)
         return
-    staged = _Staged(spark, in_table_order(spark, contents, table), table)
+    staged = StagedTable(spark, in_table_order(spark, contents, table), table)
     try:
         with _overwrite_mode(spark, "static"):
             staged.frame().write.insertInto(table, overwrite=True)
@@ -155,7 +161,7 @@ def _rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame,
     if None in values:
         in_touched = in_touched | F.col(part).isNull()
     contents = keep.where(in_touched).unionByName(new_rows)
-    staged = _Staged(spark, in_table_order(spark, contents, table), table)
+    staged = StagedTable(spark, in_table_order(spark, contents, table), table)
     try:
         remaining = {r[0] for r in staged.frame().select(part).distinct().collect()}
         emptied = [v for v in values if v not in remaining]
@@ -180,7 +186,7 @@ def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate:
     With ``skip_empty`` an empty batch changes nothing, not even the delete.
     The batch is staged before any row is removed. Returns False when skipped.
     """
-    staged_batch = _Staged(spark, batch, table)
+    staged_batch = StagedTable(spark, batch, table)
     try:
         new_rows = staged_batch.frame()
         if skip_empty and new_rows.isEmpty():
@@ -227,7 +233,7 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
     When the table is partitioned by one of the keys, only the partitions the
     batch touches are rewritten.
     """
-    staged_batch = _Staged(spark, batch, table)
+    staged_batch = StagedTable(spark, batch, table)
     try:
         new_rows = staged_batch.frame()
         if skip_empty and new_rows.isEmpty():

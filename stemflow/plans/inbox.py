@@ -147,7 +147,7 @@ def reload_named(spark: SparkSession, rows: DataFrame, table: str, rejects_table
                    .select(*wb.VERSION, F.lit(prefix).alias("feed"), "reason",
                            F.lit(run_date).alias("FechaEjecucion")), rejects_table)
     batch = named_rows(rows, run_date, prefix)
-    staged = refresh._Staged(spark, batch, table)
+    staged = refresh.StagedTable(spark, batch, table)
     try:
         if staged.frame().isEmpty():
             return False

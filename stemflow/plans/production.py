@@ -104,7 +104,7 @@ def run_hour(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
     """
     window_rows, lower = lookback_extract(production_rows(movements), run_ts, lookback)
     hourly = hourly_rollup(window_rows)
-    staged = refresh._Staged(spark, hourly, tables.fact)
+    staged = refresh.StagedTable(spark, hourly, tables.fact)
     try:
         hourly = staged.frame()
         if hourly.isEmpty():
@@ -123,7 +123,7 @@ def backfill(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
              geography: DataFrame, tables: ProductionTables, run_ts: datetime) -> None:
     """Rebuild the whole fact from every movement; dimensions are grown first."""
     hourly = hourly_rollup(production_rows(movements))
-    staged = refresh._Staged(spark, hourly, tables.fact)
+    staged = refresh.StagedTable(spark, hourly, tables.fact)
     try:
         hourly = staged.frame()
         brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)

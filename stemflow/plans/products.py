@@ -111,7 +111,7 @@ def load_product_dimension(spark: SparkSession, varieties: DataFrame, products:
         keys = spark.createDataFrame([], "idVariedad bigint")
     new = missing_varieties(varieties, keys)
     rows = product_dimension_rows(new, products, masters, colours, colour_groups)
-    staged = refresh._Staged(spark, rows, table)
+    staged = refresh.StagedTable(spark, rows, table)
     try:
         if not staged.frame().isEmpty():
             refresh.append(spark, staged.frame(), table)

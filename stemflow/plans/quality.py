@@ -76,7 +76,7 @@ def split_clean(spark: SparkSession, movements: DataFrame, farms: DataFrame,
                 quarantine_table: str, load_ts: datetime) -> None:
     """Write clean rows and quarantined rows (with reason and load time) to their tables."""
     judged = validate(movements, farms, geography, varieties)
-    staged = refresh._Staged(spark, judged, clean_table)
+    staged = refresh.StagedTable(spark, judged, clean_table)
     try:
         rows = staged.frame()
         refresh.append(spark, rows.where(F.col("reason").isNull()).drop("reason"), clean_table)

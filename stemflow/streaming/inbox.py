@@ -43,7 +43,7 @@ def inbox_sink(feed: inbox.Feed, table: str, processed_table: str, rejects_table
                 F.col("file_path").alias("__p"), F.col("file_modified").alias("__m"))
             rows = rows.join(done, (rows["file_path"] == done["__p"])
                              & (rows["file_modified"] == done["__m"]), "left_anti")
-        staged_rows = refresh._Staged(spark, rows, table)
+        staged_rows = refresh.StagedTable(spark, rows, table)
         try:
             fresh = staged_rows.frame()
             if fresh.isEmpty():

@@ -83,7 +83,7 @@ def merge_totals(spark: SparkSession, delta: DataFrame, table: str, keys: list[s
     if not refresh.table_exists(spark, table):
         refresh.create_table(spark, delta, table, [partition_col] if partition_col else None)
         return
-    staged = refresh._Staged(spark, delta, table)
+    staged = refresh.StagedTable(spark, delta, table)
     try:
         d = staged.frame()
         stored = spark.table(table)
@@ -192,7 +192,7 @@ def quarantine_sink(farms: DataFrame, geography: DataFrame, varieties: DataFrame
             earlier = (spark.table(seen_table).where(F.col("batch_id") < batch_id)
                        .join(batch_ids, "movement_id", "left_semi").select("movement_id"))
         judged = validate(tagged, farms, geography, varieties, seen_before=earlier)
-        staged = refresh._Staged(spark, judged, clean_table)
+        staged = refresh.StagedTable(spark, judged, clean_table)
         try:
             rows = staged.frame()
             this_batch = F.col("batch_id") == F.lit(batch_id)
