@@ -13,9 +13,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import date_key, lookback_lower_bound
+from stemflow.functions.dates import date_key
 from stemflow.operators.dimensions import empty_dimension, new_members, swap_labels
-from stemflow.operators.extracts import lookback_extract, scan
+from stemflow.operators import extracts
 from stemflow.operators.lookups import attach_largest, enrich, farm_companies
 from stemflow.operators.rollup import PRODUCTION_TYPES, production_rows, rollup_by_hour_of_day
 from stemflow.plans import budget as budget_plan
@@ -92,10 +92,10 @@ def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
                          "brand", "grade_id", "stems")
 
 
-def lookback_extract_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookback_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Movements in one hourly run's look-back window, any type, with the window start."""
     _prepare(spark)
-    rows, lower = lookback_extract(Sources(spark, folder).stem_movements, LOOKBACK_RUN_TS)
+    rows, lower = extracts.lookback_extract(Sources(spark, folder).stem_movements, LOOKBACK_RUN_TS)
     return rows.select("movement_id", "system_ts", "work_date", "stems",
                        F.lit(lower).cast("timestamp_ntz").alias("lower_bound"))
 
@@ -103,7 +103,7 @@ def lookback_extract_job(spark: SparkSession, folder: str) -> DataFrame:
 def movement_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Production movements in a system-time range, with a column list pushed to the scan."""
     _prepare(spark)
-    return scan(Sources(spark, folder).stem_movements,
+    return extracts.scan(Sources(spark, folder).stem_movements,
                 ["movement_id", "movement_type", "system_ts", "farm_id", "variety_id", "brand",
                  "stems"],
                 [F.col("movement_type").isin(PRODUCTION_TYPES),

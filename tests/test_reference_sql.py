@@ -12,7 +12,7 @@ from compare import assert_same_rows, duckdb_for
 # Query name -> job; the job's result must equal the reference SQL's rows.
 JOB_FOR = {
     "hourly_rollup": jobs.hourly_rollup,
-    "lookback_extract": jobs.lookback_extract_job,
+    "lookback_extract": jobs.lookback_extract,
     "movement_extract": jobs.movement_extract,
     "company_lookup": jobs.company_lookup,
     "farm_company_view": jobs.farm_company_view,
