@@ -32,3 +32,15 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read an export back with the declared schema; values may span lines."""
     return (spark.read.options(**_COMMON, multiLine="true", mode="FAILFAST")
             .schema(schema).csv(path))
+
+
+def load_delimited(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
+    """Load a staged delimited export into a catalog table with parallel writers.
+
+    The export is read with its declared schema (decimals keep their scale,
+    NULL stays NULL) and appended; the table is created on first load.
+    Returns the table read back.
+    """
+    from stemflow.operators import refresh
+    refresh.append(spark, read_delimited(spark, path, schema), table)
+    return spark.table(table)

@@ -59,3 +59,16 @@ def test_streamed_inbox_equals_versions_in_order(spark, sf001):
         refresh.replace_keys(spark, batch, ordered, list(inbox.PPT.keys))
     assert rows_of(spark.table(table)) == rows_of(spark.table(ordered).select(*spark.table(table).columns))
     assert spark.table(f"{db}.done").count() == len(versions)
+
+
+def test_staged_export_loads_unchanged(spark, sf001):
+    from stemflow.sources.delimited import load_delimited
+    from stemflow.sources.raw import DAILY_ESTIMATES
+    for folder in (sf001, os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        src = Sources(spark, folder).daily_estimates
+        path = os.path.join(tempfile.mkdtemp(prefix="stemflow-stage-"), "estimates")
+        write_delimited(src, path)
+        table = f"{scratch_database(spark, 'bulk')}.daily_estimates"
+        loaded = load_delimited(spark, path, DAILY_ESTIMATES, table)
+        assert loaded.schema == src.schema
+        assert rows_of(loaded) == rows_of(src)
