@@ -35,3 +35,15 @@ def week_aligned_extract(df: DataFrame, date_col: str, first: datetime,
     """Rows whose date lies in the whole ISO weeks spanning ``first`` to ``last``."""
     lo, hi = week_aligned_range(first, last)
     return df.where(F.col(date_col).between(F.lit(lo), F.lit(hi))), (lo, hi)
+
+
+def query_scan(spark, sql: str, views: dict[str, DataFrame],
+               args: dict[str, object] | None = None) -> DataFrame:
+    """The result of a source query over named frames, as a DataFrame.
+
+    Frames are registered as temporary views under their names; values are
+    bound as named parameters (``:name``) rather than pasted into the text.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args or {})

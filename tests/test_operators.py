@@ -169,3 +169,11 @@ def test_dating_examples(spark):
 
 def test_scratch_databases_are_distinct(spark):
     assert scratch_database(spark, "a") != scratch_database(spark, "a")
+
+
+def test_query_scan_binds_parameters(spark):
+    from stemflow.operators.extracts import query_scan
+    farms = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "farm_id bigint, farm_name string")
+    out = query_scan(spark, "SELECT farm_id FROM farms_view WHERE farm_id >= :lo AND farm_name IS NOT NULL",
+                     {"farms_view": farms}, {"lo": 2})
+    assert rows_of(out) == [(2,)]
