@@ -199,27 +199,37 @@ def duplicate_movements(movements: DataFrame) -> DataFrame:
 def referential_orphans(movements: DataFrame, estimates: DataFrame, budget: DataFrame,
                         farms: DataFrame, companies: DataFrame, geography: DataFrame,
                         varieties: DataFrame, products: DataFrame) -> DataFrame:
-    """Non-NULL references with no row in their lookup table, counted per column and missing id."""
-    checks = [
-        ("stem_movements.farm_id", movements, "farm_id", farms, "farm_id"),
-        ("daily_estimates.farm_id", estimates, "farm_id", farms, "farm_id"),
-        ("budget_extract.farm_id", budget, "farm_id", farms, "farm_id"),
-        ("stem_movements.block_id", movements, "block_id", geography, "block_id"),
-        ("stem_movements.variety_id", movements, "variety_id", varieties, "variety_id"),
-        ("daily_estimates.variety_id", estimates, "variety_id", varieties, "variety_id"),
-        ("budget_extract.variety_id", budget, "variety_id", varieties, "variety_id"),
-        ("farms.company_id", farms, "company_id", companies, "company_id"),
-        ("varieties.product_id", varieties, "product_id", products, "product_id"),
+    """Non-NULL references with no row in their lookup table, counted per column and missing id.
+
+    Each referencing table is scanned once: its checked columns are unpivoted
+    into (reference, id) pairs, all pairs are counted in one aggregation, and
+    the counts are anti-joined with one broadcast set of known keys.
+    """
+    sources = [
+        ("stem_movements", movements, ["farm_id", "block_id", "variety_id"]),
+        ("daily_estimates", estimates, ["farm_id", "variety_id"]),
+        ("budget_extract", budget, ["farm_id", "variety_id"]),
+        ("farms", farms, ["company_id"]),
+        ("varieties", varieties, ["product_id"]),
     ]
-    parts = []
-    for name, df, col, lookup, key in checks:
-        counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("missing_id"))
-                  .agg(F.count(F.lit(1)).alias("rows")))
-        known = checked_broadcast(lookup.select(F.col(key).alias("__k")).distinct())
-        orphans = counts.join(known, counts["missing_id"] == known["__k"], "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("reference"),
-                                    F.col("missing_id").cast("bigint"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lookups = {"farm_id": (farms, "farm_id"), "block_id": (geography, "block_id"),
+               "variety_id": (varieties, "variety_id"), "company_id": (companies, "company_id"),
+               "product_id": (products, "product_id")}
+    pairs = None
+    for table, df, cols in sources:
+        refs = F.explode(F.array(*[F.struct(F.lit(f"{table}.{c}").alias("reference"),
+                                            F.col(c).cast("bigint").alias("missing_id"))
+                                   for c in cols])).alias("__p")
+        part = df.select(refs).select("__p.*").where(F.col("missing_id").isNotNull())
+        pairs = part if pairs is None else pairs.unionByName(part)
+    counts = pairs.groupBy("reference", "missing_id").agg(F.count(F.lit(1)).alias("rows"))
+    known = None
+    for table, _, cols in sources:
+        for c in cols:
+            lookup, key = lookups[c]
+            part = lookup.select(F.lit(f"{table}.{c}").alias("__ref"),
+                                 F.col(key).cast("bigint").alias("__key"))
+            known = part if known is None else known.unionByName(part)
+    known = checked_broadcast(known.where(F.col("__key").isNotNull()).distinct())
+    cond = (counts["reference"] == known["__ref"]) & (counts["missing_id"] == known["__key"])
+    return counts.join(known, cond, "left_anti")
