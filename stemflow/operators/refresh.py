@@ -107,6 +107,18 @@ class StagedTable:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def __enter__(self) -> "StagedTable":
+        return self
+
+    def __exit__(self, exc_type, exc, tb) -> bool:
+        if exc_type is None:
+            self.drop()
+        elif exc is not None:
+            # Keep the complete new contents: an overwrite that failed half-way
+            # can be finished from them.
+            exc.add_note(f"staged rows kept in {self.name}")
+        return False
+
 
 # Writers -----------------------------------------------------------------------
 
@@ -124,12 +136,9 @@ def truncate_and_load(spark: SparkSession, batch: DataFrame, table: str) -> None
     if not table_exists(spark, table):
         create_table(spark, batch, table)
         return
-    staged = StagedTable(spark, in_table_order(spark, batch, table), table)
-    try:
+    with StagedTable(spark, in_table_order(spark, batch, table), table) as staged:
         spark.sql(f"TRUNCATE TABLE {table}")
         staged.frame().write.insertInto(table)
-    finally:
-        staged.drop()
 
 
 def overwrite(spark: SparkSession, contents: DataFrame, table: str,
@@ -138,12 +147,9 @@ def overwrite(spark: SparkSession, contents: DataFrame, table: str,
     if not table_exists(spark, table):
         create_table(spark, contents, table, partition_by)
         return
-    staged = StagedTable(spark, in_table_order(spark, contents, table), table)
-    try:
+    with StagedTable(spark, in_table_order(spark, contents, table), table) as staged:
         with _overwrite_mode(spark, "static"):
             staged.frame().write.insertInto(table, overwrite=True)
-    finally:
-        staged.drop()
 
 
 def _rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame,
@@ -161,8 +167,7 @@ def _rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame,
     if None in values:
         in_touched = in_touched | F.col(part).isNull()
     contents = keep.where(in_touched).unionByName(new_rows)
-    staged = StagedTable(spark, in_table_order(spark, contents, table), table)
-    try:
+    with StagedTable(spark, in_table_order(spark, contents, table), table) as staged:
         remaining = {r[0] for r in staged.frame().select(part).distinct().collect()}
         emptied = [v for v in values if v not in remaining]
         if None in emptied:
@@ -173,10 +178,9 @@ def _rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame,
         with _overwrite_mode(spark, "dynamic"):
             staged.frame().write.insertInto(table, overwrite=True)
         for v in emptied:
-            literal = f"'{v}'" if isinstance(v, str) else str(v)
+            literal = str(v) if isinstance(v, (int, float)) else "'{}'".format(
+                str(v).replace("'", "\\'"))
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = {literal})")
-    finally:
-        staged.drop()
 
 
 def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate: Column,
@@ -186,8 +190,7 @@ def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate:
     With ``skip_empty`` an empty batch changes nothing, not even the delete.
     The batch is staged before any row is removed. Returns False when skipped.
     """
-    staged_batch = StagedTable(spark, batch, table)
-    try:
+    with StagedTable(spark, batch, table) as staged_batch:
         new_rows = staged_batch.frame()
         if skip_empty and new_rows.isEmpty():
             return False
@@ -205,8 +208,6 @@ def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate:
         else:
             overwrite(spark, replaced_where(target, new_rows, predicate), table)
         return True
-    finally:
-        staged_batch.drop()
 
 
 def deleted_rows(target: DataFrame, predicate: Column) -> DataFrame:
@@ -233,8 +234,7 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
     When the table is partitioned by one of the keys, only the partitions the
     batch touches are rewritten.
     """
-    staged_batch = StagedTable(spark, batch, table)
-    try:
+    with StagedTable(spark, batch, table) as staged_batch:
         new_rows = staged_batch.frame()
         if skip_empty and new_rows.isEmpty():
             return False
@@ -250,8 +250,6 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
         else:
             overwrite(spark, replaced_by_keys(target, new_rows, keys), table)
         return True
-    finally:
-        staged_batch.drop()
 
 
 def _anti_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

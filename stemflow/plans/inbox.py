@@ -147,14 +147,11 @@ def reload_named(spark: SparkSession, rows: DataFrame, table: str, rejects_table
                    .select(*wb.VERSION, F.lit(prefix).alias("feed"), "reason",
                            F.lit(run_date).alias("FechaEjecucion")), rejects_table)
     batch = named_rows(rows, run_date, prefix)
-    staged = refresh.StagedTable(spark, batch, table)
-    try:
+    with refresh.StagedTable(spark, batch, table) as staged:
         if staged.frame().isEmpty():
             return False
         refresh.truncate_and_load(spark, staged.frame(), table)
         return True
-    finally:
-        staged.drop()
 
 
 def ingest_all(spark: SparkSession, rows: DataFrame, database: str, run_date: date) -> DataFrame:

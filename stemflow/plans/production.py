@@ -104,8 +104,7 @@ def run_hour(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
     """
     window_rows, lower = lookback_extract(production_rows(movements), run_ts, lookback)
     hourly = hourly_rollup(window_rows)
-    staged = refresh.StagedTable(spark, hourly, tables.fact)
-    try:
+    with refresh.StagedTable(spark, hourly, tables.fact) as staged:
         hourly = staged.frame()
         if hourly.isEmpty():
             return False
@@ -115,23 +114,18 @@ def run_hour(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
         slice_from = F.col("hour_start") >= F.lit(lower).cast("timestamp_ntz")
         refresh.replace_where(spark, fact, tables.fact, slice_from, partition_by=["FechaInt"])
         return True
-    finally:
-        staged.drop()
 
 
 def backfill(spark: SparkSession, movements: DataFrame, farms: DataFrame, companies: DataFrame,
              geography: DataFrame, tables: ProductionTables, run_ts: datetime) -> None:
     """Rebuild the whole fact from every movement; dimensions are grown first."""
     hourly = hourly_rollup(production_rows(movements))
-    staged = refresh.StagedTable(spark, hourly, tables.fact)
-    try:
+    with refresh.StagedTable(spark, hourly, tables.fact) as staged:
         hourly = staged.frame()
         brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
         cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
         fact = shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts)
         refresh.overwrite(spark, fact, tables.fact, partition_by=["FechaInt"])
-    finally:
-        staged.drop()
 
 
 def read_fact(spark: SparkSession, table: str) -> DataFrame:

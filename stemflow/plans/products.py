@@ -111,12 +111,9 @@ def load_product_dimension(spark: SparkSession, varieties: DataFrame, products:
         keys = spark.createDataFrame([], "idVariedad bigint")
     new = missing_varieties(varieties, keys)
     rows = product_dimension_rows(new, products, masters, colours, colour_groups)
-    staged = refresh.StagedTable(spark, rows, table)
-    try:
+    with refresh.StagedTable(spark, rows, table) as staged:
         if not staged.frame().isEmpty():
             refresh.append(spark, staged.frame(), table)
-    finally:
-        staged.drop()
     stored = spark.table(table).select("idVariedad")
     return reconcile(stored.groupBy(F.col("idVariedad").alias("variety_id"))
                      .agg(F.count(F.lit(1)).alias("used_rows")),

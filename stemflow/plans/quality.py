@@ -76,12 +76,9 @@ def split_clean(spark: SparkSession, movements: DataFrame, farms: DataFrame,
                 quarantine_table: str, load_ts: datetime) -> None:
     """Write clean rows and quarantined rows (with reason and load time) to their tables."""
     judged = validate(movements, farms, geography, varieties)
-    staged = refresh.StagedTable(spark, judged, clean_table)
-    try:
+    with refresh.StagedTable(spark, judged, clean_table) as staged:
         rows = staged.frame()
         refresh.append(spark, rows.where(F.col("reason").isNull()).drop("reason"), clean_table)
         refresh.append(spark, rows.where(F.col("reason").isNotNull())
                        .withColumn("loaded_at", F.lit(load_ts).cast("timestamp_ntz")),
                        quarantine_table)
-    finally:
-        staged.drop()

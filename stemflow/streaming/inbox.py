@@ -43,8 +43,7 @@ def inbox_sink(feed: inbox.Feed, table: str, processed_table: str, rejects_table
                 F.col("file_path").alias("__p"), F.col("file_modified").alias("__m"))
             rows = rows.join(done, (rows["file_path"] == done["__p"])
                              & (rows["file_modified"] == done["__m"]), "left_anti")
-        staged_rows = refresh.StagedTable(spark, rows, table)
-        try:
+        with refresh.StagedTable(spark, rows, table) as staged_rows:
             fresh = staged_rows.frame()
             if fresh.isEmpty():
                 return
@@ -59,8 +58,6 @@ def inbox_sink(feed: inbox.Feed, table: str, processed_table: str, rejects_table
                     refresh.create_table(spark, kept.limit(0), table)
                 refresh.replace_keys(spark, kept, table, keys)
             refresh.append(spark, wb.listing(fresh), processed_table)
-        finally:
-            staged_rows.drop()
     return write
 
 

@@ -83,8 +83,7 @@ def merge_totals(spark: SparkSession, delta: DataFrame, table: str, keys: list[s
     if not refresh.table_exists(spark, table):
         refresh.create_table(spark, delta, table, [partition_col] if partition_col else None)
         return
-    staged = refresh.StagedTable(spark, delta, table)
-    try:
+    with refresh.StagedTable(spark, delta, table) as staged:
         d = staged.frame()
         stored = spark.table(table)
         if partition_col:
@@ -108,8 +107,6 @@ def merge_totals(spark: SparkSession, delta: DataFrame, table: str, keys: list[s
             F.col("last_batch_id"))
         merged = j.select(*keys, *[e.alias(n) for n, e in out.items()])
         refresh.replace_keys(spark, merged, table, keys)
-    finally:
-        staged.drop()
 
 
 def hourly_totals_sink(table: str):
@@ -192,8 +189,7 @@ def quarantine_sink(farms: DataFrame, geography: DataFrame, varieties: DataFrame
             earlier = (spark.table(seen_table).where(F.col("batch_id") < batch_id)
                        .join(batch_ids, "movement_id", "left_semi").select("movement_id"))
         judged = validate(tagged, farms, geography, varieties, seen_before=earlier)
-        staged = refresh.StagedTable(spark, judged, clean_table)
-        try:
+        with refresh.StagedTable(spark, judged, clean_table) as staged:
             rows = staged.frame()
             this_batch = F.col("batch_id") == F.lit(batch_id)
             for table, part in (
@@ -202,8 +198,6 @@ def quarantine_sink(farms: DataFrame, geography: DataFrame, varieties: DataFrame
                     (seen_table, rows.select("movement_id", "batch_id").distinct())):
                 refresh.replace_where(spark, part, table, this_batch, partition_by=["batch_id"],
                                       skip_empty=False)
-        finally:
-            staged.drop()
     return write
 
 

@@ -177,3 +177,12 @@ def test_query_scan_binds_parameters(spark):
     out = query_scan(spark, "SELECT farm_id FROM farms_view WHERE farm_id >= :lo AND farm_name IS NOT NULL",
                      {"farms_view": farms}, {"lo": 2})
     assert rows_of(out) == [(2,)]
+
+
+def test_date_partitions_emptied_by_a_slice_are_dropped(spark, db):
+    table = f"{db}.dated"
+    rows = [(date(2024, 1, d), d) for d in (1, 2, 3)]
+    refresh.create_table(spark, spark.createDataFrame(rows, "day date, v int"), table, ["day"])
+    batch = spark.createDataFrame([(date(2024, 1, 2), 20)], "day date, v int")
+    refresh.replace_where(spark, batch, table, F.col("day") >= F.lit(date(2024, 1, 2)))
+    assert rows_of(spark.table(table).select("day", "v")) == [(date(2024, 1, 1), 1), (date(2024, 1, 2), 20)]
