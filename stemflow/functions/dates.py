@@ -19,6 +19,15 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value: datetime | date | Column) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone can shift it."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def date_key(d: ColumnOrName) -> Column:
     """Date as a ``yyyyMMdd`` integer (20240115)."""
     d = _col(d)
@@ -102,4 +111,4 @@ def week_aligned_range(first: datetime | date, last: datetime | date) -> tuple[d
 def spreadsheet_serial_timestamp(serial: ColumnOrName) -> Column:
     """Spreadsheet day serial (days since 1899-12-30, fraction is time of day) as a timestamp."""
     micros = (_col(serial).cast("double") * F.lit(86_400_000_000.0)).cast("bigint")
-    return F.timestamp_add("MICROSECOND", micros, F.lit(datetime(1899, 12, 30)).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, wall_clock(datetime(1899, 12, 30)))

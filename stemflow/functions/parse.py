@@ -41,14 +41,21 @@ def source_timestamp(c: Column | str) -> Column:
     """Parse 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' into a zone-less timestamp.
 
     The text must have one of the two shapes and name a real date and time;
-    anything else gives NULL.
+    anything else gives NULL. Fields are read by position and assembled
+    without any time zone, so no session setting can shift or reject a value.
     """
     c = _col(c)
-    as_date = F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))
-    as_time = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
-    parsed = (F.when(c.rlike(_DATE_ONLY), as_date)
-              .when(c.rlike(_DATE_TIME), as_time))
-    return parsed.cast("timestamp_ntz")
+    shaped = c.rlike(_DATE_ONLY) | c.rlike(_DATE_TIME)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    has_time = c.rlike(_DATE_TIME)
+    hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, part(18, 2)).otherwise(F.lit(0))
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
+    return F.when(shaped, made)
 
 
 def parse_flag(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import date_key
+from stemflow.functions.dates import date_key, wall_clock
 from stemflow.operators.dimensions import empty_dimension, new_members, swap_labels
 from stemflow.operators import extracts
 from stemflow.operators.lookups import attach_largest, enrich, farm_companies
@@ -97,7 +97,7 @@ def lookback_extract(spark: SparkSession, folder: str) -> DataFrame:
     _prepare(spark)
     rows, lower = extracts.lookback_extract(Sources(spark, folder).stem_movements, LOOKBACK_RUN_TS)
     return rows.select("movement_id", "system_ts", "work_date", "stems",
-                       F.lit(lower).cast("timestamp_ntz").alias("lower_bound"))
+                       wall_clock(lower).alias("lower_bound"))
 
 
 def movement_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +107,7 @@ def movement_extract(spark: SparkSession, folder: str) -> DataFrame:
                 ["movement_id", "movement_type", "system_ts", "farm_id", "variety_id", "brand",
                  "stems"],
                 [F.col("movement_type").isin(PRODUCTION_TYPES),
-                 F.col("system_ts").between(F.lit(EXTRACT_FROM).cast("timestamp_ntz"),
-                                            F.lit(EXTRACT_TO).cast("timestamp_ntz"))])
+                 F.col("system_ts").between(wall_clock(EXTRACT_FROM), wall_clock(EXTRACT_TO))])
 
 
 def company_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stemflow.functions.dates import wall_clock
+
 
 def rename_present(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns; names absent from the frame are ignored."""
@@ -43,7 +45,8 @@ def audit_stamp(df: DataFrame, origin: str | None = None, run_ts: datetime | dat
     if origin is not None:
         stamps["Origen"] = F.lit(origin)
     if run_ts is not None:
-        stamps["FechaEjecucion"] = F.lit(run_ts).cast(run_ts_type)
+        stamps["FechaEjecucion"] = (wall_clock(run_ts) if run_ts_type == "timestamp_ntz"
+                                    else F.lit(run_ts).cast(run_ts_type))
     if state is not None:
         stamps["Estado"] = F.lit(state).cast("int")
     return df.withColumns(stamps)

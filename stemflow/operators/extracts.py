@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import lookback_lower_bound, week_aligned_range
+from stemflow.functions.dates import lookback_lower_bound, wall_clock, week_aligned_range
 
 
 def scan(df: DataFrame, columns: list[str] | None = None, where: list | None = None) -> DataFrame:
@@ -25,8 +25,7 @@ def lookback_extract(movements: DataFrame, run_ts: datetime,
                      lookback: timedelta = timedelta(minutes=10)) -> tuple[DataFrame, datetime]:
     """Rows with ``system_ts`` from the look-back lower bound to ``run_ts``, both included."""
     lower = lookback_lower_bound(run_ts, lookback)
-    window = F.col("system_ts").between(F.lit(lower).cast("timestamp_ntz"),
-                                        F.lit(run_ts).cast("timestamp_ntz"))
+    window = F.col("system_ts").between(wall_clock(lower), wall_clock(run_ts))
     return movements.where(window), lower
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemflow.functions.dates import wall_clock
 from stemflow.functions.parse import parse_flag, source_timestamp
 from stemflow.operators import refresh
 from stemflow.operators.calendar import iso_weeks
@@ -41,7 +42,7 @@ def system_budget_batch(extract: DataFrame, years: list[int],
     rejects = (parsed.where(~F.col("ok"))
                .select("year", "week", "farm_id", "variety_id", "projected_date",
                        F.lit("unparseable_projected_date").alias("reason"),
-                       F.lit(run_ts).cast("timestamp_ntz").alias("FechaEjecucion")))
+                       wall_clock(run_ts).alias("FechaEjecucion")))
     return good, rejects
 
 

@@ -13,7 +13,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import date_key, py_date_key, week_aligned_range, week_monday
+from stemflow.functions.dates import (date_key, py_date_key, wall_clock, week_aligned_range,
+                                      week_monday)
 from stemflow.operators import refresh
 from stemflow.operators.columns import conform, drop_containing, rename_present
 from stemflow.operators.lookups import attach_largest, enrich, farm_companies
@@ -46,7 +47,7 @@ def _with_company_and_geo(df: DataFrame, farms: DataFrame, companies: DataFrame,
 def estimate_rows(estimates: DataFrame, farms: DataFrame, companies: DataFrame,
                   geography: DataFrame, run_ts) -> DataFrame:
     """Daily estimates shaped as estimate-fact rows; ``run_ts`` may be a column."""
-    stamp = run_ts if isinstance(run_ts, F.Column) else F.lit(run_ts)
+    stamp = wall_clock(run_ts)
     x = estimates.select(
         F.lit(1).alias("Estado"), F.col("estimate").alias("Estimado"),
         F.col("estimate_1").alias("Estimado_1"), F.col("estimate_2").alias("Estimado_2"),
@@ -65,7 +66,7 @@ def projection_rows(estimates: DataFrame, farms: DataFrame, companies: DataFrame
                        PROJECTION_RENAMES)
     x = x.withColumn("p_Nal", F.col("p_Nal").cast("double"))
     x = _with_company_and_geo(x, farms, companies, geography)
-    x = x.withColumn("FechaEjecucion", F.lit(run_ts).cast("timestamp_ntz"))
+    x = x.withColumn("FechaEjecucion", wall_clock(run_ts))
     return conform(drop_containing(x, ["farm"]), PROJECTION_COLUMNS)
 
 

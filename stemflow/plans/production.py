@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import date_key, hour_of, hour_start
+from stemflow.functions.dates import date_key, hour_of, hour_start, wall_clock
 from stemflow.operators import refresh
 from stemflow.operators.columns import conform
 from stemflow.operators.dimensions import empty_dimension, new_members, swap_labels
@@ -77,7 +77,7 @@ def shape_fact(hourly: DataFrame, farms: DataFrame, companies: DataFrame, geogra
     Farm and block are dropped after the lookups without regrouping, so fact
     rows may repeat; a fact is never deduplicated.
     """
-    stamp = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
+    stamp = wall_clock(run_ts)
     companies_of = farm_companies(farms, companies).select("farm_id", "company_id")
     x = enrich(hourly, companies_of, [("farm_id", "farm_id")], {"company_id": "IdEmpresa"},
                null_safe=False)
@@ -111,7 +111,7 @@ def run_hour(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
         brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
         cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
         fact = shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts)
-        slice_from = F.col("hour_start") >= F.lit(lower).cast("timestamp_ntz")
+        slice_from = F.col("hour_start") >= wall_clock(lower)
         refresh.replace_where(spark, fact, tables.fact, slice_from, partition_by=["FechaInt"])
         return True
 
@@ -156,8 +156,8 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
     candidate runs and filtered exactly; no row is compared with every run.
     Label ids follow the first run that saw each label, then binary order.
     """
-    first = F.lit(first_run).cast("timestamp_ntz")
-    last = F.lit(last_run).cast("timestamp_ntz")
+    first = wall_clock(first_run)
+    last = wall_clock(last_run)
     t = F.col("system_ts")
 
     def next_run_at_or_after(ts):

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stemflow.functions.dates import wall_clock
 from stemflow.operators import refresh
 from stemflow.operators.lookups import checked_broadcast
 
@@ -80,5 +81,5 @@ def split_clean(spark: SparkSession, movements: DataFrame, farms: DataFrame,
         rows = staged.frame()
         refresh.append(spark, rows.where(F.col("reason").isNull()).drop("reason"), clean_table)
         refresh.append(spark, rows.where(F.col("reason").isNotNull())
-                       .withColumn("loaded_at", F.lit(load_ts).cast("timestamp_ntz")),
+                       .withColumn("loaded_at", wall_clock(load_ts)),
                        quarantine_table)

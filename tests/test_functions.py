@@ -109,3 +109,16 @@ def test_text_forms(spark):
     rows = df.select(label_normal_form("t"), name_match_key("t")).collect()
     assert rows[0][0] == rows[1][0] and rows[0][1] == rows[1][1] == "FLORE FINA"
     assert rows[2] == (None, None)
+
+
+def test_literals_and_parsing_ignore_the_session_zone(spark):
+    from stemflow.functions.dates import wall_clock
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York (clocks jump an hour).
+        df = spark.createDataFrame([("2024-03-10 02:30:00",)], "t string")
+        row = df.select(source_timestamp("t"), wall_clock(datetime(2024, 3, 10, 2, 30))).first()
+        assert row[0] == row[1] == datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
