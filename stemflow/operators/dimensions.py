@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemflow.operators.lookups import checked_broadcast
+from stemflow.operators.lookups import BROADCAST_MAX_ROWS, checked_broadcast
 
 
 def empty_dimension(spark, id_col: str, label_col: str) -> DataFrame:
@@ -28,9 +28,13 @@ def new_members(labels: DataFrame, label_col: str, dimension: DataFrame, id_col:
     """
     dim_label_col = dim_label_col or label_col
     distinct = labels.select(F.col(label_col).alias("__label")).distinct()
-    known = checked_broadcast(dimension.select(F.col(dim_label_col).alias("__known")))
+    # One pass over the dimension gives both its largest id and its size.
+    largest, size = dimension.agg(F.max(id_col), F.count(F.lit(1))).first()
+    known = dimension.select(F.col(dim_label_col).alias("__known"))
+    if size <= BROADCAST_MAX_ROWS:
+        known = F.broadcast(known)
     fresh = distinct.join(known, distinct["__label"].eqNullSafe(known["__known"]), "left_anti")
-    offset = max_id(dimension, id_col) if start_after is None else start_after
+    offset = int(largest or 0) if start_after is None else start_after
     # New labels of one run are few, so one ordered window over them is cheap.
     order = Window.orderBy(F.col("__label").asc_nulls_last())
     return fresh.select((F.row_number().over(order) + F.lit(offset)).cast("bigint").alias(id_col),
