@@ -47,18 +47,27 @@ def validate(movements: DataFrame, farms: DataFrame, geography: DataFrame,
 
     One copy of each movement id (the earliest ingested) is judged by the
     rules; every other copy is 'repeated', as is every copy of an id listed in
-    ``seen_before`` (column ``movement_id``). Identical rows are first counted
-    per input partition, so even an id whose copies fill a third of the table
-    is reduced map-side; choosing the first copy then looks at one small row
-    per partition, and each count is expanded back within its own task.
+    ``seen_before`` (column ``movement_id``). Ids delivered once, nearly all
+    of them, pass straight through. For repeated ids, identical rows are first
+    counted per input partition, so even an id whose copies fill a third of
+    the table is reduced map-side; choosing the first copy then looks at one
+    small row per partition, and each count is expanded back in its own task.
     """
     cols = movements.columns
-    counted = (movements.withColumn("__part", F.spark_partition_id())
+    per_id = movements.groupBy("movement_id").agg(F.count(F.lit(1)).alias("__copies"))
+    repeated_ids = checked_broadcast(per_id.where(F.col("__copies") > 1)
+                                     .select(F.col("movement_id").alias("__dup")))
+    is_dup = movements["movement_id"].eqNullSafe(repeated_ids["__dup"])
+    single = (movements.join(repeated_ids, is_dup, "left_anti")
+              .withColumns({"__first": F.lit(True), "__n": F.lit(1).cast("bigint")}))
+    multi = movements.join(repeated_ids, is_dup, "left_semi")
+    counted = (multi.withColumn("__part", F.spark_partition_id())
                .groupBy(*cols, "__part").agg(F.count(F.lit(1)).alias("__n")))
     order = Window.partitionBy("movement_id").orderBy(
         F.col("ingest_ts").asc_nulls_last(), "__part",
         *[F.col(c).asc_nulls_last() for c in cols if c not in ("movement_id", "ingest_ts")])
-    ranked = counted.withColumn("__first", F.row_number().over(order) == 1)
+    ranked = (counted.withColumn("__first", F.row_number().over(order) == 1).drop("__part")
+              .unionByName(single))
     if seen_before is not None:
         seen = checked_broadcast(seen_before.select(F.col("movement_id").alias("__seen")).distinct())
         ranked = (ranked.join(seen, ranked["movement_id"] == seen["__seen"], "left")
