@@ -541,9 +541,14 @@ def stream_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_rollup_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly rollup that, like the hourly job, allows ten minutes of lateness only."""
     from stemflow.streaming import movements as sm
+    from stemflow.streaming.common import checkpoint_location, run_until_caught_up
     _prepare(spark)
-    table = _run_upsert(spark, sm.hourly_rollup(_movement_stream(spark, folder), "10 minutes"),
-                        "stream_hourly_strict", sm.HOURLY_KEY, ["FechaInt"])
+    db = scratch_database(spark, "stream_hourly_strict")
+    table = f"{db}.hourly_production"
+    sink = sm.strict_hourly_sink(table, f"{db}.late_movements", f"{db}.stream_progress", 10)
+    query = sm.start_batch_sink(_movement_stream(spark, folder), sink,
+                                checkpoint_location(spark, "hourly_strict"))
+    run_until_caught_up(query)
     return sm.read_hourly(spark, table)
 
 

@@ -1,14 +1,15 @@
 """Continuous jobs over arriving stem movements.
 
-Two ways of keeping running totals are used. Where late rows must never be
-lost (redelivered copies can arrive days after newer movements), each
-micro-batch is aggregated and merged into the sink table, which is itself
-the state: every group remembers the last batch merged into it, so a
-replayed batch is not counted twice. Where lateness is bounded on purpose,
-Spark's state store and watermark hold the totals and drop later rows, and
-the sink replaces rows by the full group key. Jobs that need the history of
-earlier batches (dimension growth, repeated ids) keep it in tables and tag
-what they write with the batch id, so a replay rewrites its own output.
+Hourly totals are merged per micro-batch into the sink table, which is itself
+the state: every group remembers the last batch merged into it, so a replayed
+batch is not counted twice. Redelivered copies can arrive days after newer
+movements, so the lenient rollup keeps every row; the strict rollup drops rows
+more than its allowed lateness behind the newest event of earlier batches
+and keeps them aside. Daily totals and variety counts keep their running
+state in Spark's state store (their keys bound it) and publish changed groups,
+which the sink replaces by full key. Jobs that need the history of earlier
+batches (dimension growth, repeated ids) keep it in tables and tag what they
+write with the batch id, so a replay rewrites its own output.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemflow.functions.dates import date_key, hour_of, hour_start
+from stemflow.functions.dates import date_key, hour_of, hour_start, wall_clock
 from stemflow.operators import refresh
 from stemflow.operators.lookups import checked_broadcast
 from stemflow.operators.rollup import MOVEMENT_KEYS, production_rows
@@ -36,21 +37,6 @@ def _event_time(df: DataFrame, lateness: str) -> DataFrame:
         "__event", lateness)
 
 
-def hourly_rollup(movements: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Running stem sums per hour and movement keys; rows later than ``lateness`` are dropped."""
-    rows = _event_time(production_rows(movements), lateness)
-    agg = (rows.groupBy(F.window("__event", "1 hour").alias("__w"), *MOVEMENT_KEYS)
-           .agg(F.sum("stems").alias("Tallos")))
-    hour = F.col("__w.start").cast("timestamp_ntz")
-    return agg.select(
-        hour.alias("hour_start"), date_key("work_date").alias("FechaInt"),
-        hour_of(hour).alias("Hora"), F.col("movement_type").alias("IdTipoMovimiento"),
-        F.col("kind").alias("Tipo"), F.col("postharvest_id").alias("idPostcosecha"),
-        F.col("block_id").alias("idBloque"), F.col("farm_id").alias("idFinca"),
-        F.col("variety_id").alias("idVariedad"), F.col("cut_type").alias("TipoCorte"),
-        F.col("brand").alias("Marca"), F.col("grade_id").alias("idGradodeCalidad"), "Tallos")
-
-
 def hourly_delta(batch: DataFrame) -> DataFrame:
     """One micro-batch's stem sums per hour and movement keys, in the sink's columns."""
     rows = production_rows(batch)
@@ -117,6 +103,41 @@ def hourly_totals_sink(table: str):
     return write
 
 
+def strict_hourly_sink(table: str, late_table: str, progress_table: str,
+                       lateness_minutes: int = 10):
+    """foreachBatch function for an hourly rollup that drops rows arriving too late.
+
+    A row is late when its system time is more than ``lateness_minutes`` before
+    the largest system time of all earlier micro-batches. Late rows are kept
+    aside in ``late_table``; the rest are merged into the hourly totals. The
+    largest system time of each batch is recorded in ``progress_table``; all
+    three writes are keyed by batch id, so a replayed batch gives the same result.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = production_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        cutoff = None
+        if refresh.table_exists(spark, progress_table):
+            cutoff = (spark.table(progress_table).where(F.col("batch_id") < batch_id)
+                      .agg(F.max("max_system_ts")).first()[0])
+        with refresh.StagedTable(spark, rows, table) as staged:
+            arrived = staged.frame()
+            if cutoff is not None:
+                limit = F.timestamp_add("MINUTE", F.lit(-lateness_minutes), wall_clock(cutoff))
+                late = F.coalesce(F.col("system_ts") < limit, F.lit(False))
+            else:
+                late = F.lit(False)
+            this_batch = F.col("batch_id") == F.lit(batch_id)
+            refresh.replace_where(spark, arrived.where(late), late_table, this_batch,
+                                  partition_by=["batch_id"], skip_empty=False)
+            merge_totals(spark, hourly_delta(arrived.where(~late).drop("batch_id")), table,
+                         HOURLY_KEY, ["Tallos"], [], batch_id, partition_col="FechaInt")
+            seen = arrived.agg(F.max("system_ts").alias("max_system_ts")).withColumn(
+                "batch_id", F.lit(batch_id).cast("bigint"))
+            refresh.replace_where(spark, seen, progress_table, this_batch, skip_empty=False)
+    return write
+
+
 def daily_farm_totals(movements: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Running movements, stems and latest system time per working day and farm."""
     rows = _event_time(production_rows(movements), lateness)

@@ -112,3 +112,40 @@ def test_merge_totals_ignores_a_replayed_batch(spark):
     sm.merge_totals(spark, delta, table, ["p", "k"], ["s"], ["m"], 1, partition_col="p")
     got = rows_of(spark.table(table).select("p", "k", "s", "m", "last_batch_id"))
     assert got == sorted_rows([(1, "a", 10, 3, 1), (1, None, None, 4, 1)])
+
+
+def test_strict_rollup_drops_rows_later_than_ten_minutes(spark):
+    import pyarrow as pa
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    folder = tempfile.mkdtemp(prefix="stemflow-strict-")
+    schema = pa.schema([(f.name, {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(),
+                                  "timestamp_ntz": pa.timestamp("us")}[f.dataType.simpleString()])
+                        for f in STEM_MOVEMENTS])
+
+    def movement(mid, ts, stems):
+        # Made-up movement: farm 1, block 2, variety 3, production type EP.
+        return {"movement_id": mid, "movement_type": "EP", "kind": "NACIONAL",
+                "work_date": ts.date(), "system_ts": ts, "postharvest_id": 1, "block_id": 2,
+                "farm_id": 1, "variety_id": 3, "cut_type": "C", "brand": "B", "grade_id": 1,
+                "stems": stems, "ingest_ts": ts}
+
+    from datetime import datetime as dt
+    first = [movement(1, dt(2024, 6, 1, 10, 0), 10), movement(2, dt(2024, 6, 1, 12, 0), 20)]
+    second = [movement(3, dt(2024, 6, 1, 10, 30), 5), movement(4, dt(2024, 6, 1, 12, 5), 7)]
+    for i, rows in enumerate((first, second)):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    db = scratch_database(spark, "strict")
+    table = f"{db}.hourly"
+    sink = sm.strict_hourly_sink(table, f"{db}.late", f"{db}.progress", 10)
+    checkpoint = checkpoint_location(spark, "strict")
+    for _ in range(2):
+        stream = file_stream(spark, folder, STEM_MOVEMENTS, max_files_per_trigger=1)
+        run_until_caught_up(sm.start_batch_sink(stream, sink, checkpoint))
+        got = {r.Hora: r.Tallos for r in spark.table(table).collect()}
+        assert got == {10: 10, 12: 27}
+    assert [r.movement_id for r in spark.table(f"{db}.late").collect()] == [3]
+    # Replaying the last batch changes nothing.
+    sink(spark.read.parquet(os.path.join(folder, "part-1.parquet")), 1)
+    assert {r.Hora: r.Tallos for r in spark.table(table).collect()} == {10: 10, 12: 27}
