@@ -153,64 +153,86 @@ def surrogate_key_swap(spark: SparkSession, folder: str) -> DataFrame:
 # Reports ------------------------------------------------------------------------
 
 def estimate_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated against produced stems per farm, variety and ISO week of the report year, to
+    judge the estimates.
+    """
     src = Sources(spark, folder)
     return reports.estimate_vs_actual(src.daily_estimates, src.stem_movements, REPORT_YEAR)
 
 
 def budget_vs_production(spark: SparkSession, folder: str) -> DataFrame:
+    """System budget against produced stems per farm and ISO week of the report year."""
     src = Sources(spark, folder)
     return reports.budget_vs_production(src.budget_extract, src.stem_movements, REPORT_YEAR)
 
 
 def production_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and running year-to-date produced stems per farm through the report year."""
     return reports.production_year_to_date(Sources(spark, folder).stem_movements, REPORT_YEAR)
 
 
 def top_varieties_by_farm_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most produced varieties of each farm in each ISO week."""
     return reports.top_varieties_by_farm_week(Sources(spark, folder).stem_movements)
 
 
 def movement_type_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Stems per working day with one column per movement type, for the daily movements board."""
     return reports.movement_type_mix_by_day(Sources(spark, folder).stem_movements)
 
 
 def block_yield_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Produced stems per square metre per block and ISO week, using each block's latest
+    survey.
+    """
     src = Sources(spark, folder)
     return reports.block_yield_per_area(src.stem_movements, src.geography)
 
 
 def grade_distribution_by_variety(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each quality grade in every variety's produced stems."""
     return reports.grade_distribution_by_variety(Sources(spark, folder).stem_movements)
 
 
 def hourly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Farm hours more than three standard deviations from the farm's mean hourly production."""
     _prepare(spark)
     return reports.hourly_anomalies(Sources(spark, folder).stem_movements)
 
 
 def production_by_calendar_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Produced stems per farm and ISO-calendar month (a week belongs to its Thursday's month)."""
     return reports.production_by_calendar_month(Sources(spark, folder).stem_movements)
 
 
 def production_by_company_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Stems and movements per validated company and ISO week of the working day."""
     src = Sources(spark, folder)
     return reports.production_by_company_week(src.stem_movements, src.farms, src.companies)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per working day, movements that reached the source after the hourly job's look-back
+    allowance.
+    """
     return reports.late_arrivals(Sources(spark, folder).stem_movements)
 
 
 def booked_day_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements booked to another working day than their system time implies (they escape
+    slice replacement).
+    """
     _prepare(spark)
     return reports.booked_day_mismatch(Sources(spark, folder).stem_movements)
 
 
 def duplicate_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement ids delivered more than once, with copies, whether identical, and arrival span."""
     return reports.duplicate_movements(Sources(spark, folder).stem_movements)
 
 
 def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """References to ids missing from their lookup tables, counted per column and id."""
     s = Sources(spark, folder)
     return reports.referential_orphans(s.stem_movements, s.daily_estimates, s.budget_extract,
                                        s.farms, s.companies, s.geography, s.varieties, s.products)
@@ -304,23 +326,27 @@ def budget_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # Products ---------------------------------------------------------------------------
 
 def snowflake_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """The product snowflake flattened into one wide row per variety, ordered by variety id."""
     s = Sources(spark, folder)
     return product_plan.snowflake_flatten(s.varieties, s.products, s.product_masters, s.colours,
                                           s.colour_groups)
 
 
 def substring_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Products after the ordered propagation and potted reclassification rules."""
     s = Sources(spark, folder)
     return product_plan.reclassified_products(s.products, s.product_masters)
 
 
 def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Variety ids used by movements, estimates and budgets against the variety master."""
     s = Sources(spark, folder)
     return product_plan.key_reconciliation(s.stem_movements, s.daily_estimates, s.budget_extract,
                                            s.varieties)
 
 
 def key_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The variety master restricted to varieties the movements reference, each once."""
     s = Sources(spark, folder)
     return product_plan.key_semi_join(s.varieties, s.stem_movements)
 
@@ -416,16 +442,23 @@ def workbook_directory_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uploaded_budget_by_farm_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded ppt_ budget stems per ISO year, week and resolved farm, to set beside the
+    system budget.
+    """
     s = Sources(spark, folder)
     return inbox.uploaded_budget_by_farm_week(s.workbook_rows, s.farms)
 
 
 def farm_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Farm names typed in Base sheets resolved to farm ids, ignoring case, accents and
+    spacing.
+    """
     s = Sources(spark, folder)
     return names.farm_name_resolution(s.workbook_rows, s.farms)
 
 
 def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand and cut-type spellings that differ only by case, outer spaces or Unicode form."""
     return names.label_variants(Sources(spark, folder).stem_movements)
 
 
@@ -462,27 +495,37 @@ VALIDATION_LOAD_TS = datetime(2024, 6, 12, 12, 0)
 
 
 def approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements and distinct varieties per farm and ISO week, for planning boards."""
     return summaries.distinct_varieties(Sources(spark, folder).stem_movements)
 
 
 def approx_stem_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of stems per movement for each farm, from a quantile sketch."""
     return summaries.stem_quantiles(Sources(spark, folder).stem_movements)
 
 
 def approx_top_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten brand labels on the most movement rows."""
     return summaries.top_brands(Sources(spark, folder).stem_movements)
 
 
 def movement_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one-percent sample of movements, at the same rate in every farm, for
+    manual audit.
+    """
     return summaries.stratified_sample(Sources(spark, folder).stem_movements).select(
         "movement_id", "farm_id", "work_date", "stems")
 
 
 def production_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each farm's weekly production for the last quarter, from a linear trend over earlier
+    weeks.
+    """
     return models.linear_trend_forecast(Sources(spark, folder).stem_movements, REPORT_YEAR)
 
 
 def estimate_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per farm, the factor that best scales weekly estimates to weekly production."""
     s = Sources(spark, folder)
     return models.estimate_bias(s.daily_estimates, s.stem_movements, REPORT_YEAR)
 
@@ -499,6 +542,9 @@ def movement_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_dimension_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The brand dimension as daily runs would have grown it, with each label's first working
+    day.
+    """
     return production.replay_brand_dimension(Sources(spark, folder).stem_movements)
 
 
@@ -553,6 +599,9 @@ def stream_hourly_rollup_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_farm_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running stems and movements per working day and farm, kept by a stream; the sink read
+    back.
+    """
     from stemflow.streaming import movements as sm
     _prepare(spark)
     table = _run_upsert(spark, sm.daily_farm_totals(_movement_stream(spark, folder)),
@@ -562,6 +611,7 @@ def stream_daily_farm_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFrame:
+    """Running movements and distinct varieties per working day and farm, kept by a stream."""
     from stemflow.streaming import movements as sm
     _prepare(spark)
     table = _run_upsert(spark, sm.variety_pairs(_movement_stream(spark, folder)),
@@ -570,6 +620,9 @@ def stream_approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_brand_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The brand dimension grown continuously from arriving movements; ids never change once
+    given.
+    """
     from stemflow.streaming import movements as sm
     from stemflow.streaming.common import checkpoint_location, run_until_caught_up
     table = f"{scratch_database(spark, 'stream_brands')}.brand_dim"
@@ -580,6 +633,9 @@ def stream_brand_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving movements validated continuously into clean and quarantine tables; id and
+    reason of each.
+    """
     from stemflow.streaming import movements as sm
     from stemflow.streaming.common import checkpoint_location, run_until_caught_up
     s = Sources(spark, folder)
@@ -600,6 +656,9 @@ def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_workbook_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """ppt_ workbook versions applied as they arrive, each once and in order, replacing rows by
+    key.
+    """
     from stemflow.sources.raw import WORKBOOK_ROWS
     from stemflow.streaming.common import (checkpoint_location, file_stream,
                                            run_until_caught_up)
