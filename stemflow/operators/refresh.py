@@ -178,9 +178,8 @@ def _rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame,
         with _overwrite_mode(spark, "dynamic"):
             staged.frame().write.insertInto(table, overwrite=True)
         for v in emptied:
-            literal = str(v) if isinstance(v, (int, float)) else "'{}'".format(
-                str(v).replace("'", "\\'"))
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = {literal})")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
+                      f"(`{part}` = {_partition_literal(v)})")
 
 
 def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate: Column,
@@ -214,6 +213,28 @@ def deleted_rows(target: DataFrame, predicate: Column) -> DataFrame:
     return target.where(F.coalesce(predicate, F.lit(False)))
 
 
+def _partition_literal(value) -> str:
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'{}'".format(str(value).replace("'", "\\'"))
+
+
+def replace_partition(spark: SparkSession, batch: DataFrame, table: str, column: str,
+                      value) -> None:
+    """Make one partition of ``table`` hold exactly ``batch``; other partitions stay.
+
+    Meant for outputs owned by one unit of work (a stream batch, say): the
+    partition is dropped if present and the batch appended, so repeating the
+    unit of work leaves the same rows. ``batch`` must not read that partition.
+    """
+    if not table_exists(spark, table):
+        create_table(spark, batch, table, [column])
+        return
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
+              f"(`{column}` = {_partition_literal(value)})")
+    append(spark, batch, table)
+
+
 def delete_where(spark: SparkSession, table: str, predicates: list[Column]) -> None:
     """Delete stored rows where every predicate is true; rows with an unknown predicate stay."""
     predicate = reduce(lambda a, b: a & b, predicates)

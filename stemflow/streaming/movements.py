@@ -127,14 +127,12 @@ def strict_hourly_sink(table: str, late_table: str, progress_table: str,
                 late = F.coalesce(F.col("system_ts") < limit, F.lit(False))
             else:
                 late = F.lit(False)
-            this_batch = F.col("batch_id") == F.lit(batch_id)
-            refresh.replace_where(spark, arrived.where(late), late_table, this_batch,
-                                  partition_by=["batch_id"], skip_empty=False)
+            refresh.replace_partition(spark, arrived.where(late), late_table, "batch_id", batch_id)
             merge_totals(spark, hourly_delta(arrived.where(~late).drop("batch_id")), table,
                          HOURLY_KEY, ["Tallos"], [], batch_id, partition_col="FechaInt")
             seen = arrived.agg(F.max("system_ts").alias("max_system_ts")).withColumn(
                 "batch_id", F.lit(batch_id).cast("bigint"))
-            refresh.replace_where(spark, seen, progress_table, this_batch, skip_empty=False)
+            refresh.replace_partition(spark, seen, progress_table, "batch_id", batch_id)
     return write
 
 
@@ -212,13 +210,11 @@ def quarantine_sink(farms: DataFrame, geography: DataFrame, varieties: DataFrame
         judged = validate(tagged, farms, geography, varieties, seen_before=earlier)
         with refresh.StagedTable(spark, judged, clean_table) as staged:
             rows = staged.frame()
-            this_batch = F.col("batch_id") == F.lit(batch_id)
             for table, part in (
                     (clean_table, rows.where(F.col("reason").isNull()).drop("reason")),
                     (quarantine_table, rows.where(F.col("reason").isNotNull())),
                     (seen_table, rows.select("movement_id", "batch_id").distinct())):
-                refresh.replace_where(spark, part, table, this_batch, partition_by=["batch_id"],
-                                      skip_empty=False)
+                refresh.replace_partition(spark, part, table, "batch_id", batch_id)
     return write
 
 
