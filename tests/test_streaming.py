@@ -149,3 +149,14 @@ def test_strict_rollup_drops_rows_later_than_ten_minutes(spark):
     # Replaying the last batch changes nothing.
     sink(spark.read.parquet(os.path.join(folder, "part-1.parquet")), 1)
     assert {r.Hora: r.Tallos for r in spark.table(table).collect()} == {10: 10, 12: 27}
+
+
+def test_distinct_varieties_stream_equals_batch(spark, split_input, sf0001):
+    table = f"{scratch_database(spark, 'stream')}.pairs"
+    _run_twice(spark, split_input, lambda s, c: sm.start_upsert(
+        sm.variety_pairs(s), table, ["work_date", "farm_id", "variety_id"], c))
+    got = sm.distinct_varieties_from_pairs(spark.table(table))
+    rows = Sources(spark, sf0001).stem_movements.where(F.col("variety_id").isNotNull())
+    want = rows.groupBy("work_date", "farm_id").agg(F.count(F.lit(1)),
+                                                   F.countDistinct("variety_id"))
+    assert rows_of(got) == rows_of(want)
