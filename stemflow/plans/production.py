@@ -34,6 +34,11 @@ FACT_COLUMNS = [
 ]
 FACT_NAMES = [c for c, _ in FACT_COLUMNS]
 
+# Stored facts are partitioned by the day of hour_start: each hourly run
+# replaces hours from its window start on, so it touches only the partitions
+# of that day and later (usually one or two), found by partition pruning.
+STORAGE_PARTITION = "hour_day"
+
 BRAND = ("idMarca", "Marca")
 CUT_TYPE = ("idTipoCorte", "TipoCorte")
 
@@ -110,9 +115,12 @@ def run_hour(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
             return False
         brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
         cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
-        fact = shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts)
-        slice_from = F.col("hour_start") >= wall_clock(lower)
-        refresh.replace_where(spark, fact, tables.fact, slice_from, partition_by=["FechaInt"])
+        fact = with_storage_partition(
+            shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts))
+        slice_from = ((F.col(STORAGE_PARTITION) >= F.lit(lower.date()))
+                      & (F.col("hour_start") >= wall_clock(lower)))
+        refresh.replace_where(spark, fact, tables.fact, slice_from,
+                              partition_by=[STORAGE_PARTITION])
         return True
 
 
@@ -124,11 +132,18 @@ def backfill(spark: SparkSession, movements: DataFrame, farms: DataFrame, compan
         hourly = staged.frame()
         brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
         cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
-        fact = shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts)
-        refresh.overwrite(spark, fact, tables.fact, partition_by=["FechaInt"])
+        fact = with_storage_partition(
+            shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts))
+        refresh.overwrite(spark, fact, tables.fact, partition_by=[STORAGE_PARTITION])
+
+
+def with_storage_partition(fact: DataFrame) -> DataFrame:
+    """Add the storage partition column (day of ``hour_start``) to fact rows."""
+    return fact.withColumn(STORAGE_PARTITION, F.to_date("hour_start"))
 
 
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
+    """The stored fact in its published column order, without the storage partition."""
     return spark.table(table).select(*FACT_NAMES)
 
 
