@@ -72,3 +72,16 @@ def test_staged_export_loads_unchanged(spark, sf001):
         loaded = load_delimited(spark, path, DAILY_ESTIMATES, table)
         assert loaded.schema == src.schema
         assert rows_of(loaded) == rows_of(src)
+
+
+def test_inbox_sink_never_reloads_a_recorded_version(spark, sf0001):
+    rows = Sources(spark, sf0001).workbook_rows
+    db = scratch_database(spark, "inbox_replay")
+    sink = inbox_sink(inbox.PPT, f"{db}.ppt", f"{db}.done", f"{db}.rejects")
+    sink(rows, 0)
+    first = rows_of(spark.table(f"{db}.ppt"))
+    done = spark.table(f"{db}.done").count()
+    sink(rows, 0)
+    sink(rows, 1)
+    assert rows_of(spark.table(f"{db}.ppt")) == first
+    assert spark.table(f"{db}.done").count() == done
