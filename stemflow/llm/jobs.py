@@ -6,15 +6,53 @@ row or more per input row, so a result can be joined back to its source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stemflow.llm.curriculum import mix_sources
+from stemflow.llm.disclosure import KINDS, personal_data, span_list
 from stemflow.llm.near_duplicates import near_duplicates
+from stemflow.llm.packing import pack_documents
+from stemflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(id_col: str, folds: int) -> Column:
+    """A fixed fold from 0 on for each id."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; fold 0 of 5 is held out from learning, to measure by."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(_fold("doc_id", 5) != 0))
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "passages")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take from every document so that all sources meet their weights, and when."""
+    return mix_sources(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or words that reveal it."""
+    found = personal_data(_table(spark, folder, "documents"))
+    kinds = F.col("found.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("found")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces, each with its place in a training sequence."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the group of near copies each belongs to, and whether it is the one to keep."""
     return near_duplicates(_table(spark, folder, "documents"), words=3, threshold=0.85)

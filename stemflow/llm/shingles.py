@@ -35,7 +35,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     Words are runs of anything but ASCII white space; A-Z count as a-z.
     Null and blank texts have no words.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return hashed((text or "").encode("utf-8", "surrogatepass").lower().split())
+
+
+def hashed(words: list[bytes]) -> np.ndarray:
+    """One hash per non-empty word."""
     if not words:
         return np.empty(0, dtype=np.uint64)
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
