@@ -13,8 +13,11 @@ make up shorter sequences, whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,8 @@ from stemflow.session import work_root
 WINDOW = 2048
 END_ID = 1
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
-CACHED_WORDS = 200_000    # words whose ids a task remembers
+CACHED_WORDS = 400_000    # words whose ids a task remembers
+PUNCTUATION = string.punctuation.encode()
 RANKED_TOGETHER = 1_000   # pieces of one length that one task numbers at once, about
 
 PIECES = "doc_id long, doc_tokens long, start long, length long, ids_crc32 long, part_crcs array<long>"
@@ -40,25 +44,43 @@ def powers_of(length: int) -> list[int]:
 class WordEncoder:
     """Token ids of whole texts, word by word; ids of recent words are remembered.
 
-    The tokenizer drops white space and never joins across it, so the ids of
-    a text are those of its words in order.
+    For BPE vocabularies that ignore case, drop white space and keep letters
+    apart from punctuation: the ids of a text are then those of its words in
+    order, and those of a word are its letters' and its final punctuation's.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(tokenizer_file))
+        self.merged = self.tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Ids as unsigned little-endian 32-bit integers."""
         words = (text or "").encode().split()
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set(words))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        if len(known) > CACHED_WORDS:  # the words met first are mostly the common ones
+            known = self.known = dict(islice(known.items(), CACHED_WORDS // 2))
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
+        return b"".join(map(known.__getitem__, words))
+
+    def _word(self, word: bytes) -> bytes:
+        letters = word.rstrip(PUNCTUATION)
+        if letters.isalpha():
+            ids = array("I", [token.id for token in self.merged(letters.lower().decode())]).tobytes()
+        elif letters.decode().lower().isalpha():
+            ids = self._ids(letters)
+        else:
+            return self._ids(word)
+        end = word[len(letters):]
+        if end and end not in self.known:
+            self.known[end] = self._ids(end)
+        return ids + self.known[end] if end else ids
+
+    def _ids(self, word: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
