@@ -225,17 +225,25 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     spans = (personal_data(docs, id_col, text_col).where(F.size("spans") > 0)
              .select(F.col(id_col).cast("long").alias("__id"), F.col("text_key").alias("__key"),
                      F.col("spans").alias("__spans")).dropDuplicates(["__id", "__key"]))
-
-    @F.udf("string")
-    def replaced(text: str, spans: list) -> str:
-        out, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                out += [text[done:span["start"]], "" if span["kind"] == "removed" else f"[{span['kind']}]"]
-            done = max(done, span["end"])
-        return "".join([*out, text[done:]])
-
-    clean = F.when(F.col("__spans").isNotNull(), replaced(F.col(text_col), F.col("__spans")))
     joined = docs.join(spans, F.col(id_col).cast("long").eqNullSafe(F.col("__id"))
-                       & (F.xxhash64(text_col) == F.col("__key")), "left")
-    return joined.withColumn(text_col, F.coalesce(clean, F.col(text_col))).select(*docs.columns)
+                       & (F.xxhash64(text_col) == F.col("__key")), "left").select(*docs.columns, "__spans")
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_py() if not spans.is_valid else replaced(text.as_py(), spans.as_py())
+                     for text, spans in zip(batch.column(text_col), batch.column("__spans"))]
+            at = batch.schema.get_field_index(text_col)
+            batch = batch.drop_columns(["__spans"])
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return joined.mapInArrow(per_batch, docs.schema)
+
+
+def replaced(text: str, spans: list[dict]) -> str:
+    """The text with each span, given in order, replaced by what may stand in its place."""
+    out, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            out += [text[done:span["start"]], "" if span["kind"] == "removed" else f"[{span['kind']}]"]
+        done = max(done, span["end"])
+    return "".join([*out, text[done:]])

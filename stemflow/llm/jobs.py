@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 from stemflow.llm.curriculum import mix_sources
 from stemflow.llm.disclosure import KINDS, personal_data, span_list
+from stemflow.llm.language import fit_languages, predict_languages
+from stemflow.llm.main_text import fit_pages, main_texts
 from stemflow.llm.near_duplicates import near_duplicates
 from stemflow.llm.packing import pack_documents
 from stemflow.llm.toxicity import fit_toxicity, score_toxicity
+from stemflow.llm.url_rules import judge_urls
+from stemflow.llm.vector_duplicates import vector_duplicates
+from stemflow.llm.vector_search import nearest_vectors
+
+# Hosts and path beginnings whose pages are taken or left.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +65,34 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the group of near copies each belongs to, and whether it is the one to keep."""
     return near_duplicates(_table(spark, folder, "documents"), words=3, threshold=0.85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; fold 1 of 3 is held out from learning, to measure by."""
+    docs = _table(spark, folder, "documents")
+    model = fit_languages(docs.where(_fold("doc_id", 3) != 1))
+    return predict_languages(docs, model).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    pages = _table(spark, folder, "pages")
+    return main_texts(pages, fit_pages(pages))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be taken, by its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with the group of near copies each belongs to, within its label."""
+    return vector_duplicates(_table(spark, folder, "embeddings"))

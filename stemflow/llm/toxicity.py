@@ -78,8 +78,13 @@ class ToxicityModel:
         """How far a segment's score exceeds what chance gives a clean text of this length."""
         return max(0.0, score - math.log(max(1.0, self.level * length)))
 
-    def probability(self, evidence: float) -> float:
-        return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.intercept + self.slope * evidence))))
+    def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
+        """The text's probability of being toxic and its significant passages."""
+        words = words_of(text)
+        found = [(first, last, self.excess(score, len(words))) for first, last, score in self.segments(words)]
+        found = [f for f in found if f[2] > 0]
+        evidence = math.log1p(sum(f[2] for f in found))
+        return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.intercept + self.slope * evidence)))), found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -87,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Learn from ``labels`` (``id_col``, ``label_col`` 0 or 1) of rows in ``docs``.
 
     About ``MAX_TRAINING_TEXTS`` labelled texts are used, picked by a hash of
-    their id; equal texts count once. Null ids, labels and texts are left
+    their id; equal texts count once, as toxic if any is. Null ids, labels and texts are left
     out. If either class is missing, every text later scores next to 0.
     """
     spark = docs.sparkSession
@@ -98,8 +103,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .where(picked & F.col("text").isNotNull())
              .join(F.broadcast(known.where(picked)), "id")
-             .select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
-             .dropDuplicates(["text"]).select("label", "fold", "text"))
+             .groupBy("text").agg(F.max("label").alias("label"))
+             .select("label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"), "text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,11 +194,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for batch in batches:
             scores, passages = [], []
             for text in batch.column(1):
-                words = words_of(text.as_py())
-                found = [(first, last, model.excess(score, len(words)))
-                         for first, last, score in model.segments(words)]
-                found = [f for f in found if f[2] > 0]
-                scores.append(model.probability(math.log1p(sum(f[2] for f in found))))
+                score, found = model.score(text.as_py())
+                scores.append(score)
                 passages.append([dict(zip(("first_word", "last_word", "score"), f)) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(passages, pa.list_(passage))],
@@ -204,3 +206,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                                      "first_word long, last_word long, score double>>"))
     return scored.select(F.col("id").alias(id_col), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is not predicted to be toxic."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col)
+            yield batch.filter(pa.array([sent.value.score(t.as_py())[0] < 0.5 for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(per_batch, docs.schema)
