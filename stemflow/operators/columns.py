@@ -16,10 +16,6 @@ def rename_present(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def drop_exact(df: DataFrame, names: list[str]) -> DataFrame:
-    """Drop columns by exact name; absent names are ignored."""
-    return df.drop(*[n for n in names if n in df.columns])
-
 
 def drop_containing(df: DataFrame, fragments: list[str]) -> DataFrame:
     """Drop every column whose name contains one of the fragments (case-sensitive)."""

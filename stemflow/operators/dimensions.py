@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemflow.operators.lookups import BROADCAST_MAX_ROWS, checked_broadcast
 
 
 def empty_dimension(spark, id_col: str, label_col: str) -> DataFrame:
     return spark.createDataFrame([], f"`{id_col}` bigint, `{label_col}` string")
 
 
-def max_id(dimension: DataFrame, id_col: str) -> int:
-    """Largest id of a dimension, 0 when it is empty (a single aggregated value)."""
-    value = dimension.agg(F.max(id_col)).first()[0]
-    return int(value or 0)
-
-
 def new_members(labels: DataFrame, label_col: str, dimension: DataFrame, id_col: str,
                 dim_label_col: str | None = None, start_after: int | None = None) -> DataFrame:
     """Labels of the batch that the dimension lacks, numbered after its largest id.
@@ -28,13 +21,9 @@ def new_members(labels: DataFrame, label_col: str, dimension: DataFrame, id_col:
     """
     dim_label_col = dim_label_col or label_col
     distinct = labels.select(F.col(label_col).alias("__label")).distinct()
-    # One pass over the dimension gives both its largest id and its size.
-    largest, size = dimension.agg(F.max(id_col), F.count(F.lit(1))).first()
     known = dimension.select(F.col(dim_label_col).alias("__known"))
-    if size <= BROADCAST_MAX_ROWS:
-        known = F.broadcast(known)
     fresh = distinct.join(known, distinct["__label"].eqNullSafe(known["__known"]), "left_anti")
-    offset = int(largest or 0) if start_after is None else start_after
+    offset = start_after if start_after is not None else int(dimension.agg(F.max(id_col)).first()[0] or 0)
     # New labels of one run are few, so one ordered window over them is cheap.
     order = Window.orderBy(F.col("__label").asc_nulls_last())
     return fresh.select((F.row_number().over(order) + F.lit(offset)).cast("bigint").alias(id_col),
@@ -45,7 +34,6 @@ def swap_labels(df: DataFrame, label_col: str, dimension: DataFrame, id_col: str
                 dim_label_col: str | None = None) -> DataFrame:
     """Replace a label column by its surrogate id, NULL matching NULL; drops the label."""
     dim_label_col = dim_label_col or label_col
-    d = checked_broadcast(dimension.select(F.col(id_col).alias("__id"),
-                                           F.col(dim_label_col).alias("__lbl")))
+    d = dimension.select(F.col(id_col).alias("__id"), F.col(dim_label_col).alias("__lbl"))
     return (df.join(d, df[label_col].eqNullSafe(d["__lbl"]), "left")
             .drop("__lbl", label_col).withColumnRenamed("__id", id_col))

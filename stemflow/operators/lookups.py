@@ -1,8 +1,8 @@
 """Lookups: validated parents, enrichment joins, one representative per key.
 
-Lookup sides are broadcast only after a bounded row count proves they are
-small; a larger side falls back to a shuffle join, where adaptive execution
-splits skewed partitions (one farm can hold a large share of the rows).
+No join is hinted: Spark broadcasts a side only below its byte limit, as known
+from the files or, under adaptive execution, from the finished shuffle, and
+splits skewed partitions otherwise (one farm can hold a large share of the rows).
 """
 
 from __future__ import annotations
@@ -12,19 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when the frame has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark the frame for broadcast only when its size is proven small."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def _key_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
                    null_safe: bool) -> Column:
@@ -34,8 +21,7 @@ def _key_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str
 
 
 def enrich(left: DataFrame, right: DataFrame, on: list[tuple[str, str]] | list[str],
-           take: dict[str, str], null_safe: bool = True, how: str = "left",
-           broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           take: dict[str, str], null_safe: bool = True, how: str = "left") -> DataFrame:
     """Left-join ``right`` on differently named keys and add only ``take`` columns.
 
     ``take`` maps right-side column to output name. The right side is aliased
@@ -45,7 +31,6 @@ def enrich(left: DataFrame, right: DataFrame, on: list[tuple[str, str]] | list[s
     renamed = right.select(*[F.col(rk).alias(f"__r{i}") for i, (_, rk) in enumerate(pairs)],
                            *[F.col(src).alias(f"__t_{dst}") for src, dst in take.items()])
     r_pairs = [(lk, f"__r{i}") for i, (lk, _) in enumerate(pairs)]
-    renamed = checked_broadcast(renamed, broadcast_max_rows)
     joined = left.join(renamed, _key_condition(left, renamed, r_pairs, null_safe), how)
     return (joined.drop(*[rk for _, rk in r_pairs])
             .withColumnsRenamed({f"__t_{dst}": dst for dst in take.values()}))
@@ -84,19 +69,10 @@ def attach_largest(left: DataFrame, left_key: str, right: DataFrame, right_key:
 
 def semi_join(df: DataFrame, keys: DataFrame, df_key: str, keys_key: str) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (plain equality); never duplicates a row."""
-    k = checked_broadcast(keys.select(F.col(keys_key).alias("__k")).distinct())
+    k = keys.select(F.col(keys_key).alias("__k")).distinct()
     return df.join(k, df[df_key] == k["__k"], "left_semi")
 
 
-def anti_join(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]],
-              null_safe: bool = True) -> DataFrame:
-    """Rows of ``df`` with no equal key tuple in ``other``."""
-    o = checked_broadcast(
-        other.select(*[F.col(rk).alias(f"__o{i}") for i, (_, rk) in enumerate(pairs)]).distinct())
-    cond = _key_condition(df, o, [(lk, f"__o{i}") for i, (lk, _) in enumerate(pairs)], null_safe)
-    return df.join(o, cond, "left_anti")
-
-
 def reconcile(used: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Tag every key of either side: 'both', 'used_only' or 'master_only'.
 

@@ -12,7 +12,6 @@ from stemflow.functions.parse import parse_flag, source_timestamp
 from stemflow.operators import refresh
 from stemflow.operators.calendar import iso_weeks
 from stemflow.operators.columns import audit_stamp
-from stemflow.operators.lookups import checked_broadcast
 
 SYSTEM_ORIGIN = "Sistema"
 UPLOAD_ORIGIN = "Usuario"
@@ -64,7 +63,7 @@ def date_uploaded_rows(uploaded: DataFrame, spark: SparkSession, run_year: int,
     doubles a row. Unmatched sentinel rows get NULL date and month; other rows
     keep their values with ``idMes`` NULL when they had none.
     """
-    weeks = checked_broadcast(iso_weeks(spark, run_year - span_years, run_year + span_years)
+    weeks = (iso_weeks(spark, run_year - span_years, run_year + span_years)
                               .select(F.col("Ano").alias("__y"), F.col("Semana").alias("__w"),
                                       F.col("MediaSem").alias("__thu"), F.col("Mes").alias("__m")))
     has_month = "idMes" in uploaded.columns

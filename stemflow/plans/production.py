@@ -5,7 +5,7 @@ movement keys and hour, attaches the validated company, the block's
 representative geography entry and the surrogate ids of brand and cut type,
 and replaces the fact from the window start on. Aggregation happens before
 any lookup, so the joins see hourly groups rather than raw movements, and
-every lookup side is a small, size-checked broadcast.
+every lookup side is small.
 """
 
 from __future__ import annotations

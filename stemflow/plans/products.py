@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from stemflow.functions.classify import flag_as_int, reclassify, red_spray_class
 from stemflow.operators import refresh
-from stemflow.operators.lookups import checked_broadcast, reconcile, semi_join
+from stemflow.operators.lookups import reconcile, semi_join
 
 
 def _lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
             take: dict[str, str]) -> DataFrame:
     """Plain-equality left lookup on a unique right key; never multiplies rows."""
-    r = checked_broadcast(right.select(F.col(right_key).alias(f"__k_{right_key}"),
+    r = (right.select(F.col(right_key).alias(f"__k_{right_key}"),
                                        *[F.col(s).alias(d) for s, d in take.items()]))
     return left.join(r, left[left_key] == r[f"__k_{right_key}"], "left").drop(f"__k_{right_key}")
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from stemflow.functions.dates import wall_clock
 from stemflow.operators import refresh
-from stemflow.operators.lookups import checked_broadcast
 
 VALID_TYPES = ["EP", "RI", "AP", "TR", "DV", "AJ"]
 
 
 def _known(df: DataFrame, key: str, values: DataFrame, value_key: str, flag: str) -> DataFrame:
-    k = checked_broadcast(values.where(F.col(value_key).isNotNull())
+    k = (values.where(F.col(value_key).isNotNull())
                           .select(F.col(value_key).alias(f"__{flag}")).distinct())
     return (df.join(k, df[key] == k[f"__{flag}"], "left")
             .withColumn(flag, F.col(f"__{flag}").isNotNull()).drop(f"__{flag}"))
@@ -55,7 +54,7 @@ def validate(movements: DataFrame, farms: DataFrame, geography: DataFrame,
     """
     cols = movements.columns
     per_id = movements.groupBy("movement_id").agg(F.count(F.lit(1)).alias("__copies"))
-    repeated_ids = checked_broadcast(per_id.where(F.col("__copies") > 1)
+    repeated_ids = (per_id.where(F.col("__copies") > 1)
                                      .select(F.col("movement_id").alias("__dup")))
     is_dup = movements["movement_id"].eqNullSafe(repeated_ids["__dup"])
     single = (movements.join(repeated_ids, is_dup, "left_anti")
@@ -69,7 +68,7 @@ def validate(movements: DataFrame, farms: DataFrame, geography: DataFrame,
     ranked = (counted.withColumn("__first", F.row_number().over(order) == 1).drop("__part")
               .unionByName(single))
     if seen_before is not None:
-        seen = checked_broadcast(seen_before.select(F.col("movement_id").alias("__seen")).distinct())
+        seen = seen_before.select(F.col("movement_id").alias("__seen")).distinct()
         ranked = (ranked.join(seen, ranked["movement_id"] == seen["__seen"], "left")
                   .withColumn("__first", F.col("__first") & F.col("__seen").isNull())
                   .drop("__seen"))

@@ -1,8 +1,7 @@
 """Planning and monitoring reports over the raw tables.
 
-All of them are declarative DataFrame plans: filters reach the Parquet scan,
-aggregation is partial before each shuffle, and lookups are size-checked
-broadcasts, so a farm holding a large share of the rows is combined map-side
+All of them are declarative DataFrame plans: filters reach the Parquet scan
+and aggregation is partial before each shuffle, so a farm holding a large share of the rows is combined map-side
 instead of landing whole in one task.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemflow.functions.dates import hour_start, iso_week, iso_year, week_thursday, working_day
-from stemflow.operators.lookups import checked_broadcast, enrich, farm_companies, latest_per_key
+from stemflow.operators.lookups import enrich, farm_companies, latest_per_key
 from stemflow.operators.rollup import production_rows
 
 MOVEMENT_TYPES = ["EP", "RI", "AP", "TR", "DV", "AJ"]
@@ -114,7 +113,7 @@ def grade_distribution_by_variety(movements: DataFrame) -> DataFrame:
     rows = production_rows(movements).where(F.col("variety_id").isNotNull()
                                             & F.col("stems").isNotNull())
     sums = rows.groupBy("variety_id", "grade_id").agg(F.sum("stems").alias("stems"))
-    totals = checked_broadcast(sums.groupBy("variety_id").agg(F.sum("stems").alias("__total")))
+    totals = sums.groupBy("variety_id").agg(F.sum("stems").alias("__total"))
     out = sums.join(totals, "variety_id")
     share = F.when(F.col("__total") != 0, F.col("stems") / F.col("__total"))
     return out.select("variety_id", "grade_id", "stems", share.alias("share"))
@@ -126,7 +125,7 @@ def hourly_anomalies(movements: DataFrame, threshold: float = 3.0) -> DataFrame:
                                             & F.col("stems").isNotNull())
     hourly = (rows.groupBy("farm_id", hour_start("system_ts").alias("hour_start"))
               .agg(F.sum("stems").alias("stems")))
-    stats = checked_broadcast(hourly.groupBy("farm_id").agg(F.avg("stems").alias("__mean"),
+    stats = (hourly.groupBy("farm_id").agg(F.avg("stems").alias("__mean"),
                                                             F.stddev_pop("stems").alias("__sd")))
     z = (F.col("stems") - F.col("__mean")) / F.col("__sd")
     return (hourly.join(stats, "farm_id").where(F.col("__sd") > 0)
@@ -230,6 +229,6 @@ def referential_orphans(movements: DataFrame, estimates: DataFrame, budget: Data
             part = lookup.select(F.lit(f"{table}.{c}").alias("__ref"),
                                  F.col(key).cast("bigint").alias("__key"))
             known = part if known is None else known.unionByName(part)
-    known = checked_broadcast(known.where(F.col("__key").isNotNull()).distinct())
+    known = known.where(F.col("__key").isNotNull()).distinct()
     cond = (counts["reference"] == known["__ref"]) & (counts["missing_id"] == known["__key"])
     return counts.join(known, cond, "left_anti")

@@ -4,8 +4,8 @@ The inbox is a table of sheet rows (file path, modification time, size,
 sheet, row number, cell texts), one set per uploaded file version. A file
 re-uploaded under the same name appears as a second version with a later
 modification time. Everything here is a DataFrame plan: header rows are
-small (one per file version) and are joined back as a size-checked
-broadcast, so data rows are never shuffled to meet their header.
+small (one per file version) and are joined back, so that while they fit
+Spark's broadcast limit no data row is shuffled to meet its header.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemflow.operators.lookups import checked_broadcast
 
 VERSION = ["file_path", "file_modified"]
 LISTING = ["file_path", "file_size", "file_modified"]
@@ -54,7 +53,7 @@ def discover(rows: DataFrame, fragment: str | None, extension: str = "xlsx",
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Only the rows of each path's latest version."""
     latest = rows.groupBy("file_path").agg(F.max("file_modified").alias("__latest"))
-    latest = checked_broadcast(latest.withColumnRenamed("file_path", "__path"))
+    latest = latest.withColumnRenamed("file_path", "__path")
     cond = (rows["file_path"] == latest["__path"]) & (rows["file_modified"] == latest["__latest"])
     return rows.join(latest, cond, "left_semi")
 
@@ -102,7 +101,7 @@ def fields_map(header: Column, cells: Column) -> Column:
 def data_rows(rows: DataFrame, status: DataFrame, sheet: str = "Base", header_row: int = 0,
               skip_blank: bool = False) -> DataFrame:
     """Rows of ``sheet`` below the header of loadable versions, with the ``header`` attached."""
-    ok = checked_broadcast(status.where(F.col("reason").isNull())
+    ok = (status.where(F.col("reason").isNull())
                            .select(F.col("file_path").alias("__p"),
                                    F.col("file_modified").alias("__m"), "header"))
     body = rows.where((F.col("sheet") == sheet) & (F.col("row_num") > header_row))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemflow.operators import refresh
-from stemflow.operators.lookups import checked_broadcast
 from stemflow.plans import inbox
 from stemflow.sources import workbooks as wb
 
@@ -17,13 +16,12 @@ def last_version_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
     Applying versions one after another, each replacing rows by key, leaves
     exactly the rows whose key tuple no later version holds; versions are
     ordered by modification time, then path. The newest version per key is an
-    aggregate (combined map-side), joined back as a size-checked broadcast, so
-    a key carried by many rows is never gathered into one task.
+    aggregate (combined map-side) joined back, so a key carried by many rows
+    is never gathered into one task.
     """
     version = F.struct(F.col("file_modified"), F.col("source_file"))
     newest = batch.groupBy(*keys).agg(F.max(version).alias("__newest"))
-    newest = checked_broadcast(newest.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
-                                             "__newest"))
+    newest = newest.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__newest")
     cond = F.lit(True)
     for k in keys:
         cond = cond & batch[k].eqNullSafe(newest[f"__k_{k}"])

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stemflow.functions.dates import date_key, hour_of, hour_start, wall_clock
 from stemflow.operators import refresh
-from stemflow.operators.lookups import checked_broadcast
 from stemflow.operators.rollup import MOVEMENT_KEYS, production_rows
 from stemflow.plans.production import grow_dimension
 from stemflow.plans.quality import validate
@@ -202,9 +201,8 @@ def quarantine_sink(farms: DataFrame, geography: DataFrame, varieties: DataFrame
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         earlier = None
         if refresh.table_exists(spark, seen_table):
-            # Only ids of this batch matter: broadcast them (size-checked) so the
-            # growing table of seen ids is scanned once and never shuffled.
-            batch_ids = checked_broadcast(tagged.select("movement_id").distinct())
+            # Only ids of this batch matter.
+            batch_ids = tagged.select("movement_id").distinct()
             earlier = (spark.table(seen_table).where(F.col("batch_id") < batch_id)
                        .join(batch_ids, "movement_id", "left_semi").select("movement_id"))
         judged = validate(tagged, farms, geography, varieties, seen_before=earlier)
