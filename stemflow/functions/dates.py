@@ -56,6 +56,12 @@ def iso_week(d: ColumnOrName) -> Column:
     return F.weekofyear(_col(d)).cast("int")
 
 
+def in_iso_year(d: ColumnOrName, year: int) -> Column:
+    """Whether a date lies in an ISO year, as a range of literal dates that a scan can skip by."""
+    first, after = date.fromisocalendar(year, 1, 1), date.fromisocalendar(year + 1, 1, 1)
+    return _col(d).between(F.lit(first), F.lit(after - timedelta(days=1)))
+
+
 def week_monday(d: ColumnOrName) -> Column:
     """Monday of the ISO week holding the date."""
     d = _col(d)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DATE_ONLY = r"\A\d{4}-\d{2}-\d{2}\z"
+_DATE_TIME = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,10 +27,11 @@ def is_blank(c: Column | str) -> Column:
 def number_text(c: Column | str) -> Column:
     """Numeric value of trimmed text as double ('12500.0' gives 12500.0), else NULL.
 
-    Texts such as 'NaN' or 'Infinity' are not numbers a sheet means, so they give NULL.
+    Texts such as 'NaN', 'Infinity' or '7d' are not numbers a sheet means, so they give NULL.
     """
-    value = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    text = F.trim(_col(c))
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def integer_text(c: Column | str) -> Column:

@@ -76,11 +76,12 @@ def production_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_hourly_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The production fact as three days of hourly runs leave it, computed in one plan."""
+    """The production fact and its dimensions as three days of hourly runs leave them."""
     _prepare(spark)
     src = Sources(spark, folder)
+    tables = production.ProductionTables.in_database(scratch_database(spark, "hourly_replay"))
     return production.replay_hours(src.stem_movements, src.farms, src.companies, src.geography,
-                                   REPLAY_FIRST_RUN, REPLAY_LAST_RUN)
+                                   REPLAY_FIRST_RUN, REPLAY_LAST_RUN, tables=tables)
 
 
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,11 +354,28 @@ def key_semi_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the product dimension, read back in variety order."""
+    return _product_dimension(spark, folder, ["varieties"])
+
+
+def product_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension after a later load of the changed master: only new varieties are added."""
+    return _product_dimension(spark, folder, ["varieties", "varieties_next"])
+
+
+def _product_dimension(spark: SparkSession, folder: str, readings: list[str]) -> DataFrame:
+    s = Sources(spark, folder)
+    db = scratch_database(spark, "products")
+    for reading in readings:
+        product_plan.load_product_dimension(
+            spark, getattr(s, reading), s.products, s.product_masters, s.colours, s.colour_groups,
+            f"{db}.product_dim", f"{db}.product_orphans")
+    return spark.table(f"{db}.product_dim").select(*[F.col(f"`{c}`") for c in product_plan.DIMENSION_COLUMNS])
+
+
+def product_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Variety attributes that the append-only dimension keeps outdated since its load."""
     s = Sources(spark, folder)
-    table = f"{scratch_database(spark, 'products')}.product_dim"
-    product_plan.load_product_dimension(spark, s.varieties, s.products, s.product_masters,
-                                        s.colours, s.colour_groups, table)
-    return spark.table(table).select(*[F.col(f"`{c}`") for c in product_plan.DIMENSION_COLUMNS])
+    return product_plan.dimension_drift(s.varieties, s.varieties_next)
 
 
 # Workbook inbox -----------------------------------------------------------------------
@@ -420,8 +438,13 @@ def inbox_ingest_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of the budget feeds' files that cannot be loaded, with the reason."""
-    return inbox.feed_rejects(Sources(spark, folder).workbook_rows)
+    """Load the budget feeds and list every file version that could not be, with the reason."""
+    db = scratch_database(spark, "rejects")
+    rows = Sources(spark, folder).workbook_rows
+    inbox.write_rejects(spark, inbox.feed_rejects(rows), f"{db}.workbook_rejects", UPLOAD_RUN_DATE)
+    for feed in inbox.BUDGET_FEEDS:
+        inbox.ingest_feed(spark, rows, feed, f"{db}.{feed.name}_uploads", None, UPLOAD_RUN_DATE)
+    return spark.table(f"{db}.workbook_rejects").select("file_path", "file_modified", "feed", "reason")
 
 
 def workbook_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,14 +573,15 @@ def brand_dimension_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming ---------------------------------------------------------------------------
 
-MOVEMENTS_FILE = "stem_movements.parquet"
-WORKBOOK_ROWS_FILE = "workbook_rows.parquet"
+def _either_form(folder: str, table: str) -> str:
+    """A path pattern that a stream can read whether the table is one file or a folder of part files."""
+    return f"{folder}/{{{table}.parquet}}"
 
 
 def _movement_stream(spark: SparkSession, folder: str) -> DataFrame:
     from stemflow.sources.raw import STEM_MOVEMENTS
     from stemflow.streaming.common import file_stream
-    return file_stream(spark, folder, STEM_MOVEMENTS, file_glob=MOVEMENTS_FILE)
+    return file_stream(spark, _either_form(folder, "stem_movements"), STEM_MOVEMENTS)
 
 
 def _run_upsert(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],
@@ -581,7 +605,7 @@ def stream_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     query = sm.start_batch_sink(_movement_stream(spark, folder), sm.hourly_totals_sink(table),
                                 checkpoint_location(spark, "hourly"))
     run_until_caught_up(query)
-    return sm.read_hourly(spark, table)
+    return _read_or_empty(spark, table, sm.HOURLY_TYPES)
 
 
 def stream_hourly_rollup_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -591,11 +615,11 @@ def stream_hourly_rollup_strict(spark: SparkSession, folder: str) -> DataFrame:
     _prepare(spark)
     db = scratch_database(spark, "stream_hourly_strict")
     table = f"{db}.hourly_production"
-    sink = sm.strict_hourly_sink(table, f"{db}.late_movements", f"{db}.stream_progress", 10)
+    sink = sm.strict_hourly_sink(table, f"{db}.late_movements", 10)
     query = sm.start_batch_sink(_movement_stream(spark, folder), sink,
                                 checkpoint_location(spark, "hourly_strict"))
     run_until_caught_up(query)
-    return sm.read_hourly(spark, table)
+    return _read_or_empty(spark, table, sm.HOURLY_TYPES)
 
 
 def stream_daily_farm_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -605,9 +629,9 @@ def stream_daily_farm_totals(spark: SparkSession, folder: str) -> DataFrame:
     from stemflow.streaming import movements as sm
     _prepare(spark)
     table = _run_upsert(spark, sm.daily_farm_totals(_movement_stream(spark, folder)),
-                        "stream_daily_totals", ["work_date", "farm_id"])
-    return spark.table(table).select("work_date", "farm_id", "movements", "stems",
-                                     "last_system_ts")
+                        "stream_daily_totals", ["work_date", "farm_id"], ["work_date"])
+    return _read_or_empty(spark, table, [("work_date", "date"), ("farm_id", "bigint"), ("movements", "bigint"),
+                                         ("stems", "bigint"), ("last_system_ts", "timestamp_ntz")])
 
 
 def stream_approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFrame:
@@ -615,8 +639,9 @@ def stream_approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFr
     from stemflow.streaming import movements as sm
     _prepare(spark)
     table = _run_upsert(spark, sm.variety_pairs(_movement_stream(spark, folder)),
-                        "stream_variety_pairs", ["work_date", "farm_id", "variety_id"])
-    return sm.distinct_varieties_from_pairs(spark.table(table))
+                        "stream_variety_pairs", ["work_date", "farm_id", "variety_id"], ["work_date"])
+    return sm.distinct_varieties_from_pairs(_read_or_empty(spark, table, [
+        ("work_date", "date"), ("farm_id", "bigint"), ("variety_id", "bigint"), ("movements", "bigint")]))
 
 
 def stream_brand_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -629,7 +654,7 @@ def stream_brand_dimension(spark: SparkSession, folder: str) -> DataFrame:
     query = sm.start_batch_sink(_movement_stream(spark, folder), sm.brand_dimension_sink(table),
                                 checkpoint_location(spark, "brands"))
     run_until_caught_up(query)
-    return spark.table(table).select("idMarca", "Marca")
+    return _read_or_empty(spark, table, [("idMarca", "bigint"), ("Marca", "string")])
 
 
 def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -645,19 +670,14 @@ def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     query = sm.start_batch_sink(_movement_stream(spark, folder), sink,
                                 checkpoint_location(spark, "quarantine"))
     run_until_caught_up(query)
-    parts = [spark.table(t).select("movement_id", F.col("reason") if "reason" in
-                                   spark.table(t).columns else
-                                   F.lit(None).cast("string").alias("reason"))
-             for t in (clean, quarantine) if spark.catalog.tableExists(t)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def stream_workbook_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """ppt_ workbook versions applied as they arrive, each once and in order, replacing rows by
-    key.
+    columns = [("movement_id", "bigint"), ("reason", "string")]
+    return _read_or_empty(spark, clean, columns).unionByName(_read_or_empty(spark, quarantine, columns))
+
+
+def stream_workbook_inbox(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """ppt_ workbook versions applied as they arrive, each once and in order, replacing rows by key.
+
+    Consumed files of the inbox move to the folder ``archive``, if given.
     """
     from stemflow.sources.raw import WORKBOOK_ROWS
     from stemflow.streaming.common import (checkpoint_location, file_stream,
@@ -666,8 +686,8 @@ def stream_workbook_inbox(spark: SparkSession, folder: str) -> DataFrame:
     from stemflow.streaming.movements import start_batch_sink
     db = scratch_database(spark, "stream_inbox")
     table = f"{db}.ppt_uploads"
-    stream = file_stream(spark, folder, WORKBOOK_ROWS, file_glob=WORKBOOK_ROWS_FILE)
-    sink = inbox_sink(inbox.PPT, table, f"{db}.processed_versions", f"{db}.workbook_rejects")
+    stream = file_stream(spark, _either_form(folder, "workbook_rows"), WORKBOOK_ROWS, archive_dir=archive)
+    sink = inbox_sink(inbox.PPT, table, f"{db}.arrived_rows", f"{db}.file_versions")
     run_until_caught_up(start_batch_sink(stream, sink, checkpoint_location(spark, "inbox")))
     cols = [c for c in UPLOADED_BUDGET_COLUMNS if c[0] != "FechaEjecucion"]
     return _read_or_empty(spark, table, cols)

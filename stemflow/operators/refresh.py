@@ -188,10 +188,10 @@ def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate:
     With ``skip_empty`` an empty batch changes nothing, not even the delete.
     The batch is staged before any row is removed. Returns False when skipped.
     """
+    if skip_empty and batch.isEmpty():
+        return False
     with StagedTable(spark, batch, table) as staged_batch:
         new_rows = staged_batch.frame()
-        if skip_empty and new_rows.isEmpty():
-            return False
         if not table_exists(spark, table):
             create_table(spark, new_rows, table, partition_by)
             return True
@@ -254,10 +254,10 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
     When the table is partitioned by one of the keys, only the partitions the
     batch touches are rewritten.
     """
+    if skip_empty and batch.isEmpty():
+        return False
     with StagedTable(spark, batch, table) as staged_batch:
         new_rows = staged_batch.frame()
-        if skip_empty and new_rows.isEmpty():
-            return False
         if not table_exists(spark, table):
             create_table(spark, new_rows, table)
             return True

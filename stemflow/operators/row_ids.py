@@ -29,8 +29,8 @@ def number_rows(df: DataFrame, group_cols: list[str], order_within: list[Column
     sizes = tagged.groupBy("__task").agg(F.count(F.lit(1)).alias("__n"),
                                          F.min("__pos").alias("__first"))
     before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.select(
-        "__task", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
+    offsets = sizes.select(
+        "__task", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     numbered = tagged.join(offsets, "__task")
     row_id = F.lit(start_after) + F.col("__offset") + (F.col("__pos") - F.col("__first")) + 1
     return numbered.withColumn(id_col, row_id.cast("bigint")).drop(

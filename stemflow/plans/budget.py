@@ -49,7 +49,7 @@ def refresh_system_budget(spark: SparkSession, extract: DataFrame, table: str, r
                           years: list[int], run_ts: datetime) -> bool:
     """Replace exactly the requested years; report unreadable dates; skip an empty batch."""
     good, rejects = system_budget_batch(extract, years, run_ts)
-    refresh.append(spark, rejects, rejects_table)
+    refresh.replace_where(spark, rejects, rejects_table, F.col("year").isin(years), skip_empty=False)
     return refresh.replace_where(spark, good, table, F.col("year").isin(years),
                                  partition_by=["year"])
 
@@ -63,9 +63,9 @@ def date_uploaded_rows(uploaded: DataFrame, spark: SparkSession, run_year: int,
     doubles a row. Unmatched sentinel rows get NULL date and month; other rows
     keep their values with ``idMes`` NULL when they had none.
     """
-    weeks = (iso_weeks(spark, run_year - span_years, run_year + span_years)
-                              .select(F.col("Ano").alias("__y"), F.col("Semana").alias("__w"),
-                                      F.col("MediaSem").alias("__thu"), F.col("Mes").alias("__m")))
+    weeks = iso_weeks(spark, run_year - span_years, run_year + span_years).select(
+        F.col("Ano").alias("__y"), F.col("Semana").alias("__w"), F.col("MediaSem").alias("__thu"),
+        F.col("Mes").alias("__m"))
     has_month = "idMes" in uploaded.columns
     base = uploaded if has_month else uploaded.withColumn("idMes", F.lit(None).cast("int"))
     sentinel = F.col("FechaProyectada") == F.lit(UNDATED)

@@ -126,7 +126,8 @@ def replay_weekly_estimates(estimates: DataFrame, farms: DataFrame, companies: D
     rows: the result is each covered week's rows, stamped with its Monday's run.
     """
     monday = week_monday("production_date")
-    rows = estimates.where(monday.between(F.lit(first_monday), F.lit(last_monday)))
+    rows = estimates.where(F.col("production_date").between(
+        F.lit(first_monday), F.lit(last_monday + timedelta(days=6))))
     run_ts = F.make_timestamp_ntz(F.year(monday), F.month(monday), F.dayofmonth(monday),
                                   F.lit(run_hour), F.lit(0), F.lit(0))
     return estimate_rows(rows, farms, companies, geography, run_ts)

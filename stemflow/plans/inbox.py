@@ -103,7 +103,7 @@ def feed_rejects(rows: DataFrame, feeds: tuple[Feed, ...] = BUDGET_FEEDS) -> Dat
         mine = wb.name_matches(feed.fragment, feed.extension) & ~claimed
         status = wb.version_status(rows.where(mine), feed.sheet, 0, list(feed.required))
         parts.append(status.where(F.col("reason").isNotNull())
-                     .select(*wb.VERSION, F.lit(feed.fragment).alias("feed"), "reason"))
+                     .select(*wb.VERSION, F.lit(feed.fragment).alias("feed"), "reason", "error"))
         claimed = claimed | wb.name_matches(feed.fragment, feed.extension)
     out = parts[0]
     for p in parts[1:]:
@@ -111,13 +111,20 @@ def feed_rejects(rows: DataFrame, feeds: tuple[Feed, ...] = BUDGET_FEEDS) -> Dat
     return out
 
 
+def write_rejects(spark: SparkSession, rejects: DataFrame, table: str, run_date: date) -> None:
+    """Record rejected file versions; one recorded before is replaced, so a re-run adds nothing."""
+    stamped = rejects.withColumn("FechaEjecucion", F.lit(run_date))
+    if not refresh.table_exists(spark, table):
+        refresh.create_table(spark, stamped, table)
+    else:
+        refresh.replace_keys(spark, stamped, table, [*wb.VERSION, "feed"])
+
+
 def ingest_feed(spark: SparkSession, rows: DataFrame, feed: Feed, table: str,
                 rejects_table: str | None, run_date: date) -> bool:
     """Load a feed: write its rejects (unless the caller does), then replace rows by key."""
     if rejects_table:
-        rejects = feed_rejects(rows, (feed,))
-        refresh.append(spark, rejects.withColumn("FechaEjecucion", F.lit(run_date)),
-                       rejects_table)
+        write_rejects(spark, feed_rejects(rows, (feed,)), rejects_table, run_date)
     batch = feed_batch(rows, feed, run_date).drop("file_modified")
     return refresh.replace_keys(spark, batch, table, list(feed.keys))
 
@@ -143,9 +150,9 @@ def reload_named(spark: SparkSession, rows: DataFrame, table: str, rejects_table
     """Truncate-and-reload the named workbook's table; an empty load changes nothing."""
     candidates = rows.where(wb.name_matches(None, "xlsx", prefix))
     status = wb.version_status(candidates, "Base", 0)
-    refresh.append(spark, status.where(F.col("reason").isNotNull())
-                   .select(*wb.VERSION, F.lit(prefix).alias("feed"), "reason",
-                           F.lit(run_date).alias("FechaEjecucion")), rejects_table)
+    rejects = status.where(F.col("reason").isNotNull()).select(
+        *wb.VERSION, F.lit(prefix).alias("feed"), "reason", "error")
+    write_rejects(spark, rejects, rejects_table, run_date)
     batch = named_rows(rows, run_date, prefix)
     with refresh.StagedTable(spark, batch, table) as staged:
         if staged.frame().isEmpty():
@@ -160,8 +167,7 @@ def ingest_all(spark: SparkSession, rows: DataFrame, database: str, run_date: da
     Returns one row per feed with its table and stored row count.
     """
     rejects = f"{database}.workbook_rejects"
-    refresh.append(spark, feed_rejects(rows).withColumn("FechaEjecucion", F.lit(run_date)),
-                   rejects)
+    write_rejects(spark, feed_rejects(rows), rejects, run_date)
     summary = []
     for feed in BUDGET_FEEDS:
         table = f"{database}.{feed.name}_uploads"

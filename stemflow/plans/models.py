@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import iso_week, iso_year
+from stemflow.functions.dates import in_iso_year, iso_week
 from stemflow.operators.rollup import production_rows
 
 
@@ -13,7 +13,7 @@ def weekly_production(movements: DataFrame, year: int) -> DataFrame:
     """Produced stems per farm and ISO week of one ISO year (farm and stems non-NULL)."""
     rows = production_rows(movements).where(F.col("farm_id").isNotNull()
                                             & F.col("stems").isNotNull()
-                                            & (iso_year("work_date") == year))
+                                            & in_iso_year("work_date", year))
     return rows.groupBy("farm_id", iso_week("work_date").alias("iso_week")).agg(
         F.sum("stems").alias("stems"))
 
@@ -53,11 +53,11 @@ def estimate_bias(estimates: DataFrame, movements: DataFrame, year: int = 2024)
     Least-squares slope through the origin over weeks with both values:
     sum(e * p) / sum(e * e), NULL when every estimate is zero.
     """
-    e = (estimates.where(F.col("farm_id").isNotNull() & (iso_year("production_date") == year))
+    e = (estimates.where(F.col("farm_id").isNotNull() & in_iso_year("production_date", year))
          .groupBy("farm_id", iso_week("production_date").alias("iso_week"))
          .agg(F.sum("estimate").alias("e")))
     p = (production_rows(movements).where(F.col("farm_id").isNotNull()
-                                          & (iso_year("work_date") == year))
+                                          & in_iso_year("work_date", year))
          .groupBy("farm_id", iso_week("work_date").alias("iso_week"))
          .agg(F.sum("stems").alias("p")))
     pairs = e.join(p, ["farm_id", "iso_week"]).where(F.col("e").isNotNull() & F.col("p").isNotNull())

@@ -158,7 +158,7 @@ def _lower_bound_col(run_ts, lookback_minutes: int):
 
 def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
                  geography: DataFrame, first_run: datetime, last_run: datetime,
-                 lookback_minutes: int = 10) -> DataFrame:
+                 lookback_minutes: int = 10, tables: ProductionTables | None = None) -> DataFrame:
     """The fact that hourly runs from ``first_run`` to ``last_run`` leave behind, in one plan.
 
     Each run sees rows ingested by its run time, replaces the fact from its
@@ -170,6 +170,8 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
     just after the following midnight, so it is expanded to at most three
     candidate runs and filtered exactly; no row is compared with every run.
     Label ids follow the first run that saw each label, then binary order.
+    With ``tables`` both dimensions and then the fact are stored and the fact
+    is read back.
     """
     first = wall_clock(first_run)
     last = wall_clock(last_run)
@@ -186,7 +188,9 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
     next_midnight = F.timestamp_add("DAY", F.lit(1), next_midnight)
     candidates = F.array_distinct(F.array(c1, F.timestamp_add("HOUR", F.lit(1), c1),
                                           next_run_at_or_after(next_midnight)))
-    rows = (production_rows(movements)
+    # no window starts before the first run's own or the midnight before it
+    earliest = datetime.combine((first_run - timedelta(minutes=lookback_minutes)).date(), datetime.min.time())
+    rows = (production_rows(movements).where(t.between(wall_clock(earliest), last))
             .withColumn("run_ts", F.explode(candidates))
             .withColumn("lower", _lower_bound_col(F.col("run_ts"), lookback_minutes))
             .where(F.col("run_ts").between(first, last)
@@ -222,7 +226,15 @@ def replay_hours(movements: DataFrame, farms: DataFrame, companies: DataFrame,
 
     brands = dimension("brand", *BRAND)
     cut_types = dimension("cut_type", *CUT_TYPE)
-    return shape_fact(kept, farms, companies, geography, brands, cut_types, F.col("run_ts"))
+    if tables:
+        for frame, table in ((brands, tables.brands), (cut_types, tables.cut_types)):
+            refresh.create_table(movements.sparkSession, frame, table)
+        brands, cut_types = (movements.sparkSession.table(t) for t in (tables.brands, tables.cut_types))
+    fact = shape_fact(kept, farms, companies, geography, brands, cut_types, F.col("run_ts"))
+    if not tables:
+        return fact
+    refresh.create_table(movements.sparkSession, with_storage_partition(fact), tables.fact, [STORAGE_PARTITION])
+    return read_fact(movements.sparkSession, tables.fact)
 
 
 def replay_brand_dimension(movements: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from stemflow.operators.lookups import reconcile, semi_join
 def _lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
             take: dict[str, str]) -> DataFrame:
     """Plain-equality left lookup on a unique right key; never multiplies rows."""
-    r = (right.select(F.col(right_key).alias(f"__k_{right_key}"),
-                                       *[F.col(s).alias(d) for s, d in take.items()]))
+    r = right.select(F.col(right_key).alias(f"__k_{right_key}"),
+                     *[F.col(s).alias(d) for s, d in take.items()])
     return left.join(r, left[left_key] == r[f"__k_{right_key}"], "left").drop(f"__k_{right_key}")
 
 
@@ -100,10 +100,11 @@ def missing_varieties(varieties: DataFrame, dimension_keys: DataFrame) -> DataFr
 
 def load_product_dimension(spark: SparkSession, varieties: DataFrame, products: DataFrame,
                            masters: DataFrame, colours: DataFrame, colour_groups: DataFrame,
-                           table: str) -> DataFrame:
+                           table: str, orphans_table: str) -> None:
     """Append the varieties the dimension lacks (all of them on the first load).
 
-    Returns the orphan report: dimension keys no longer in the source.
+    ``orphans_table`` then lists the dimension's varieties that are no longer
+    in the source.
     """
     if refresh.table_exists(spark, table):
         keys = spark.table(table).select("idVariedad")
@@ -115,9 +116,32 @@ def load_product_dimension(spark: SparkSession, varieties: DataFrame, products:
         if not staged.frame().isEmpty():
             refresh.append(spark, staged.frame(), table)
     stored = spark.table(table).select("idVariedad")
-    return reconcile(stored.groupBy(F.col("idVariedad").alias("variety_id"))
+    orphans = reconcile(stored.groupBy(F.col("idVariedad").alias("variety_id"))
                      .agg(F.count(F.lit(1)).alias("used_rows")),
                      varieties, "variety_id").where(F.col("status") == "used_only")
+    refresh.overwrite(spark, orphans.select("variety_id"), orphans_table)
+
+
+DRIFTING = ["variety", "product_id", "colour_id", "colour_group_id", "active", "breeder_nit", "dyed", "owner",
+            "owner_since"]
+
+
+def dimension_drift(loaded: DataFrame, current: DataFrame) -> DataFrame:
+    """Attributes whose value has changed between two readings of the variety master.
+
+    One row per variety found in both and changed attribute, values as text;
+    NULL differs from every value.
+    """
+    def values(master: DataFrame, name: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value"))
+                          for c in DRIFTING])
+        return master.select("variety_id", pairs.alias(name))
+
+    both = values(loaded, "old").join(values(current, "new"), "variety_id")
+    changed = both.select("variety_id", F.explode(F.arrays_zip("old", "new")).alias("pair")).where(
+        ~F.col("pair.old.value").eqNullSafe(F.col("pair.new.value")))
+    return changed.select("variety_id", F.col("pair.old.attribute").alias("attribute"),
+                          F.col("pair.old.value").alias("old_value"), F.col("pair.new.value").alias("new_value"))
 
 
 def key_reconciliation(movements: DataFrame, estimates: DataFrame, budget: DataFrame,

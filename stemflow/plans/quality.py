@@ -14,8 +14,7 @@ VALID_TYPES = ["EP", "RI", "AP", "TR", "DV", "AJ"]
 
 
 def _known(df: DataFrame, key: str, values: DataFrame, value_key: str, flag: str) -> DataFrame:
-    k = (values.where(F.col(value_key).isNotNull())
-                          .select(F.col(value_key).alias(f"__{flag}")).distinct())
+    k = values.where(F.col(value_key).isNotNull()).select(F.col(value_key).alias(f"__{flag}")).distinct()
     return (df.join(k, df[key] == k[f"__{flag}"], "left")
             .withColumn(flag, F.col(f"__{flag}").isNotNull()).drop(f"__{flag}"))
 
@@ -55,11 +54,12 @@ def validate(movements: DataFrame, farms: DataFrame, geography: DataFrame,
     cols = movements.columns
     per_id = movements.groupBy("movement_id").agg(F.count(F.lit(1)).alias("__copies"))
     repeated_ids = (per_id.where(F.col("__copies") > 1)
-                                     .select(F.col("movement_id").alias("__dup")))
-    is_dup = movements["movement_id"].eqNullSafe(repeated_ids["__dup"])
-    single = (movements.join(repeated_ids, is_dup, "left_anti")
+                    .select(F.col("movement_id").alias("__dup"), F.lit(True).alias("__repeats")))
+    told = movements.join(repeated_ids, movements["movement_id"].eqNullSafe(repeated_ids["__dup"]),
+                          "left").drop("__dup")
+    single = (told.where(F.col("__repeats").isNull()).drop("__repeats")
               .withColumns({"__first": F.lit(True), "__n": F.lit(1).cast("bigint")}))
-    multi = movements.join(repeated_ids, is_dup, "left_semi")
+    multi = told.where("__repeats").drop("__repeats")
     counted = (multi.withColumn("__part", F.spark_partition_id())
                .groupBy(*cols, "__part").agg(F.count(F.lit(1)).alias("__n")))
     order = Window.partitionBy("movement_id").orderBy(

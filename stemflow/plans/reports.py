@@ -7,10 +7,12 @@ instead of landing whole in one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stemflow.functions.dates import hour_start, iso_week, iso_year, week_thursday, working_day
+from stemflow.functions.dates import hour_start, in_iso_year, iso_week, iso_year, week_thursday, working_day
 from stemflow.operators.lookups import enrich, farm_companies, latest_per_key
 from stemflow.operators.rollup import production_rows
 
@@ -37,7 +39,7 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: list, left_sum: tuple[
 
 def estimate_vs_actual(estimates: DataFrame, movements: DataFrame, year: int = 2024) -> DataFrame:
     """Estimated against produced stems per ISO week, farm and variety of one calendar year."""
-    est = estimates.where(F.year("production_date") == year).select(
+    est = estimates.where(F.col("production_date").between(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31)))).select(
         iso_year("production_date").alias("iso_year"), iso_week("production_date").alias("iso_week"),
         "farm_id", "variety_id", "estimate")
     prod = production_rows(movements).select(
@@ -51,7 +53,7 @@ def estimate_vs_actual(estimates: DataFrame, movements: DataFrame, year: int = 2
 def budget_vs_production(budget: DataFrame, movements: DataFrame, year: int = 2024) -> DataFrame:
     """System budget against produced stems per ISO week and farm of one ISO year."""
     bud = budget.where(F.col("year") == year).select("week", "farm_id", "budget_stems")
-    prod = (production_rows(movements).where(iso_year("work_date") == year)
+    prod = (production_rows(movements).where(in_iso_year("work_date", year))
             .select(iso_week("work_date").alias("week"), "farm_id", "stems"))
     return side_by_side(bud, prod, ["week", "farm_id"], ("budget_stems", "budget"),
                         ("stems", "produced")).select("week", "farm_id", "budget", "produced")
@@ -59,7 +61,7 @@ def budget_vs_production(budget: DataFrame, movements: DataFrame, year: int = 20
 
 def production_year_to_date(movements: DataFrame, year: int = 2024) -> DataFrame:
     """Weekly and running year-to-date stems per farm within one ISO year."""
-    weekly = (production_rows(movements).where(iso_year("work_date") == year)
+    weekly = (production_rows(movements).where(in_iso_year("work_date", year))
               .groupBy("farm_id", iso_week("work_date").alias("iso_week"))
               .agg(F.sum("stems").alias("week_stems")))
     # At most 53 weeks per farm: the window partitions are small and bounded.
@@ -125,8 +127,8 @@ def hourly_anomalies(movements: DataFrame, threshold: float = 3.0) -> DataFrame:
                                             & F.col("stems").isNotNull())
     hourly = (rows.groupBy("farm_id", hour_start("system_ts").alias("hour_start"))
               .agg(F.sum("stems").alias("stems")))
-    stats = (hourly.groupBy("farm_id").agg(F.avg("stems").alias("__mean"),
-                                                            F.stddev_pop("stems").alias("__sd")))
+    stats = hourly.groupBy("farm_id").agg(F.avg("stems").alias("__mean"),
+                                          F.stddev_pop("stems").alias("__sd"))
     z = (F.col("stems") - F.col("__mean")) / F.col("__sd")
     return (hourly.join(stats, "farm_id").where(F.col("__sd") > 0)
             .select("farm_id", "hour_start", "stems", z.alias("z"))
@@ -181,18 +183,17 @@ def booked_day_mismatch(movements: DataFrame, day_start_hour: int = 6) -> DataFr
 def duplicate_movements(movements: DataFrame) -> DataFrame:
     """Movement ids delivered more than once: copies, whether identical, first and last arrival.
 
-    Copies are identical when the smallest and largest whole row of the id are
-    equal (NULL equal to NULL); both are computed in one partial aggregation.
+    Ids are counted first, so whole rows are only compared where an id
+    repeats. Copies are identical when the id's smallest and largest row are
+    equal (NULL equal to NULL).
     """
+    repeated = movements.groupBy(F.col("movement_id").alias("__id")).agg(
+        F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     whole = F.struct(*[F.col(c) for c in movements.columns])
-    per_id = movements.groupBy("movement_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(whole).alias("__lo"), F.max(whole).alias("__hi"),
-        F.min("ingest_ts").alias("first_ingest_ts"),
-        F.max("ingest_ts").alias("last_ingest_ts"))
-    return (per_id.where(F.col("copies") >= 2)
-            .select("movement_id", "copies", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"),
-                    "first_ingest_ts", "last_ingest_ts"))
+    return (movements.join(repeated, F.col("movement_id").eqNullSafe(F.col("__id")))
+            .groupBy("movement_id", "copies").agg(
+                F.min(whole).eqNullSafe(F.max(whole)).alias("identical"),
+                F.min("ingest_ts").alias("first_ingest_ts"), F.max("ingest_ts").alias("last_ingest_ts")))
 
 
 def referential_orphans(movements: DataFrame, estimates: DataFrame, budget: DataFrame,

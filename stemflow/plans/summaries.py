@@ -53,13 +53,14 @@ def top_brands(movements: DataFrame, top: int = 10) -> DataFrame:
     return counts.orderBy(F.col("approx_rows").desc(), F.col("brand").asc()).limit(top)
 
 
-def stratified_sample(movements: DataFrame, fraction: float = 0.01, seed: int = 42,
-                      stratum: str = "farm_id") -> DataFrame:
-    """Keep each row independently with probability ``fraction`` within every stratum.
+def stratified_sample(movements: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row independently with probability ``fraction``, the same in every farm.
 
-    Draws are per row (repeated rows are separate draws) and reproducible for
-    the same seed and input files. Every stratum is sampled at the same rate,
-    so no farm's share is distorted.
+    A row is drawn by a hash of the seed, its values and, where equal rows
+    repeat, its number among them. So the same input gives the same sample
+    however it is split into files and tasks.
     """
-    del stratum
-    return movements.where(F.rand(seed) < F.lit(fraction))
+    counted = movements.groupBy(*movements.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = counted.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "__copy", *movements.columns), F.lit(1 << 31))
+    return copies.where(draw < F.lit(int(fraction * (1 << 31)))).select(*movements.columns)

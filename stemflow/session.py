@@ -37,14 +37,17 @@ def build_session(app_name: str = "stemflow", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a laptop or a test) a fresh folder is created and registered.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a
+    local session gets a fresh folder; a cluster's executors could not share
+    one, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             root = current
+        elif not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             root = tempfile.mkdtemp(prefix="stemflow-")
             spark.sparkContext.setCheckpointDir(root)

@@ -127,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "companies": COMPANIES,
     "geography": GEOGRAPHY,
     "varieties": VARIETIES,
+    "varieties_next": VARIETIES,
     "products": PRODUCTS,
     "product_masters": PRODUCT_MASTERS,
     "colours": COLOURS,

@@ -64,21 +64,24 @@ def version_status(rows: DataFrame, sheet: str = "Base", header_row: int = 0,
 
     Reasons, first that applies: 'unreadable' (a single row with no sheet),
     'no_base_sheet' (no row of ``sheet``), 'missing_columns' (the header row
-    lacks a required name, matched exactly).
+    lacks a required name, matched exactly). ``error`` is what the decoder
+    said about an unreadable file.
     """
     is_header = (F.col("sheet") == sheet) & (F.col("row_num") == header_row)
     per_version = rows.groupBy(*VERSION).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.max(F.col("sheet").isNull().cast("int")).alias("__null_sheet"),
         F.max(F.coalesce(F.col("sheet") == sheet, F.lit(False)).cast("int")).alias("__has_sheet"),
-        F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("header"))
+        F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("header"),
+        F.max(F.when(F.col("sheet").isNull(), F.try_element_at("cells", F.lit(1)))).alias("__error"))
     reason = (F.when((F.col("__rows") == 1) & (F.col("__null_sheet") == 1), F.lit("unreadable"))
               .when(F.col("__has_sheet") == 0, F.lit("no_base_sheet")))
     if required:
         wanted = F.array(*[F.lit(r) for r in required])
         header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
         reason = reason.when(F.size(F.array_except(wanted, header)) > 0, F.lit("missing_columns"))
-    return per_version.select(*VERSION, "header", reason.alias("reason"))
+    error = F.when(F.col("__null_sheet") == 1, F.col("__error"))
+    return per_version.select(*VERSION, "header", reason.alias("reason"), error.alias("error"))
 
 
 def cell_under(header: Column, cells: Column, name: str) -> Column:
@@ -101,9 +104,8 @@ def fields_map(header: Column, cells: Column) -> Column:
 def data_rows(rows: DataFrame, status: DataFrame, sheet: str = "Base", header_row: int = 0,
               skip_blank: bool = False) -> DataFrame:
     """Rows of ``sheet`` below the header of loadable versions, with the ``header`` attached."""
-    ok = (status.where(F.col("reason").isNull())
-                           .select(F.col("file_path").alias("__p"),
-                                   F.col("file_modified").alias("__m"), "header"))
+    ok = status.where(F.col("reason").isNull()).select(
+        F.col("file_path").alias("__p"), F.col("file_modified").alias("__m"), "header")
     body = rows.where((F.col("sheet") == sheet) & (F.col("row_num") > header_row))
     if skip_blank:
         body = body.where(~is_blank_row(F.col("cells")))

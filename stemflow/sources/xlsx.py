@@ -91,17 +91,13 @@ def _decoder():
 
     def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            rows = []
             for f in files.itertuples(index=False):
                 try:
                     decoded = _decode_workbook(bytes(f.content))
-                except Exception:
-                    decoded = None
-                if decoded is None:
-                    rows.append((f.path, f.modificationTime, f.length, None, None, None))
-                else:
-                    rows.extend((f.path, f.modificationTime, f.length, s, n, c) for s, n, c in decoded)
-            yield pd.DataFrame(rows, columns=columns)
+                except Exception as error:  # a file that cannot be opened becomes one row that says why
+                    decoded = [(None, None, [f"{type(error).__name__}: {error}"])]
+                yield pd.DataFrame([(f.path, f.modificationTime, f.length, *row) for row in decoded],
+                                   columns=columns)
 
     return _decode_batches
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,44 +31,49 @@ def last_version_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
     return batch.join(newest, cond, "left_semi")
 
 
-def inbox_sink(feed: inbox.Feed, table: str, processed_table: str, rejects_table: str):
-    """foreachBatch function loading each new file version of a feed once."""
+def inbox_sink(feed: inbox.Feed, table: str, arrived_table: str, versions_table: str):
+    """foreachBatch function loading each file version of a feed once, from all its rows.
+
+    Sheet rows are recorded per batch in ``arrived_table``, and every version in
+    ``versions_table``, with a reason if it cannot be loaded. A version may
+    reach the stream in several batches: each time it is judged and applied
+    anew with everything that has arrived of it. For the keys it holds, the
+    newest version holding them decides, so neither the split into batches
+    nor a replay changes the result.
+    """
     keys = list(feed.keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(wb.name_matches(feed.fragment, feed.extension))
-        if refresh.table_exists(spark, processed_table):
-            done = spark.table(processed_table).select(
-                F.col("file_path").alias("__p"), F.col("file_modified").alias("__m"))
-            rows = rows.join(done, (rows["file_path"] == done["__p"])
-                             & (rows["file_modified"] == done["__m"]), "left_anti")
-        with refresh.StagedTable(spark, rows, table) as staged_rows:
-            fresh = staged_rows.frame()
-            if fresh.isEmpty():
-                return
-            status = wb.version_status(fresh, feed.sheet, 0, list(feed.required))
-            refresh.append(spark, status.where(F.col("reason").isNotNull())
-                           .select(*wb.VERSION, F.lit(feed.fragment).alias("feed"), "reason"),
-                           rejects_table)
-            typed = inbox.feed_batch(fresh, feed, None, latest_only=False)
-            kept = last_version_per_key(typed, keys).drop("file_modified")
-            if refresh.table_exists(spark, table) or not kept.isEmpty():
-                if not refresh.table_exists(spark, table):
-                    refresh.create_table(spark, kept.limit(0), table)
-                refresh.replace_keys(spark, kept, table, keys)
-            refresh.append(spark, wb.listing(fresh), processed_table)
+        if rows.isEmpty():
+            return
+        refresh.replace_partition(spark, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                                  arrived_table, "batch_id", batch_id)
+        arrived = spark.table(arrived_table).dropDuplicates([*wb.VERSION, "sheet", "row_num"]).drop("batch_id")
+        present = spark.table(arrived_table).where(F.col("batch_id") == batch_id).select(*wb.VERSION).distinct()
+        current = arrived.join(present, wb.VERSION, "left_semi")
+        status = wb.version_status(current, feed.sheet, 0, list(feed.required))
+        # Once all of a version has arrived, it may turn out to be loadable: its reason is null then.
+        refresh.replace_keys(spark, status.select(*wb.VERSION, F.lit(feed.fragment).alias("feed"), "reason", "error"),
+                             versions_table, wb.VERSION)
+        touched = inbox.feed_batch(current, feed, None, latest_only=False).select(
+            *[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
+        typed = inbox.feed_batch(arrived, feed, None, latest_only=False)
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
+        kept = last_version_per_key(typed.join(touched, same, "left_semi"), keys).drop("file_modified")
+        refresh.replace_keys(spark, kept, table, keys)
     return write
 
 
-def start_inbox_stream(spark, inbox_dir: str, feed: inbox.Feed, table: str, processed_table: str,
-                       rejects_table: str, checkpoint: str, archive_dir: str | None = None,
+def start_inbox_stream(spark, inbox_dir: str, feed: inbox.Feed, table: str, arrived_table: str,
+                       versions_table: str, checkpoint: str, archive_dir: str | None = None,
                        available_now: bool = True):
     """Load a feed's workbooks as they land: decode per file, apply each version once, archive."""
     from stemflow.sources.xlsx import stream_workbooks
     rows = stream_workbooks(spark, inbox_dir, archive_dir=archive_dir)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(inbox_sink(feed, table, processed_table, rejects_table)))
+              .foreachBatch(inbox_sink(feed, table, arrived_table, versions_table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -4,8 +4,7 @@ Hourly totals are merged per micro-batch into the sink table, which is itself
 the state: every group remembers the last batch merged into it, so a replayed
 batch is not counted twice. Redelivered copies can arrive days after newer
 movements, so the lenient rollup keeps every row; the strict rollup drops rows
-more than its allowed lateness behind the newest event of earlier batches
-and keeps them aside. Daily totals and variety counts keep their running
+that reached the source too long after they happened and keeps them aside. Daily totals and variety counts keep their running
 state in Spark's state store (their keys bound it) and publish changed groups,
 which the sink replaces by full key. Jobs that need the history of earlier
 batches (dimension growth, repeated ids) keep it in tables and tag what they
@@ -18,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemflow.functions.dates import date_key, hour_of, hour_start, wall_clock
+from stemflow.functions.dates import date_key, hour_of, hour_start
 from stemflow.operators import refresh
 from stemflow.operators.rollup import MOVEMENT_KEYS, production_rows
 from stemflow.plans.production import grow_dimension
 from stemflow.plans.quality import validate
 
-HOURLY_COLUMNS = ["hour_start", "FechaInt", "Hora", "IdTipoMovimiento", "Tipo", "idPostcosecha",
-                  "idBloque", "idFinca", "idVariedad", "TipoCorte", "Marca", "idGradodeCalidad",
-                  "Tallos"]
+HOURLY_TYPES = [
+    ("hour_start", "timestamp_ntz"), ("FechaInt", "int"), ("Hora", "int"), ("IdTipoMovimiento", "string"),
+    ("Tipo", "string"), ("idPostcosecha", "bigint"), ("idBloque", "bigint"), ("idFinca", "bigint"),
+    ("idVariedad", "bigint"), ("TipoCorte", "string"), ("Marca", "string"), ("idGradodeCalidad", "bigint"),
+    ("Tallos", "bigint")]
+HOURLY_COLUMNS = [name for name, _ in HOURLY_TYPES]
 HOURLY_KEY = HOURLY_COLUMNS[:-1]
 
 
@@ -102,36 +104,22 @@ def hourly_totals_sink(table: str):
     return write
 
 
-def strict_hourly_sink(table: str, late_table: str, progress_table: str,
-                       lateness_minutes: int = 10):
+def strict_hourly_sink(table: str, late_table: str, lateness_minutes: int = 10):
     """foreachBatch function for an hourly rollup that drops rows arriving too late.
 
-    A row is late when its system time is more than ``lateness_minutes`` before
-    the largest system time of all earlier micro-batches. Late rows are kept
-    aside in ``late_table``; the rest are merged into the hourly totals. The
-    largest system time of each batch is recorded in ``progress_table``; all
-    three writes are keyed by batch id, so a replayed batch gives the same result.
+    A row is late when it reached the source more than ``lateness_minutes``
+    after it happened, however the input is cut into batches. Late rows are
+    kept aside in ``late_table``, the rest are merged into the hourly totals;
+    a replayed batch changes neither.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = production_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        cutoff = None
-        if refresh.table_exists(spark, progress_table):
-            cutoff = (spark.table(progress_table).where(F.col("batch_id") < batch_id)
-                      .agg(F.max("max_system_ts")).first()[0])
-        with refresh.StagedTable(spark, rows, table) as staged:
-            arrived = staged.frame()
-            if cutoff is not None:
-                limit = F.timestamp_add("MINUTE", F.lit(-lateness_minutes), wall_clock(cutoff))
-                late = F.coalesce(F.col("system_ts") < limit, F.lit(False))
-            else:
-                late = F.lit(False)
-            refresh.replace_partition(spark, arrived.where(late), late_table, "batch_id", batch_id)
-            merge_totals(spark, hourly_delta(arrived.where(~late).drop("batch_id")), table,
-                         HOURLY_KEY, ["Tallos"], [], batch_id, partition_col="FechaInt")
-            seen = arrived.agg(F.max("system_ts").alias("max_system_ts")).withColumn(
-                "batch_id", F.lit(batch_id).cast("bigint"))
-            refresh.replace_partition(spark, seen, progress_table, "batch_id", batch_id)
+        rows = production_rows(batch)
+        late = F.col("ingest_ts") > F.timestamp_add("MINUTE", F.lit(lateness_minutes), F.col("system_ts"))
+        refresh.replace_partition(spark, rows.where(late).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                                  late_table, "batch_id", batch_id)
+        merge_totals(spark, hourly_delta(rows.where(~late)), table, HOURLY_KEY, ["Tallos"], [],
+                     batch_id, partition_col="FechaInt")
     return write
 
 
@@ -223,6 +211,3 @@ def start_batch_sink(stream: DataFrame, sink, checkpoint: str,
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
-
-def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).select(*HOURLY_COLUMNS)

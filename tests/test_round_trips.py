@@ -46,7 +46,7 @@ def test_streamed_inbox_equals_versions_in_order(spark, sf001):
     db = scratch_database(spark, "inbox")
     table = f"{db}.ppt_stream"
     stream = file_stream(spark, sf001, WORKBOOK_ROWS, file_glob="workbook_rows.parquet")
-    sink = inbox_sink(inbox.PPT, table, f"{db}.done", f"{db}.rejects")
+    sink = inbox_sink(inbox.PPT, table, f"{db}.arrived", f"{db}.versions")
     run_until_caught_up(start_batch_sink(stream, sink, checkpoint_location(spark, "inbox")))
 
     ordered = f"{db}.ppt_ordered"
@@ -58,7 +58,7 @@ def test_streamed_inbox_equals_versions_in_order(spark, sf001):
         batch = inbox.feed_batch(one, inbox.PPT, None, latest_only=False).drop("file_modified")
         refresh.replace_keys(spark, batch, ordered, list(inbox.PPT.keys))
     assert rows_of(spark.table(table)) == rows_of(spark.table(ordered).select(*spark.table(table).columns))
-    assert spark.table(f"{db}.done").count() == len(versions)
+    assert spark.table(f"{db}.versions").count() == len(versions)   # every version is recorded
 
 
 def test_staged_export_loads_unchanged(spark, sf001):
@@ -77,11 +77,11 @@ def test_staged_export_loads_unchanged(spark, sf001):
 def test_inbox_sink_never_reloads_a_recorded_version(spark, sf0001):
     rows = Sources(spark, sf0001).workbook_rows
     db = scratch_database(spark, "inbox_replay")
-    sink = inbox_sink(inbox.PPT, f"{db}.ppt", f"{db}.done", f"{db}.rejects")
+    sink = inbox_sink(inbox.PPT, f"{db}.ppt", f"{db}.arrived", f"{db}.versions")
     sink(rows, 0)
     first = rows_of(spark.table(f"{db}.ppt"))
-    done = spark.table(f"{db}.done").count()
+    done = spark.table(f"{db}.versions").count()
     sink(rows, 0)
     sink(rows, 1)
     assert rows_of(spark.table(f"{db}.ppt")) == first
-    assert spark.table(f"{db}.done").count() == done
+    assert spark.table(f"{db}.versions").count() == done

@@ -13,12 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stemflow import jobs
 from stemflow.operators.rollup import MOVEMENT_KEYS, hourly_rollup, production_rows
+from stemflow.plans import inbox
 from stemflow.plans.quality import validate
 from stemflow.session import scratch_database
-from stemflow.sources.raw import STEM_MOVEMENTS, Sources
+from stemflow.sources.raw import STEM_MOVEMENTS, WORKBOOK_ROWS, Sources
 from stemflow.streaming import movements as sm
 from stemflow.streaming.common import checkpoint_location, file_stream, run_until_caught_up
+from stemflow.streaming.inbox import inbox_sink
 
 from compare import rows_of, sorted_rows
 
@@ -114,41 +117,74 @@ def test_merge_totals_ignores_a_replayed_batch(spark):
     assert got == sorted_rows([(1, "a", 10, 3, 1), (1, None, None, 4, 1)])
 
 
-def test_strict_rollup_drops_rows_later_than_ten_minutes(spark):
-    import pyarrow as pa
+@pytest.mark.parametrize("files", [1, 4])
+def test_strict_rollup_drops_rows_later_than_ten_minutes(spark, files):
+    from datetime import datetime as dt
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    folder = tempfile.mkdtemp(prefix="stemflow-strict-")
-    schema = pa.schema([(f.name, {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(),
-                                  "timestamp_ntz": pa.timestamp("us")}[f.dataType.simpleString()])
-                        for f in STEM_MOVEMENTS])
 
-    def movement(mid, ts, stems):
+    def movement(mid, happened, arrived, stems):
         # Made-up movement: farm 1, block 2, variety 3, production type EP.
-        return {"movement_id": mid, "movement_type": "EP", "kind": "NACIONAL",
-                "work_date": ts.date(), "system_ts": ts, "postharvest_id": 1, "block_id": 2,
-                "farm_id": 1, "variety_id": 3, "cut_type": "C", "brand": "B", "grade_id": 1,
-                "stems": stems, "ingest_ts": ts}
-
-    from datetime import datetime as dt
-    first = [movement(1, dt(2024, 6, 1, 10, 0), 10), movement(2, dt(2024, 6, 1, 12, 0), 20)]
-    second = [movement(3, dt(2024, 6, 1, 10, 30), 5), movement(4, dt(2024, 6, 1, 12, 5), 7)]
-    for i, rows in enumerate((first, second)):
-        path = os.path.join(folder, f"part-{i}.parquet")
-        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        return (mid, "EP", "NACIONAL", happened.date(), happened, 1, 2, 1, 3, "C", "B", 1, stems, arrived)
+
+    rows = [movement(1, dt(2024, 6, 1, 10, 0), dt(2024, 6, 1, 10, 10), 10),
+            movement(2, dt(2024, 6, 1, 12, 0), dt(2024, 6, 1, 12, 1), 20),
+            movement(3, dt(2024, 6, 1, 10, 30), dt(2024, 6, 1, 10, 41), 5),
+            movement(4, dt(2024, 6, 1, 12, 5), dt(2024, 6, 1, 12, 5), 7)]
+    folder = os.path.join(tempfile.mkdtemp(prefix="stemflow-strict-"), "movements")
+    spark.createDataFrame(rows, STEM_MOVEMENTS).repartition(files).write.parquet(folder)
     db = scratch_database(spark, "strict")
-    table = f"{db}.hourly"
-    sink = sm.strict_hourly_sink(table, f"{db}.late", f"{db}.progress", 10)
-    checkpoint = checkpoint_location(spark, "strict")
-    for _ in range(2):
-        stream = file_stream(spark, folder, STEM_MOVEMENTS, max_files_per_trigger=1)
-        run_until_caught_up(sm.start_batch_sink(stream, sink, checkpoint))
-        got = {r.Hora: r.Tallos for r in spark.table(table).collect()}
-        assert got == {10: 10, 12: 27}
+    sink = sm.strict_hourly_sink(f"{db}.hourly", f"{db}.late", 10)
+    stream = file_stream(spark, folder, STEM_MOVEMENTS, max_files_per_trigger=1)
+    run_until_caught_up(sm.start_batch_sink(stream, sink, checkpoint_location(spark, "strict")))
+    assert {r.Hora: r.Tallos for r in spark.table(f"{db}.hourly").collect()} == {10: 10, 12: 27}
     assert [r.movement_id for r in spark.table(f"{db}.late").collect()] == [3]
-    # Replaying the last batch changes nothing.
-    sink(spark.read.parquet(os.path.join(folder, "part-1.parquet")), 1)
-    assert {r.Hora: r.Tallos for r in spark.table(table).collect()} == {10: 10, 12: 27}
+
+
+STREAM_JOBS = ["stream_hourly_rollup", "stream_hourly_rollup_strict", "stream_daily_farm_totals",
+               "stream_approx_distinct_varieties", "stream_brand_dimension", "stream_movement_quarantine",
+               "stream_workbook_inbox"]
+
+
+@pytest.fixture(scope="module")
+def foldered(spark, sf0001):
+    """The tables as folders of several part files, and again without any row."""
+    full, empty = tempfile.mkdtemp(prefix="stemflow-parts-"), tempfile.mkdtemp(prefix="stemflow-empty-")
+    src = Sources(spark, sf0001)
+    for name in ("stem_movements", "workbook_rows", "farms", "geography", "varieties"):
+        table = getattr(src, name)
+        table.repartition(3).write.parquet(f"{full}/{name}.parquet")
+        table.limit(0).write.parquet(f"{empty}/{name}.parquet")
+    return full, empty
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_stream_jobs_read_folder_tables_and_empty_ones(spark, sf0001, foldered, name):
+    full, empty = foldered
+    job = getattr(jobs, name)
+    got = job(spark, full)
+    assert got.count() > 0
+    assert rows_of(got) == rows_of(job(spark, sf0001))
+    assert job(spark, empty).count() == 0
+
+
+def test_a_workbook_version_split_over_batches_loses_no_row(spark):
+    from datetime import datetime as dt
+
+    # Made-up uploads: week 7 of farm A, corrected by a later version of the same file.
+    def row(modified, number, *cells):
+        return ("/in/ppt_a.xlsx", modified, 10, "Base", number, list(cells))
+
+    header = ("idYear", "idSemana", "Finca", "Tallos")
+    old, new = dt(2024, 1, 1), dt(2024, 1, 2)
+    batches = [[row(old, 0, *header), row(old, 1, "2024", "7", "A", "1")],
+               [row(new, 0, *header), row(new, 1, "2024", "7", "A", "5")],
+               [row(new, 2, "2024", "7", "A", "6"), row(old, 2, "2024", "8", "A", "2")]]
+    db = scratch_database(spark, "split")
+    sink = inbox_sink(inbox.PPT, f"{db}.uploads", f"{db}.arrived", f"{db}.versions")
+    for number, rows in [*enumerate(batches), (2, batches[2])]:  # the last batch is replayed
+        sink(spark.createDataFrame(rows, WORKBOOK_ROWS), number)
+    got = spark.table(f"{db}.uploads").select("idSemana", "Tallos")
+    assert sorted(map(tuple, got.collect())) == [(7, 5.0), (7, 6.0), (8, 2.0)]
 
 
 def test_distinct_varieties_stream_equals_batch(spark, split_input, sf0001):

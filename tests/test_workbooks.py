@@ -58,7 +58,7 @@ def test_discovery_is_literal_and_latest(rows):
 
 
 def test_rejects_with_reasons(rows):
-    got = rows_of(inbox.feed_rejects(rows))
+    got = rows_of(inbox.feed_rejects(rows).drop("error"))
     assert got == sorted_rows([("in/ppt_c.xlsx", T1, "ppt_", "unreadable"),
                                ("in/ppt_d.xlsx", T1, "ppt_", "no_base_sheet"),
                                ("in/x_ppt_b.xlsx", T1, "ppt_", "missing_columns")])

@@ -61,11 +61,12 @@ def test_decode_and_load(spark):
     assert got[("ppt_a.xlsx", "Base", 1)] == ["2024", "5", "Finca Arrayán", "12500"]
     assert got[("ppt_a.xlsx", "Base", 3)] == ["2024", None, "Otra"]
     assert got[("ppt_a.xlsx", "Notas", 0)] == ["nota", "TRUE", "2", "45000.75"]
-    assert got[("ppt_broken.xlsx", None, None)] is None
+    assert len(got[("ppt_broken.xlsx", None, None)]) == 1   # why it could not be opened
     assert not any(k[0].endswith(".csv") for k in got)
 
-    rejects = {(r.file_path.rsplit("/", 1)[-1], r.reason) for r in inbox.feed_rejects(rows).collect()}
-    assert rejects == {("ppt_broken.xlsx", "unreadable")}
+    rejects = [(r.file_path.rsplit("/", 1)[-1], r.reason, r.error) for r in inbox.feed_rejects(rows).collect()]
+    assert [r[:2] for r in rejects] == [("ppt_broken.xlsx", "unreadable")]
+    assert "BadZipFile" in rejects[0][2]
     batch = inbox.feed_batch(rows, inbox.PPT, None).select("idYear", "idSemana", "Finca", "Tallos")
     assert sorted(batch.collect(), key=str) == sorted(
         [(2024, 5, "Finca Arrayán", 12500.0), (2024, None, "Otra", None)], key=str)
@@ -93,14 +94,14 @@ def test_inbox_stream_applies_corrections_and_archives(spark):
                 f'<c r="C2" t="s"><v>4</v></c><c r="D2"><v>{stems}</v></c></row>')
 
     db = scratch_database(spark, "stream_inbox")
-    table, done, rejects = f"{db}.ppt", f"{db}.done", f"{db}.rejects"
+    table, arrived, versions = f"{db}.ppt", f"{db}.arrived", f"{db}.versions"
     checkpoint = checkpoint_location(spark, "inbox")
     for name, stems in (("ppt_sol_v1.xlsx", 100), ("ppt_sol_v2.xlsx", 250)):
         write_workbook(os.path.join(landing, name), {"Base": [header, data(stems)]}, shared)
-        run_until_caught_up(start_inbox_stream(spark, landing, inbox.PPT, table, done, rejects,
+        run_until_caught_up(start_inbox_stream(spark, landing, inbox.PPT, table, arrived, versions,
                                                checkpoint, archive_dir=archive))
     got = [(r.idYear, r.idSemana, r.Finca, r.Tallos) for r in spark.table(table).collect()]
     assert got == [(2024, 5, "Finca Sol", 250.0)]
-    assert spark.table(done).count() == 2
+    assert spark.table(versions).count() == 2
     archived = [f for _, _, files in os.walk(archive) for f in files]
     assert "ppt_sol_v1.xlsx" in archived
