@@ -41,10 +41,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many whole copies of each document as its source's weight asks for, in training order."""
     mixed = mix_sources(docs)
+    own_id, own_due = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "due"))
     due = (mixed.select("doc_id", F.slice("positions", F.lit(1), whole_copies(mixed)).alias("due"))
-           .groupBy(F.col("doc_id").alias("__id")).agg(F.max("due").alias("due"))
-           .select("__id", F.explode("due").alias("__due")))
-    return (docs.join(due, F.col("doc_id").eqNullSafe(F.col("__id"))).orderBy("__due", "doc_id")
+           .groupBy(F.col("doc_id").alias(own_id)).agg(F.max("due").alias("due"))
+           .select(own_id, F.explode("due").alias(own_due)))
+    return (docs.join(due, F.col("doc_id").eqNullSafe(F.col(own_id))).orderBy(own_due, "doc_id")
             .select(*docs.columns))
 
 

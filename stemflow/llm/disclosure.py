@@ -11,8 +11,8 @@ those that all but name the entity are removed, wherever they occur.
 from __future__ import annotations
 
 import hashlib
-import math
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -222,19 +222,21 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     A span gives way to its kind in square brackets, a removed word to
     nothing; spans that overlap are replaced as one.
     """
+    names = docs.columns
+    at = names.index(text_col)
+    own_id, own_key, own_spans = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "key", "spans"))
     spans = (personal_data(docs, id_col, text_col).where(F.size("spans") > 0)
-             .select(F.col(id_col).cast("long").alias("__id"), F.col("text_key").alias("__key"),
-                     F.col("spans").alias("__spans")).dropDuplicates(["__id", "__key"]))
-    joined = docs.join(spans, F.col(id_col).cast("long").eqNullSafe(F.col("__id"))
-                       & (F.xxhash64(text_col) == F.col("__key")), "left").select(*docs.columns, "__spans")
+             .select(F.col(id_col).cast("long").alias(own_id), F.col("text_key").alias(own_key),
+                     F.col("spans").alias(own_spans)).dropDuplicates([own_id, own_key]))
+    joined = docs.join(spans, F.col(id_col).cast("long").eqNullSafe(F.col(own_id))
+                       & (F.xxhash64(text_col) == F.col(own_key)), "left").select(*names, own_spans)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text.as_py() if not spans.is_valid else replaced(text.as_py(), spans.as_py())
-                     for text, spans in zip(batch.column(text_col), batch.column("__spans"))]
-            at = batch.schema.get_field_index(text_col)
-            batch = batch.drop_columns(["__spans"])
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            *columns, found = batch.columns
+            columns[at] = pa.array([replaced(text.as_py(), spans.as_py()) if spans.is_valid else text.as_py()
+                                    for text, spans in zip(columns[at], found)], columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return joined.mapInArrow(per_batch, docs.schema)
 

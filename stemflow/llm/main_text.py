@@ -122,7 +122,7 @@ def node_features(nodes: list[Node], named: bool = True) -> np.ndarray:
         words = len(text.split())
         row[0] = 1
         if named:
-            row[1] = bool(node.names & ASIDE_NAMES)
+            row[1] = node.tag not in WHOLE and bool(node.names & ASIDE_NAMES)
             row[2] = bool(node.names & CONTENT_NAMES) and not row[1]
         row[3] = math.log1p(words)
         row[4] = node.linked / len(text) if words else 0

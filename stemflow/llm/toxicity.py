@@ -92,8 +92,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Learn from ``labels`` (``id_col``, ``label_col`` 0 or 1) of rows in ``docs``.
 
     About ``MAX_TRAINING_TEXTS`` labelled texts are used, picked by a hash of
-    their id; equal texts count once, as toxic if any is. Null ids, labels and texts are left
-    out. If either class is missing, every text later scores next to 0.
+    their id; equal texts count once, as toxic if any is. Null ids, labels
+    and texts are left out. If either class is missing, every text later
+    scores next to 0.
     """
     spark = docs.sparkSession
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
