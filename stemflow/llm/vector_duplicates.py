@@ -25,7 +25,7 @@ from stemflow.session import work_root
 TRAINING_VECTORS = 10_000   # vectors to fit the rotation by, about; the same ones on every run
 BLOCKS = 4
 STRIP_RADII = 4.0           # width of a strip, in join radii of its block
-TILE_VECTORS = 1_024        # a unit compares about two tiles of so many vectors
+TILE_VECTORS = 4_096        # a unit compares about two tiles of so many vectors
 VERIFIED_TOGETHER = 16_384  # candidate pairs compared at once
 ROUNDING = 1e-9             # leeway of candidate distances; the exact comparison has none
 
