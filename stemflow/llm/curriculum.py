@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stemflow.session import work_root
+
 # Weight at the start and at the end of training, linear in between. Sources in
 # name order take the schedules in turn; the mean weights are 5, 2 and 1.
 SCHEDULES = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
@@ -77,7 +79,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                         word_count(F.col(text_col)).alias("size"))
-    sized = sized.withColumn("draw", F.xxhash64(F.col("id").cast("string"), "size"))
+    work_root(docs.sparkSession)
+    sized = sized.withColumn("draw", F.xxhash64(F.col("id").cast("string"), "size")).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                           F.count(F.lit(1)).alias("documents"))
     targets = source_targets(sources.select("source", "source_size"), schedules, max_repeats)
