@@ -8,7 +8,7 @@ session's shared checkpoint folder and returns the table read back.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,59 @@ def production_hourly_replay(spark: SparkSession, folder: str) -> DataFrame:
                                    REPLAY_FIRST_RUN, REPLAY_LAST_RUN, tables=tables)
 
 
+def production_fact_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """An hourly run repeated on a filled fact, then the next hour; a repeat must change no table."""
+    _prepare(spark)
+    src = Sources(spark, folder)
+    db = scratch_database(spark, "rerun")
+    tables = production.ProductionTables.in_database(db)
+
+    def load(hour: int, lookback: timedelta = timedelta(minutes=10)) -> None:
+        production.run_hour(spark, src.stem_movements, src.farms, src.companies, src.geography, tables,
+                            datetime(2024, 6, 12, hour, 5), lookback)
+
+    load(9, timedelta(days=366))   # fills the fact with all that came before
+    load(10)
+    stored = [t for t in (tables.fact, tables.brands, tables.cut_types) if spark.catalog.tableExists(t)]
+    for table in stored:
+        spark.table(table).write.saveAsTable(f"{table}_before")
+    load(10)
+    for table in stored:
+        now, before = spark.table(table), spark.table(f"{table}_before")
+        if not (now.exceptAll(before).isEmpty() and before.exceptAll(now).isEmpty()):
+            raise RuntimeError(f"repeating an hourly load changed {table}")
+    load(11)
+    return _read_or_empty(spark, tables.fact, production.FACT_COLUMNS)
+
+
+def production_late_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the fact's hours that miss movements which arrived after their last load; what changed."""
+    _prepare(spark)
+    src = Sources(spark, folder)
+    tables = production.ProductionTables.in_database(scratch_database(spark, "late_repair"))
+    lookups = (src.farms, src.companies, src.geography)
+    production.backfill(spark, src.stem_movements.where(~production.arrived_too_late()), *lookups, tables,
+                        BACKFILL_RUN_TS)
+    return production.repair_late_hours(spark, src.stem_movements, *lookups, tables, BACKFILL_RUN_TS)
+
+
+PEAK_QUERY = """
+    WITH hours AS (SELECT work_date, postharvest_id, date_trunc('HOUR', system_ts) AS hour, sum(stems) AS stems
+                   FROM stem_movements WHERE array_contains(:types, movement_type) GROUP BY ALL)
+    SELECT work_date, postharvest_id, sum(stems) AS stems,
+           CAST(max_by(hour, struct(stems, -unix_micros(CAST(hour AS TIMESTAMP)))) FILTER (WHERE stems IS NOT NULL)
+                AS TIMESTAMP_NTZ) AS peak_hour,
+           max(stems) AS peak_stems
+    FROM hours GROUP BY work_date, postharvest_id"""
+
+
+def postharvest_peak_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A planner's saved query with bound parameters: each site's busiest hour of every working day."""
+    _prepare(spark)
+    return extracts.query_scan(spark, PEAK_QUERY, {"stem_movements": Sources(spark, folder).stem_movements},
+                               {"types": F.array(*map(F.lit, PRODUCTION_TYPES))})
+
+
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stems of the production movement types per working day, hour of day and movement keys."""
     _prepare(spark)
@@ -167,6 +220,13 @@ def budget_vs_production(spark: SparkSession, folder: str) -> DataFrame:
     return reports.budget_vs_production(src.budget_extract, src.stem_movements, REPORT_YEAR)
 
 
+def weekly_planning_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Budgeted, estimated, projected and produced stems per ISO week, company and master product."""
+    s = Sources(spark, folder)
+    return reports.weekly_planning_board(s.budget_extract, s.daily_estimates, s.stem_movements, s.farms,
+                                         s.companies, s.varieties, s.products, s.product_masters)
+
+
 def production_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly and running year-to-date produced stems per farm through the report year."""
     return reports.production_year_to_date(Sources(spark, folder).stem_movements, REPORT_YEAR)
@@ -431,6 +491,13 @@ def named_workbook_reload(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.named_rows(Sources(spark, folder).workbook_rows, UPLOAD_RUN_DATE).limit(0)
 
 
+def soil_moisture_by_farm(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean soil-moisture readings per farm and depth, for irrigation planning."""
+    s = Sources(spark, folder)
+    return inbox.soil_moisture(spark, s.workbook_rows, s.geography,
+                               f"{scratch_database(spark, 'soil')}.soil_rejects")
+
+
 def inbox_ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured feed in one pass; returns each feed's table and row count."""
     db = scratch_database(spark, "inbox")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stemflow.functions.parse import integer_text, number_text
 from stemflow.operators import refresh
+from stemflow.operators.lookups import enrich
 from stemflow.operators.row_ids import number_rows
 from stemflow.sources import workbooks as wb
 
@@ -161,6 +162,36 @@ def reload_named(spark: SparkSession, rows: DataFrame, table: str, rejects_table
         return True
 
 
+def soil_moisture(spark: SparkSession, rows: DataFrame, geography: DataFrame, rejects_table: str) -> DataFrame:
+    """Monthly mean soil-moisture readings per farm and depth from the named workbooks.
+
+    Rows whose date, block or reading can't be read go to ``rejects_table``
+    with their file, row number and first reason.
+    """
+    latest = wb.latest_versions(rows.where(wb.name_matches(None, "xlsx", NAMED_PREFIX)))
+    body = wb.data_rows(latest, wb.version_status(latest), "Base", 0)
+    cell = {name: F.trim(wb.cell_under(F.col("header"), F.col("cells"), name))
+            for name in ("Fecha", "Bloque", "Profundidad", "Lectura")}
+    read = body.select("file_path", "row_num", number_text(cell["Fecha"]).alias("day"),
+                       F.when(cell["Bloque"].rlike(r"\AB-\d+\z"), F.substring(cell["Bloque"], 3, 99).try_cast("bigint"))
+                       .alias("block_id"),
+                       integer_text(cell["Profundidad"]).alias("depth"), number_text(cell["Lectura"]).alias("reading"))
+    reason = (F.when(F.col("day").isNull(), "bad_date").when(F.col("block_id").isNull(), "bad_block")
+              .when(F.col("reading").isNull(), "bad_reading"))
+    judged = read.withColumn("reason", reason)
+    refresh.overwrite(spark, judged.where("reason is not null").select("file_path", "row_num", "reason"), rejects_table)
+    farm_of = geography.where("block_id is not null").groupBy("block_id").agg(
+        F.max_by("farm_id", "geo_id").alias("farm_id"))
+    seconds = F.round(F.col("day") * 86_400).cast("bigint")
+    start = date(1899, 12, 30)
+    return (enrich(judged.where("reason is null"), farm_of, ["block_id"], {"farm_id": "farm_id"}, null_safe=False)
+            .groupBy("farm_id", "depth",
+                     F.trunc(F.date_add(F.lit(start), F.floor("day").cast("int")), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading"),
+                 F.max(F.timestamp_add("SECOND", seconds, F.lit(start).cast("timestamp_ntz")))
+                 .alias("last_reading_at")))
+
+
 def ingest_all(spark: SparkSession, rows: DataFrame, database: str, run_date: date) -> DataFrame:
     """Run every configured feed into ``database`` with one shared reject table.
 

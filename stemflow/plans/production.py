@@ -147,6 +147,37 @@ def read_fact(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*FACT_NAMES)
 
 
+def missed_hours(movements: DataFrame) -> DataFrame:
+    """Hours with production movements that arrived after the hour's last load.
+
+    An hour is loaded for the last time five minutes after the midnight that
+    ends its day. ``stems_before`` is what the fact held then.
+    """
+    rows = production_rows(movements).withColumn("missed", arrived_too_late())
+    return (rows.groupBy(hour_start("system_ts").alias("hour_start"))
+            .agg(F.count_if("missed").alias("missed_rows"),
+                 F.sum(F.when(~F.col("missed"), F.col("stems"))).alias("stems_before"),
+                 F.sum("stems").alias("stems_after")).where("missed_rows > 0"))
+
+
+def arrived_too_late():
+    """Whether a movement reached the source after its hour's last load."""
+    last_load = F.timestamp_add("MINUTE", F.lit(24 * 60 + 5), F.to_date("system_ts").cast("timestamp_ntz"))
+    return F.col("ingest_ts") > last_load
+
+
+def repair_late_hours(spark: SparkSession, movements: DataFrame, farms: DataFrame, companies: DataFrame,
+                      geography: DataFrame, tables: ProductionTables, run_ts: datetime) -> DataFrame:
+    """Replace exactly the fact's hours that miss late movements; returns what changed per hour."""
+    missed = missed_hours(movements)
+    hourly = hourly_rollup(production_rows(movements)).join(missed.select("hour_start"), "hour_start", "left_semi")
+    brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
+    cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
+    fact = with_storage_partition(shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts))
+    refresh.replace_keys(spark, fact, tables.fact, [STORAGE_PARTITION, "hour_start"])
+    return missed
+
+
 # Replay ----------------------------------------------------------------------
 
 def _lower_bound_col(run_ts, lookback_minutes: int):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemflow.functions.dates import hour_start, in_iso_year, iso_week, iso_year, week_thursday, working_day
-from stemflow.operators.lookups import enrich, farm_companies, latest_per_key
+from stemflow.operators.lookups import enrich, farm_companies, latest_per_key, validated_parent
 from stemflow.operators.rollup import production_rows
 
 MOVEMENT_TYPES = ["EP", "RI", "AP", "TR", "DV", "AJ"]
@@ -233,3 +233,34 @@ def referential_orphans(movements: DataFrame, estimates: DataFrame, budget: Data
     known = known.where(F.col("__key").isNotNull()).distinct()
     cond = (counts["reference"] == known["__ref"]) & (counts["missing_id"] == known["__key"])
     return counts.join(known, cond, "left_anti")
+
+
+BOARD_MEASURES = ["budget_stems", "estimated_stems", "projected_stems", "produced_stems"]
+
+
+def weekly_planning_board(budget: DataFrame, estimates: DataFrame, movements: DataFrame, farms: DataFrame,
+                          companies: DataFrame, varieties: DataFrame, products: DataFrame,
+                          masters: DataFrame) -> DataFrame:
+    """Budgeted, estimated, projected and produced stems per ISO week, company and master product.
+
+    The three sources are summed per farm and variety first, so the lookups
+    join totals, not rows. A farm without a valid company and a variety
+    without a valid master count under NULL, so every total is kept.
+    """
+    def totals(rows: DataFrame, year, week, sums: dict[str, str]) -> DataFrame:
+        measures = [(F.sum(sums[m]) if m in sums else F.lit(None)).cast("bigint").alias(m) for m in BOARD_MEASURES]
+        return rows.groupBy(year.alias("iso_year"), week.alias("iso_week"), "farm_id", "variety_id").agg(*measures)
+
+    stems = (totals(budget, F.col("year"), F.col("week"), {"budget_stems": "budget_stems"})
+             .unionByName(totals(estimates, iso_year("production_date"), iso_week("production_date"),
+                                 {"estimated_stems": "estimate", "projected_stems": "projection"}))
+             .unionByName(totals(production_rows(movements), iso_year("work_date"), iso_week("work_date"),
+                                 {"produced_stems": "stems"})))
+    valid = validated_parent(products.select("product_id", "master_id"), "master_id", masters, "master_id")
+    master_of = enrich(varieties.select("variety_id", "product_id"), valid, ["product_id"],
+                       {"master_id": "master_id"}, null_safe=False)
+    company_of = farm_companies(farms, companies)
+    placed = enrich(stems, company_of, ["farm_id"], {"company_id": "company_id"}, null_safe=False)
+    placed = enrich(placed, master_of, ["variety_id"], {"master_id": "master_id"}, null_safe=False)
+    return placed.groupBy("iso_year", "iso_week", "company_id", "master_id").agg(
+        *[F.sum(m).alias(m) for m in BOARD_MEASURES])

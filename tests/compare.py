@@ -47,6 +47,20 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
 
 
+def assert_same_columns(spark_df, result):
+    """Columns agree with a DuckDB result's in name, order and kind of value."""
+    def kind(told: str) -> str:
+        told = told.upper()
+        if told.startswith(("DECIMAL", "TINYINT", "SMALLINT", "INTEGER", "BIGINT", "HUGEINT", "DOUBLE", "FLOAT", "INT",
+                            "NUMBER")):
+            return "number"
+        return {"VARCHAR": "string", "BOOL": "boolean", "DATETIME": "timestamp", "TIMESTAMP_NTZ": "timestamp"}.get(
+            told, told.split("(")[0].split("<")[0].lower())
+
+    want = [(d[0], kind(str(d[1]))) for d in result.description]
+    assert [(name, kind(told)) for name, told in spark_df.dtypes] == want
+
+
 def sorted_rows(rows) -> list[tuple]:
     """Expected rows in the order ``rows_of`` produces."""
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)

@@ -7,7 +7,7 @@ import pytest
 from stemflow import jobs
 from stemflow.plans.sql import available, reference_sql
 
-from compare import assert_same_rows, duckdb_for
+from compare import assert_same_columns, assert_same_rows, duckdb_for
 
 # Query name -> job; the job's result must equal the reference SQL's rows.
 JOB_FOR = {
@@ -65,6 +65,10 @@ JOB_FOR = {
     "uploaded_budget_by_farm_week": jobs.uploaded_budget_by_farm_week,
     "label_variants": jobs.label_variants,
     "budget_dating": jobs.budget_dating,
+    "weekly_planning_board": jobs.weekly_planning_board,
+    "production_late_repair": jobs.production_late_repair,
+    "postharvest_peak_query": jobs.postharvest_peak_query,
+    "soil_moisture_by_farm": jobs.soil_moisture_by_farm,
 }
 
 
@@ -79,6 +83,7 @@ def test_matches_reference(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     if name not in available():
         pytest.skip("no reference SQL")
-    want = duckdb_for(folder).execute(reference_sql(name)).fetchall()
+    want = duckdb_for(folder).execute(reference_sql(name))
     got = JOB_FOR[name](spark, folder)
-    assert_same_rows(got, want)
+    assert_same_columns(got, want)
+    assert_same_rows(got, want.fetchall())

@@ -76,7 +76,7 @@ def test_an_empty_batch_writes_no_table(spark):
     db = scratch_database(spark, "empty")
     batch = spark.range(0)
     assert not refresh.replace_where(spark, batch, f"{db}.t", F.lit(True))
-    assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
+    assert spark.sql(f"SHOW TABLES IN {db}").where("not isTemporary").count() == 0
 
 
 def test_replay_stores_dimensions_and_fact(spark, sf0001):
