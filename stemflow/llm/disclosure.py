@@ -17,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stemflow.llm.near_duplicates import near_duplicates
 from stemflow.llm.shingles import hashed, mixed
 from stemflow.llm.toxicity import words_of
 from stemflow.session import work_root
@@ -32,8 +34,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x09-\x0D\x20-/:-@\[-`{-~]+")
 
 NEARBY_WORDS = 10        # words on either side that count as the context of a mention
-LEAST_CONTEXTS = 3       # different contexts in which a word must meet an entity
-LEAST_VARIETY = 0.25     # and their share of all its meetings, so that copies of a text prove nothing
+LEAST_CONTEXTS = 3       # different contexts in which a word must meet an entity; near copies of a text add none
 GENERALISED_FROM = 0.95  # share of an entity's information from which a word is generalised
 REMOVED_FROM = 0.99      # or removed
 FILTER_BITS = 23         # words that may matter are preselected by a filter of 2**23 bits (1 MB)
@@ -88,7 +89,7 @@ def _listed(spans: list[tuple[int, int, str]]) -> str:
 
 
 def _mentions(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
-    """Each entity mentioned, the words around it, and a mark that equal surroundings share."""
+    """Each entity mentioned, the words around it, and a mark that equal surroundings in a text share."""
     mentions = []
     for start, end, _ in spans:
         before, after = text[max(0, start - 400):start], text[end:end + 400]
@@ -103,28 +104,30 @@ def _mentions(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
 def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Spans found by pattern and the surroundings of each, per row.
 
-    ``text_key`` tells texts apart that share an id.
+    ``text_key`` tells texts apart that share an id; ``text`` is kept where
+    something was found.
     """
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
     mention = pa.struct([("entity", pa.int64()), ("terms", pa.list_(pa.int64())), ("context", pa.int64())])
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, mentions, words = [], [], []
+            spans, mentions, words, texts = [], [], [], []
             for text in batch.column(2):
                 text = text.as_py() or ""
                 found = personal_spans(text)
                 spans.append([dict(zip(("start", "end", "kind"), f)) for f in found])
                 mentions.append(_mentions(text, found))
                 words.append(len(text) // 6 + 1)
+                texts.append(text if found else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(spans, pa.list_(span)),
-                 pa.array(mentions, pa.list_(mention)), pa.array(words, pa.int64())],
-                names=["id", "text_key", "found", "mentions", "words"])
+                 pa.array(mentions, pa.list_(mention)), pa.array(words, pa.int64()), pa.array(texts, pa.string())],
+                names=["id", "text_key", "found", "mentions", "words", "text"])
 
     return _keyed(docs, id_col, text_col).mapInArrow(
         per_batch, "id long, text_key long, found array<struct<start long, end long, kind string>>, "
-                   "mentions array<struct<entity long, terms array<long>, context long>>, words long")
+                   "mentions array<struct<entity long, terms array<long>, context long>>, words long, text string")
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -132,34 +135,72 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).alias("text"))
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Occurrences of words that reveal an entity: ``id``, ``text_key``, ``start``, ``end``, ``kind``."""
-    spark = docs.sparkSession
-    met = (found.select(F.explode("mentions").alias("m"))
-           .select("m.entity", "m.context", F.explode("m.terms").alias("term"))
-           .groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-           .where((F.col("contexts") >= LEAST_CONTEXTS)
-                  & (F.col("contexts") >= LEAST_VARIETY * F.col("together"))).checkpoint())
-
-    # The filter has a fixed size, so it can go to every task; an exact join follows.
+def _meetings(found: DataFrame) -> DataFrame:
+    """How often each word stands near each entity, and in how many different contexts.
+
+    Near copies of a text count as the one of them with the most contexts.
+    """
+    texts = found.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"])
+    origins = near_duplicates(texts, "text_key").select("text_key", F.col("component_id").alias("origin"))
+    return (found.select("text_key", F.explode("mentions").alias("m"))
+            .select("text_key", "m.entity", "m.context", F.explode("m.terms").alias("term"))
+            .groupBy("text_key", "entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("text_key", "entity", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("contexts"))
+            .join(origins, "text_key")
+            .groupBy("entity", "term", "origin").agg(F.sum("n").alias("n"), F.max("contexts").alias("contexts"))
+            .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.sum("contexts").alias("contexts")))
+
+
+def _preselection(terms: DataFrame) -> Broadcast:
+    """Which low bits the terms have. The size is fixed, so it can go to every task; an exact join follows."""
     bit = F.col("term").bitwiseAND((1 << FILTER_BITS) - 1)
-    rows = (met.groupBy(F.floor(bit / 32).alias("at"))
+    rows = (terms.groupBy(F.floor(bit / 32).alias("at"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")))
                  .alias("bits")).collect())
     table = np.zeros(1 << FILTER_BITS - 5, dtype=np.uint32)
     for row in rows:
         table[row["at"]] = row["bits"]
-    sent = spark.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
-                                        if rows else None)
+    return terms.sparkSession.sparkContext.broadcast(
+        np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool) if rows else None)
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        possible = sent.value
+
+def _selected(terms: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(possible[(terms & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)])
+
+
+def revealing_words(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Occurrences of words that reveal an entity: ``id``, ``text_key``, ``start``, ``end``, ``kind``."""
+    texts = _keyed(docs, id_col, text_col)
+    met = _meetings(found).where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint()
+    met_terms = _preselection(met)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        possible = met_terms.value
+        for batch in batches if possible is not None else ():
+            terms = [hashed(words_of(text)) for text in batch.column(0).to_pylist()]
+            terms = np.concatenate([t[_selected(t, possible)] for t in terms] or [np.empty(0, np.uint64)])
+            terms, n = np.unique(terms, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n, pa.int64())],
+                                             names=["term", "n"])
+
+    everywhere = (texts.select("text").mapInArrow(counted, "term long, n long")
+                  .groupBy("term").agg(F.sum("n").alias("everywhere")))
+    mentions = (found.select(F.explode("mentions.entity").alias("entity")).groupBy("entity")
+                .agg(F.count(F.lit(1)).alias("mentions")))
+    total = found.agg(F.sum("words")).first()[0] or 1
+    information = -F.log2(F.col("mentions") / F.lit(float(total)))
+    revealed = 1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))) / information
+    strongest = (met.join(everywhere, "term").join(mentions, "entity").groupBy("term")
+                 .agg(F.max(revealed).alias("revealed")).where(F.col("revealed") >= GENERALISED_FROM).checkpoint())
+    strong_terms = _preselection(strongest)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        possible = strong_terms.value
         for batch in batches if possible is not None else ():
             out = []
             for key, text_key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 terms = hashed(words_of(text))
-                hits = np.flatnonzero(possible[(terms & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)])
+                hits = _selected(terms, possible)
                 if len(hits):
                     places = [m.span() for m in WORD.finditer(text.lower())]
                     out += [(key, text_key, int(terms[i].view(np.int64)), *places[i]) for i in hits]
@@ -167,16 +208,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, id_col: str, text_col: st
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                                  names=["id", "text_key", "term", "start", "end"])
 
-    hits = _keyed(docs, id_col, text_col).mapInArrow(
-        per_batch, "id long, text_key long, term long, start long, end long").checkpoint()
-    everywhere = hits.groupBy("term").agg(F.count(F.lit(1)).alias("everywhere"))
-    mentions = (found.select(F.explode("mentions.entity").alias("entity")).groupBy("entity")
-                .agg(F.count(F.lit(1)).alias("mentions")))
-    total = found.agg(F.sum("words")).first()[0] or 1
-    information = -F.log2(F.col("mentions") / F.lit(float(total)))
-    revealed = 1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))) / information
-    strongest = (met.join(everywhere, "term").join(mentions, "entity").groupBy("term")
-                 .agg(F.max(revealed).alias("revealed")).where(F.col("revealed") >= GENERALISED_FROM))
+    hits = texts.mapInArrow(placed, "id long, text_key long, term long, start long, end long")
     kind = F.when(F.col("revealed") >= REMOVED_FROM, "removed").otherwise("generalised")
     return hits.join(strongest, "term").select("id", "text_key", "start", "end", kind.alias("kind"))
 

@@ -170,6 +170,17 @@ def test_words_that_reveal_a_person_are_replaced(spark):
     assert clean[10].text == texts[10] and clean[10].__getitem__("__id") == 7
 
 
+def test_words_of_a_fixed_phrase_reveal_but_near_copies_prove_nothing(spark):
+    # Made-up people: one always signs with the same words, the other is named in a single text and its near copies.
+    filler = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(60)]
+    before, after = (" ".join(f"{side}{j}" for j in range(10)) for side in ("greets", "signs"))
+    signed = [f"{f} {before} zed@mail.example.com {after} {f}" for f in filler[:40]]
+    copied = [f"{filler[50]} quibbix amy@mail.example.com {filler[51]} {filler[52]} copy{i}" for i in range(12)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(documents(spark, signed + copied + filler)).collect()}
+    assert all("greets" not in clean[i] and "signs" not in clean[i] for i in range(40))
+    assert all(clean[40 + i] == text.replace("amy@mail.example.com", "[email]") for i, text in enumerate(copied))
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.expandvars(packing.TOKENIZER))
