@@ -27,10 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; a document without an id stays, it can't be told apart."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return single.unionByName(docs.where("doc_id is null"))
+    """The document with the smallest id of each group of near copies, or one without an id if none has any.
+
+    Documents are told apart by id and text, so different texts may share an id.
+    """
+    key = f"key_{uuid.uuid4().hex}"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, key).select(key, "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = (keyed.select("doc_id", key).distinct().join(groups, key)
+            .groupBy("component_id").agg(first.alias("first")).select(f"first.{key}"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

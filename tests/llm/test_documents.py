@@ -202,6 +202,16 @@ def test_packing_round_trip(spark):
     assert sum(n < 256 for n in used.values()) <= 8
 
 
+def test_one_copy_stays_of_texts_that_share_an_id_or_have_none(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(7, one), (7, two), (7, two), (3, f"{two} more"), (None, three), (None, three), (None, f"{three} more"),
+            (None, one), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(7, one), (3, f"{two} more"), (None, "alone")} < set(kept)
+    assert sum(text.startswith(three) for _, text in kept) == 1
+
+
 def test_pipeline_stages_keep_their_promises(spark, odd, sf0001):
     docs = odd
     for name, stage in corpus_pipeline.STAGES[:-1]:
