@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemflow.llm.best_fit import pack_best_fit
 from stemflow.llm.curriculum import mix_sources
 from stemflow.llm.disclosure import KINDS, personal_data, span_list
 from stemflow.llm.language import fit_languages, predict_languages
@@ -62,6 +63,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_table(spark, folder, "documents"))
 
 
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few sequences as best-fit decreasing finds; only those longer than one are cut."""
+    return pack_best_fit(_table(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the group of near copies each belongs to, and whether it is the one to keep."""
     return near_duplicates(_table(spark, folder, "documents"), words=3, threshold=0.85)

@@ -16,13 +16,14 @@ import os
 import string
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stemflow.session import work_root
 
@@ -190,16 +191,23 @@ def _ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
     return (salted.withColumn("within", F.row_number().over(within))
             .join(offsets, ["length", "salt"])
             .withColumn("rank", F.col("before") + F.col("within") - 1)
-            .drop("n", "salt", "within", "before"))
+            .select(*pieces.columns, "rank"))
 
 
-def _placed(pieces: DataFrame, window: int, first_sequence: int,
-            last_round: bool) -> tuple[DataFrame, int]:
+def place_pieces(pieces: DataFrame, plan_lengths: Callable[[dict[int, int]], list[tuple[int, ...]]]) -> DataFrame:
+    """Give every piece the ``sequence_id`` and ``offset`` that a plan made from lengths alone sets.
+
+    ``plan_lengths`` gets the number of pieces of each length and returns rows
+    ``(length, rank, sequence, per sequence, offset)``: from that rank on,
+    pieces of the length fill sequences in turn, so many in each. Sequence -1
+    marks pieces left out. ``pieces`` needs ``doc_id``, ``start``, ``length``
+    and ``ids_crc32``; further columns are kept.
+    """
     counts = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n"))
-    plan, next_sequence = plan_windows({r.length: r.n for r in counts.collect()}, window,
-                                       first_sequence, last_round)
+    plan = plan_lengths({r.length: r.n for r in counts.collect()})
     table = np.array(plan or np.empty((0, 5)), dtype=np.int64)
     sent = pieces.sparkSession.sparkContext.broadcast(table)
+    kept = pieces.columns
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, ranks, sequences, per_sequence, offsets = sent.value.T
@@ -210,12 +218,23 @@ def _placed(pieces: DataFrame, window: int, first_sequence: int,
             nth = rank - ranks[at]
             sequence = np.where(sequences[at] < 0, -1, sequences[at] + nth // per_sequence[at])
             offset = offsets[at] + nth % per_sequence[at] * length
-            columns = [batch.column(f) for f in names[:-2]] + [pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            columns = [batch.column(c) for c in kept] + [pa.array(sequence), pa.array(offset)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "sequence_id", "offset"])
+
+    schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
+    return _ranked(pieces, counts).mapInArrow(per_batch, schema)
+
+
+def _placed(pieces: DataFrame, window: int, first_sequence: int,
+            last_round: bool) -> tuple[DataFrame, int]:
+    following = []
+
+    def plan(counts: dict[int, int]) -> list[tuple[int, ...]]:
+        rows, next_sequence = plan_windows(counts, window, first_sequence, last_round)
+        following.append(next_sequence)
+        return rows
 
-    names = [c.split()[0] for c in PIECES.split(", ")] + ["sequence_id", "offset"]
-    ranked = _ranked(pieces, counts)
-    return ranked.mapInArrow(per_batch, f"{PIECES}, sequence_id long, offset long"), next_sequence
+    return place_pieces(pieces, plan), following[0]
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
