@@ -91,11 +91,11 @@ def production_fact_rerun(spark: SparkSession, folder: str) -> DataFrame:
     db = scratch_database(spark, "rerun")
     tables = production.ProductionTables.in_database(db)
 
-    def load(hour: int, lookback: timedelta = timedelta(minutes=10)) -> None:
+    def load(hour: int, lookback: timedelta | None = timedelta(minutes=10)) -> None:
         production.run_hour(spark, src.stem_movements, src.farms, src.companies, src.geography, tables,
                             datetime(2024, 6, 12, hour, 5), lookback)
 
-    load(9, timedelta(days=366))   # fills the fact with all that came before
+    load(9, None)   # fills the fact with all that came before
     load(10)
     stored = [t for t in (tables.fact, tables.brands, tables.cut_types) if spark.catalog.tableExists(t)]
     for table in stored:
@@ -651,14 +651,12 @@ def _movement_stream(spark: SparkSession, folder: str) -> DataFrame:
     return file_stream(spark, _either_form(folder, "stem_movements"), STEM_MOVEMENTS)
 
 
-def _run_upsert(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],
-                partition_by: list[str] | None = None) -> str:
+def _run_upsert(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> str:
     from stemflow.streaming.common import checkpoint_location, run_until_caught_up, use_rocksdb_state
     from stemflow.streaming.movements import start_upsert
     use_rocksdb_state(spark)
     table = f"{scratch_database(spark, name)}.{name}"
-    query = start_upsert(stream, table, keys, checkpoint_location(spark, name),
-                         partition_by=partition_by)
+    query = start_upsert(stream, table, keys, checkpoint_location(spark, name))
     run_until_caught_up(query)
     return table
 
@@ -696,7 +694,7 @@ def stream_daily_farm_totals(spark: SparkSession, folder: str) -> DataFrame:
     from stemflow.streaming import movements as sm
     _prepare(spark)
     table = _run_upsert(spark, sm.daily_farm_totals(_movement_stream(spark, folder)),
-                        "stream_daily_totals", ["work_date", "farm_id"], ["work_date"])
+                        "stream_daily_totals", ["work_date", "farm_id"])
     return _read_or_empty(spark, table, [("work_date", "date"), ("farm_id", "bigint"), ("movements", "bigint"),
                                          ("stems", "bigint"), ("last_system_ts", "timestamp_ntz")])
 
@@ -706,7 +704,7 @@ def stream_approx_distinct_varieties(spark: SparkSession, folder: str) -> DataFr
     from stemflow.streaming import movements as sm
     _prepare(spark)
     table = _run_upsert(spark, sm.variety_pairs(_movement_stream(spark, folder)),
-                        "stream_variety_pairs", ["work_date", "farm_id", "variety_id"], ["work_date"])
+                        "stream_variety_pairs", ["work_date", "farm_id", "variety_id"])
     return sm.distinct_varieties_from_pairs(_read_or_empty(spark, table, [
         ("work_date", "date"), ("farm_id", "bigint"), ("variety_id", "bigint"), ("movements", "bigint")]))
 

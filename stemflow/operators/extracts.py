@@ -22,8 +22,13 @@ def scan(df: DataFrame, columns: list[str] | None = None, where: list | None = N
 
 
 def lookback_extract(movements: DataFrame, run_ts: datetime,
-                     lookback: timedelta = timedelta(minutes=10)) -> tuple[DataFrame, datetime]:
-    """Rows with ``system_ts`` from the look-back lower bound to ``run_ts``, both included."""
+                     lookback: timedelta | None = timedelta(minutes=10)) -> tuple[DataFrame, datetime | None]:
+    """Rows with ``system_ts`` from the look-back lower bound to ``run_ts``, both included.
+
+    Without ``lookback`` there is no lower bound.
+    """
+    if lookback is None:
+        return movements.where(F.col("system_ts") <= wall_clock(run_ts)), None
     lower = lookback_lower_bound(run_ts, lookback)
     window = F.col("system_ts").between(wall_clock(lower), wall_clock(run_ts))
     return movements.where(window), lower

@@ -1,10 +1,15 @@
 """Re-runnable table refreshes on catalog tables.
 
 Every change is a pure function ``(target, batch) -> new contents`` plus a
-writer. New rows are written to a staging table first, so the batch is ready
-before anything is deleted and the write never reads the table it
-overwrites. A partitioned table rewrites only the partitions a change
-touches; partitions left with no rows are dropped through the catalog.
+writer. New rows are written to a staging table first, so a batch is computed
+once and ready before anything is deleted, and a write never reads the table
+it overwrites. A partitioned table rewrites only the partitions a change
+touches; partitions left with no rows are dropped through the catalog. A table
+without partitions is switched to its new contents in one catalog step, so
+readers never meet it empty.
+
+Tables that are refreshed by key are stored by a hash of the key
+(``KEY_BUCKET``), so a small batch reads and rewrites a few buckets only.
 """
 
 from __future__ import annotations
@@ -15,7 +20,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+KEY_BUCKET = "key_bucket"   # storage partition of tables refreshed by key
+KEY_BUCKETS = 16            # buckets of a new table; for large ones, about its size / 1 GB
+BUCKET_KEYS, BUCKET_COUNT = "stemflow.bucket_keys", "stemflow.buckets"   # table properties
 
 
 # Pure forms ----------------------------------------------------------------
@@ -32,7 +41,7 @@ def replaced_where(target: DataFrame, batch: DataFrame, predicate: Column) -> Da
 
 def replaced_by_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Remove target rows whose key tuple occurs in the batch (NULL equals NULL), then append it."""
-    return _anti_keys(target, batch, keys).unionByName(batch)
+    return _key_join(target, batch, keys, "left_anti").unionByName(batch)
 
 
 # Catalog helpers -------------------------------------------------------------
@@ -77,12 +86,57 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def create_table(spark: SparkSession, df: DataFrame, table: str,
-                 partition_by: list[str] | None = None) -> None:
-    """Create a Parquet catalog table holding ``df``."""
+                 partition_by: list[str] | None = None, keep_empty: bool = True) -> bool:
+    """Create a Parquet catalog table holding ``df``.
+
+    Without ``keep_empty`` a frame that turns out to hold no rows leaves no
+    table, and the answer is False. What was written is looked at, so ``df``
+    is computed once.
+    """
     writer = rebalanced(df, partition_by or []).write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
+    if keep_empty or not spark.table(table).isEmpty():
+        return True
+    spark.sql(f"DROP TABLE {table}")
+    return False
+
+
+def key_bucket(schema: T.StructType, keys: list[str], buckets: int) -> Column:
+    """Bucket of a row's key values, taken as the types in ``schema``; equal keys share one."""
+    typed = []
+    for key in keys:
+        value = F.col(f"`{key}`").cast(schema[key].dataType)
+        # -0.0 equals 0.0 but hashes differently
+        typed.append(value + F.lit(0.0) if isinstance(schema[key].dataType, T.FractionalType) else value)
+    return F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
+
+
+def create_keyed_table(spark: SparkSession, df: DataFrame, table: str, keys: list[str],
+                       buckets: int = KEY_BUCKETS, keep_empty: bool = True) -> bool:
+    """Create a table stored by a hash of ``keys``; False if it was empty and isn't kept."""
+    created = create_table(spark, df.withColumn(KEY_BUCKET, key_bucket(df.schema, keys, buckets)), table,
+                           [KEY_BUCKET], keep_empty)
+    if created:
+        names = ",".join(keys)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKET_KEYS}'='{names}', '{BUCKET_COUNT}'='{buckets}')")
+    return created
+
+
+def with_key_bucket(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Add the bucket each row has in a table stored by key."""
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return df.withColumn(KEY_BUCKET, key_bucket(spark.table(table).schema, properties[BUCKET_KEYS].split(","),
+                                                int(properties[BUCKET_COUNT])))
+
+
+def rows_with_keys(spark: SparkSession, table: str, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows of a table stored by key whose key tuple occurs in ``wanted``; reads their buckets only."""
+    placed = with_key_bucket(spark, wanted, table)
+    buckets = [r[0] for r in placed.select(KEY_BUCKET).distinct().collect()]
+    stored = spark.table(table).where(F.col(KEY_BUCKET).isin(buckets)).drop(KEY_BUCKET)
+    return _key_join(stored, wanted, keys, "left_semi")
 
 
 class StagedTable:
@@ -98,14 +152,23 @@ class StagedTable:
         db = table.rsplit(".", 1)[0] + "." if "." in table else ""
         self.spark = spark
         self.name = f"{db}__staging_{uuid.uuid4().hex[:12]}"
-        df.write.format("parquet").saveAsTable(self.name)
+        create_table(spark, df, self.name)
 
     def frame(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def is_empty(self) -> bool:
+        return self.frame().isEmpty()
+
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def switch_with(self, table: str) -> None:
+        """Give ``table`` these rows in one catalog step; its former rows go when this table is dropped."""
+        own, former = _location(self.spark, self.name), _location(self.spark, table)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{own}'")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{former}'")
+
     def __enter__(self) -> "StagedTable":
         return self
 
@@ -119,6 +182,11 @@ class StagedTable:
         return False
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return described.first().data_type.replace("'", "\\'")
+
+
 # Writers -----------------------------------------------------------------------
 
 def append(spark: SparkSession, batch: DataFrame, table: str,
@@ -130,25 +198,28 @@ def append(spark: SparkSession, batch: DataFrame, table: str,
         in_table_order(spark, batch, table).write.insertInto(table)
 
 
-def truncate_and_load(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Remove all rows but keep the table definition, then load the batch."""
-    if not table_exists(spark, table):
-        create_table(spark, batch, table)
-        return
-    with StagedTable(spark, in_table_order(spark, batch, table), table) as staged:
-        spark.sql(f"TRUNCATE TABLE {table}")
-        staged.frame().write.insertInto(table)
+def truncate_and_load(spark: SparkSession, batch: DataFrame, table: str, skip_empty: bool = False) -> bool:
+    """Replace all rows but keep the table definition.
+
+    With ``skip_empty`` an empty batch changes nothing. Returns False when skipped.
+    """
+    return overwrite(spark, batch, table, skip_empty=skip_empty)
 
 
 def overwrite(spark: SparkSession, contents: DataFrame, table: str,
-              partition_by: list[str] | None = None) -> None:
+              partition_by: list[str] | None = None, skip_empty: bool = False) -> bool:
     """Replace the whole table with ``contents``, which may read the table itself."""
     if not table_exists(spark, table):
-        create_table(spark, contents, table, partition_by)
-        return
+        return create_table(spark, contents, table, partition_by, keep_empty=not skip_empty)
     with StagedTable(spark, in_table_order(spark, contents, table), table) as staged:
-        with _overwrite_mode(spark, "static"):
-            staged.frame().write.insertInto(table, overwrite=True)
+        if skip_empty and staged.is_empty():
+            return False
+        if partition_columns(spark, table):
+            with _overwrite_mode(spark, "static"):
+                staged.frame().write.insertInto(table, overwrite=True)
+        else:
+            staged.switch_with(table)
+        return True
 
 
 def _rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame,
@@ -188,13 +259,12 @@ def replace_where(spark: SparkSession, batch: DataFrame, table: str, predicate:
     With ``skip_empty`` an empty batch changes nothing, not even the delete.
     The batch is staged before any row is removed. Returns False when skipped.
     """
-    if skip_empty and batch.isEmpty():
-        return False
+    if not table_exists(spark, table):
+        return create_table(spark, batch, table, partition_by, keep_empty=not skip_empty)
     with StagedTable(spark, batch, table) as staged_batch:
+        if skip_empty and staged_batch.is_empty():
+            return False
         new_rows = staged_batch.frame()
-        if not table_exists(spark, table):
-            create_table(spark, new_rows, table, partition_by)
-            return True
         target = spark.table(table)
         parts = partition_columns(spark, table)
         if len(parts) == 1:
@@ -248,23 +318,25 @@ def delete_where(spark: SparkSession, table: str, predicates: list[Column]) -> N
 
 
 def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[str],
-                 skip_empty: bool = True) -> bool:
+                 skip_empty: bool = True, bucket_keys: list[str] | None = None) -> bool:
     """Upsert by key groups: remove stored rows whose key tuple is in the batch, append the batch.
 
-    When the table is partitioned by one of the keys, only the partitions the
-    batch touches are rewritten.
+    A new table is stored by a hash of ``bucket_keys`` (some of ``keys``, by
+    default all). Of such a table, and of one partitioned by one of the keys,
+    only the partitions the batch touches are read and rewritten.
     """
-    if skip_empty and batch.isEmpty():
-        return False
+    if not table_exists(spark, table):
+        return create_keyed_table(spark, batch, table, bucket_keys or keys, keep_empty=not skip_empty)
+    parts = partition_columns(spark, table)
+    if parts == [KEY_BUCKET]:
+        batch = with_key_bucket(spark, batch, table)
     with StagedTable(spark, batch, table) as staged_batch:
+        if skip_empty and staged_batch.is_empty():
+            return False
         new_rows = staged_batch.frame()
-        if not table_exists(spark, table):
-            create_table(spark, new_rows, table)
-            return True
         target = spark.table(table)
-        parts = partition_columns(spark, table)
-        if len(parts) == 1 and parts[0] in keys:
-            survivors = _anti_keys(target, new_rows, keys)
+        if len(parts) == 1 and parts[0] in [KEY_BUCKET, *keys]:
+            survivors = _key_join(target, new_rows, keys, "left_anti")
             _rewrite_partitions(spark, table, new_rows, new_rows.select(parts[0]), survivors,
                                 parts[0])
         else:
@@ -272,8 +344,8 @@ def replace_keys(spark: SparkSession, batch: DataFrame, table: str, keys: list[s
         return True
 
 
-def _anti_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def _key_join(target: DataFrame, batch: DataFrame, keys: list[str], how: str) -> DataFrame:
     batch_keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
     cond = reduce(lambda a, b: a & b,
                   [target[k].eqNullSafe(batch_keys[f"__k{i}"]) for i, k in enumerate(keys)])
-    return target.join(batch_keys, cond, "left_anti")
+    return target.join(batch_keys, cond, how)

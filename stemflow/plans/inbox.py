@@ -52,6 +52,7 @@ NOF = Feed("nof", "nof_",
            required=("IDYEAR", "IDWEEK", "FINCA"), keys=("IDYEAR", "IDWEEK", "FINCA", "Origen"))
 BUDGET_FEEDS = (PPT, COR, NOF)
 
+FIRST_AND_LAST_DAY = (-693_593, 2_958_465)   # spreadsheet days of 0001-01-01 and 9999-12-31
 NAMED_PREFIX = "tensiometria_"   # soil-moisture readings, reloaded whole on every run
 
 
@@ -115,10 +116,7 @@ def feed_rejects(rows: DataFrame, feeds: tuple[Feed, ...] = BUDGET_FEEDS) -> Dat
 def write_rejects(spark: SparkSession, rejects: DataFrame, table: str, run_date: date) -> None:
     """Record rejected file versions; one recorded before is replaced, so a re-run adds nothing."""
     stamped = rejects.withColumn("FechaEjecucion", F.lit(run_date))
-    if not refresh.table_exists(spark, table):
-        refresh.create_table(spark, stamped, table)
-    else:
-        refresh.replace_keys(spark, stamped, table, [*wb.VERSION, "feed"])
+    refresh.replace_keys(spark, stamped, table, [*wb.VERSION, "feed"], skip_empty=False)
 
 
 def ingest_feed(spark: SparkSession, rows: DataFrame, feed: Feed, table: str,
@@ -155,28 +153,27 @@ def reload_named(spark: SparkSession, rows: DataFrame, table: str, rejects_table
         *wb.VERSION, F.lit(prefix).alias("feed"), "reason", "error")
     write_rejects(spark, rejects, rejects_table, run_date)
     batch = named_rows(rows, run_date, prefix)
-    with refresh.StagedTable(spark, batch, table) as staged:
-        if staged.frame().isEmpty():
-            return False
-        refresh.truncate_and_load(spark, staged.frame(), table)
-        return True
+    return refresh.truncate_and_load(spark, batch, table, skip_empty=True)
 
 
 def soil_moisture(spark: SparkSession, rows: DataFrame, geography: DataFrame, rejects_table: str) -> DataFrame:
     """Monthly mean soil-moisture readings per farm and depth from the named workbooks.
 
     Rows whose date, block or reading can't be read go to ``rejects_table``
-    with their file, row number and first reason.
+    with their file, row number and first reason; so do days outside the years
+    1 to 9999. Readings of blocks that ``geography`` lacks have no farm.
     """
     latest = wb.latest_versions(rows.where(wb.name_matches(None, "xlsx", NAMED_PREFIX)))
     body = wb.data_rows(latest, wb.version_status(latest), "Base", 0)
     cell = {name: F.trim(wb.cell_under(F.col("header"), F.col("cells"), name))
             for name in ("Fecha", "Bloque", "Profundidad", "Lectura")}
     read = body.select("file_path", "row_num", number_text(cell["Fecha"]).alias("day"),
-                       F.when(cell["Bloque"].rlike(r"\AB-\d+\z"), F.substring(cell["Bloque"], 3, 99).try_cast("bigint"))
-                       .alias("block_id"),
+                       F.coalesce(cell["Bloque"].rlike(r"\AB-\d+\z"), F.lit(False)).alias("is_block"),
+                       F.regexp_extract(cell["Bloque"], r"\d+\z", 0)
+                       .try_cast("bigint").alias("block_id"),
                        integer_text(cell["Profundidad"]).alias("depth"), number_text(cell["Lectura"]).alias("reading"))
-    reason = (F.when(F.col("day").isNull(), "bad_date").when(F.col("block_id").isNull(), "bad_block")
+    known_day = F.col("day").between(*FIRST_AND_LAST_DAY)
+    reason = (F.when(~F.coalesce(known_day, F.lit(False)), "bad_date").when(~F.col("is_block"), "bad_block")
               .when(F.col("reading").isNull(), "bad_reading"))
     judged = read.withColumn("reason", reason)
     refresh.overwrite(spark, judged.where("reason is not null").select("file_path", "row_num", "reason"), rejects_table)

@@ -69,8 +69,10 @@ def grow_dimension(spark: SparkSession, labels: DataFrame, label_col: str, table
     fresh = new_members(labels, label_col, current, id_col, dim_label_col)
     if not refresh.table_exists(spark, table):
         refresh.create_table(spark, fresh, table)
-    elif not fresh.isEmpty():
-        refresh.append(spark, fresh, table)
+    else:
+        with refresh.StagedTable(spark, fresh, table) as staged:
+            if not staged.is_empty():
+                refresh.append(spark, staged.frame(), table)
     return spark.table(table).select(id_col, dim_label_col)
 
 
@@ -101,24 +103,26 @@ def shape_fact(hourly: DataFrame, farms: DataFrame, companies: DataFrame, geogra
 
 def run_hour(spark: SparkSession, movements: DataFrame, farms: DataFrame, companies: DataFrame,
              geography: DataFrame, tables: ProductionTables, run_ts: datetime,
-             lookback: timedelta = timedelta(minutes=10)) -> bool:
+             lookback: timedelta | None = timedelta(minutes=10)) -> bool:
     """One hourly run. Returns False when the window holds no rows and nothing was written.
 
+    Without ``lookback`` the window reaches back to the first movement.
+
     Order of writes: brand dimension, cut-type dimension, then the fact slice
     from the window start on (partitions by date key, only touched ones rewritten).
     """
     window_rows, lower = lookback_extract(production_rows(movements), run_ts, lookback)
     hourly = hourly_rollup(window_rows)
     with refresh.StagedTable(spark, hourly, tables.fact) as staged:
-        hourly = staged.frame()
-        if hourly.isEmpty():
+        if staged.is_empty():
             return False
+        hourly = staged.frame()
         brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
         cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
         fact = with_storage_partition(
             shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts))
-        slice_from = ((F.col(STORAGE_PARTITION) >= F.lit(lower.date()))
-                      & (F.col("hour_start") >= wall_clock(lower)))
+        slice_from = F.lit(True) if lower is None else (
+            (F.col(STORAGE_PARTITION) >= F.lit(lower.date())) & (F.col("hour_start") >= wall_clock(lower)))
         refresh.replace_where(spark, fact, tables.fact, slice_from,
                               partition_by=[STORAGE_PARTITION])
         return True
@@ -171,10 +175,12 @@ def repair_late_hours(spark: SparkSession, movements: DataFrame, farms: DataFram
     """Replace exactly the fact's hours that miss late movements; returns what changed per hour."""
     missed = missed_hours(movements)
     hourly = hourly_rollup(production_rows(movements)).join(missed.select("hour_start"), "hour_start", "left_semi")
-    brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
-    cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
-    fact = with_storage_partition(shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts))
-    refresh.replace_keys(spark, fact, tables.fact, [STORAGE_PARTITION, "hour_start"])
+    with refresh.StagedTable(spark, hourly, tables.fact) as staged:
+        hourly = staged.frame()
+        brands = grow_dimension(spark, hourly, "brand", tables.brands, *BRAND)
+        cut_types = grow_dimension(spark, hourly, "cut_type", tables.cut_types, *CUT_TYPE)
+        fact = with_storage_partition(shape_fact(hourly, farms, companies, geography, brands, cut_types, run_ts))
+        refresh.replace_keys(spark, fact, tables.fact, [STORAGE_PARTITION, "hour_start"])
     return missed
 
 

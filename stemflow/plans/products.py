@@ -113,7 +113,7 @@ def load_product_dimension(spark: SparkSession, varieties: DataFrame, products:
     new = missing_varieties(varieties, keys)
     rows = product_dimension_rows(new, products, masters, colours, colour_groups)
     with refresh.StagedTable(spark, rows, table) as staged:
-        if not staged.frame().isEmpty():
+        if not staged.is_empty():
             refresh.append(spark, staged.frame(), table)
     stored = spark.table(table).select("idVariedad")
     orphans = reconcile(stored.groupBy(F.col("idVariedad").alias("variety_id"))

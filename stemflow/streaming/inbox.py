@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,35 +32,47 @@ def last_version_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
 def inbox_sink(feed: inbox.Feed, table: str, arrived_table: str, versions_table: str):
     """foreachBatch function loading each file version of a feed once, from all its rows.
 
-    Sheet rows are recorded per batch in ``arrived_table``, and every version in
-    ``versions_table``, with a reason if it cannot be loaded. A version may
-    reach the stream in several batches: each time it is judged and applied
-    anew with everything that has arrived of it. For the keys it holds, the
-    newest version holding them decides, so neither the split into batches
-    nor a replay changes the result.
+    A version may reach the stream in several batches: each time it is judged
+    and applied anew with everything that has arrived of it. For the keys it
+    holds, the newest version holding them decides, so neither the split into
+    batches nor a replay changes the result.
+
+    Sheet rows are kept in ``arrived_table``, stored by file version; what
+    each version loads in ``<table>_history``, stored by key like ``table``
+    itself; and every version in ``versions_table``, with a reason if it
+    cannot be loaded. A batch reads and rewrites only the buckets that its own
+    versions and keys fall into, however much has arrived before.
     """
     keys = list(feed.keys)
+    history = f"{table}_history"
+
+    def with_arrived(came: DataFrame) -> DataFrame:
+        """All rows of the versions in ``came`` that have arrived, each once."""
+        spark = came.sparkSession
+        if refresh.table_exists(spark, arrived_table):
+            came = came.unionByName(refresh.rows_with_keys(spark, arrived_table, came, wb.VERSION))
+        return came.dropDuplicates([*wb.VERSION, "sheet", "row_num"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(wb.name_matches(feed.fragment, feed.extension))
-        if rows.isEmpty():
-            return
-        refresh.replace_partition(spark, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                                  arrived_table, "batch_id", batch_id)
-        arrived = spark.table(arrived_table).dropDuplicates([*wb.VERSION, "sheet", "row_num"]).drop("batch_id")
-        present = spark.table(arrived_table).where(F.col("batch_id") == batch_id).select(*wb.VERSION).distinct()
-        current = arrived.join(present, wb.VERSION, "left_semi")
-        status = wb.version_status(current, feed.sheet, 0, list(feed.required))
-        # Once all of a version has arrived, it may turn out to be loadable: its reason is null then.
-        refresh.replace_keys(spark, status.select(*wb.VERSION, F.lit(feed.fragment).alias("feed"), "reason", "error"),
-                             versions_table, wb.VERSION)
-        touched = inbox.feed_batch(current, feed, None, latest_only=False).select(
-            *[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
-        typed = inbox.feed_batch(arrived, feed, None, latest_only=False)
-        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
-        kept = last_version_per_key(typed.join(touched, same, "left_semi"), keys).drop("file_modified")
-        refresh.replace_keys(spark, kept, table, keys)
+        with refresh.StagedTable(spark, rows, table) as came:
+            if came.is_empty():
+                return
+            with refresh.StagedTable(spark, with_arrived(came.frame()), table) as staged:
+                current = staged.frame()
+                refresh.replace_keys(spark, current, arrived_table, wb.VERSION)
+                status = wb.version_status(current, feed.sheet, 0, list(feed.required))
+                # Once all of a version has arrived, it may turn out to be loadable: its reason is null then.
+                refresh.replace_keys(spark, status.select(*wb.VERSION, F.lit(feed.fragment).alias("feed"), "reason",
+                                                          "error"), versions_table, wb.VERSION)
+                typed = inbox.feed_batch(current, feed, None, latest_only=False)
+                with refresh.StagedTable(spark, typed, table) as loaded:
+                    if not loaded.is_empty():
+                        refresh.replace_keys(spark, loaded.frame(), history, [*keys, "source_file", "file_modified"],
+                                             bucket_keys=keys)
+                        held = refresh.rows_with_keys(spark, history, loaded.frame(), keys)
+                        refresh.replace_keys(spark, last_version_per_key(held, keys).drop("file_modified"), table, keys)
     return write
 
 

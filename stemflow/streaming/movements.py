@@ -145,23 +145,19 @@ def distinct_varieties_from_pairs(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("approx_varieties"))
 
 
-def upsert_sink(table: str, keys: list[str], partition_by: list[str] | None = None):
+def upsert_sink(table: str, keys: list[str]):
     """foreachBatch function replacing stored rows by full key with the batch's rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if not refresh.table_exists(spark, table):
-            refresh.create_table(spark, batch.limit(0), table, partition_by)
-        refresh.replace_keys(spark, batch, table, keys)
+        refresh.replace_keys(batch.sparkSession, batch, table, keys)
     return write
 
 
 def start_upsert(stream: DataFrame, table: str, keys: list[str], checkpoint: str,
-                 available_now: bool = True, partition_by: list[str] | None = None,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Publish updated groups of a streaming aggregation into ``table`` by full key."""
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_sink(table, keys, partition_by)))
+              .foreachBatch(upsert_sink(table, keys)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

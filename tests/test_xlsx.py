@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import tracemalloc
 import zipfile
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stemflow.functions.dates import spreadsheet_serial_timestamp
 from stemflow.plans import inbox
-from stemflow.sources.xlsx import read_workbooks
+from stemflow.sources.xlsx import read_workbooks, workbook_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -72,6 +73,45 @@ def test_decode_and_load(spark):
         [(2024, 5, "Finca Arrayán", 12500.0), (2024, None, "Otra", None)], key=str)
 
 
+def test_rows_and_cells_without_positions_follow_each_other():
+    folder = tempfile.mkdtemp(prefix="stemflow-inbox-")
+    path = os.path.join(folder, "a.xlsx")
+    rows = ['<row><c t="s"><v>0</v></c><c><v>7</v></c></row>', '<row r="5"><c r="B5"><v>1</v></c><c><v>2</v></c></row>',
+            "<row/>", "<row><c/></row>"]
+    write_workbook(path, {"Base": rows}, ["x"])
+    with open(path, "rb") as file:
+        assert list(workbook_rows(file.read())) == [
+            ("Base", 0, ["x", "7"]), ("Base", 4, [None, "1", "2"]), ("Base", 5, []), ("Base", 6, [None])]
+
+
+def test_long_sheets_load_whole_and_a_late_fault_rejects_the_file(spark):
+    folder = tempfile.mkdtemp(prefix="stemflow-inbox-")
+    rows = [f"<row><c><v>{i}</v></c></row>" for i in range(12_345)]
+    write_workbook(os.path.join(folder, "long.xlsx"), {"Base": rows}, [])
+    missing_text = '<row><c t="s"><v>9</v></c></row>'
+    write_workbook(os.path.join(folder, "broken.xlsx"), {"Base": [*rows, missing_text]}, [])
+    held = read_workbooks(spark, folder).select(F.regexp_extract("file_path", "[a-z]+[.]xlsx", 0).alias("name"),
+                                                "row_num", F.element_at("cells", 1).alias("cell")).collect()
+    assert sorted(r.row_num for r in held if r.name == "long.xlsx") == list(range(12_345))
+    assert all(r.cell == str(r.row_num) for r in held if r.name == "long.xlsx")
+    assert [(r.row_num, r.cell[:10]) for r in held if r.name == "broken.xlsx"] == [(None, "IndexError")]
+
+
+def test_decoding_memory_does_not_grow_with_the_sheet():
+    def peak(rows: int) -> int:
+        path = os.path.join(tempfile.mkdtemp(prefix="stemflow-inbox-"), "a.xlsx")
+        write_workbook(path, {"Base": ["<row><c><v>1</v></c><c><v>2</v></c></row>"] * rows}, [])
+        with open(path, "rb") as file:
+            content = file.read()
+        tracemalloc.start()
+        assert sum(1 for _ in workbook_rows(content)) == rows
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(60_000) < 1.5 * peak(6_000) + 1_000_000
+
+
 def test_serial_dates(spark):
     df = spark.createDataFrame([("45000.75",), ("1",), (None,)], "s string")
     got = [r[0] for r in df.select(spreadsheet_serial_timestamp(F.col("s"))).collect()]
