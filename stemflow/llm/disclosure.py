@@ -10,9 +10,9 @@ those that all but name the entity are removed, wherever they occur.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,17 +84,16 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda f: (f[0], f[2]))]
 
 
-def _listed(spans: list[tuple[int, int, str]]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
-
-
 def _mentions(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
     """Each entity mentioned, the words around it, and a mark that equal surroundings in a text share."""
-    mentions = []
+    if not spans:
+        return []
+    mentions, words = [], hashed(words_of(text))
+    starts, ends = map(list, zip(*(m.span() for m in WORD.finditer(text))))
     for start, end, _ in spans:
-        before, after = text[max(0, start - 400):start], text[end:end + 400]
-        near = words_of(before)[-NEARBY_WORDS:] + words_of(after)[:NEARBY_WORDS]
-        terms = np.unique(hashed(near)).view(np.int64)
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
+        near = np.concatenate([words[max(0, before - NEARBY_WORDS):before], words[after:after + NEARBY_WORDS]])
+        terms = np.unique(near).view(np.int64)
         entity = mixed(hashed([text[start:end].lower().encode()])).view(np.int64)
         mentions.append({"entity": int(entity[0]), "terms": terms.tolist(),
                          "context": int(terms.min()) if len(terms) else 0})
@@ -112,22 +111,21 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, mentions, words, texts = [], [], [], []
+            spans, mentions, texts = [], [], []
             for text in batch.column(2):
                 text = text.as_py() or ""
                 found = personal_spans(text)
                 spans.append([dict(zip(("start", "end", "kind"), f)) for f in found])
                 mentions.append(_mentions(text, found))
-                words.append(len(text) // 6 + 1)
                 texts.append(text if found else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(spans, pa.list_(span)),
-                 pa.array(mentions, pa.list_(mention)), pa.array(words, pa.int64()), pa.array(texts, pa.string())],
-                names=["id", "text_key", "found", "mentions", "words", "text"])
+                 pa.array(mentions, pa.list_(mention)), pa.array(texts, pa.string())],
+                names=["id", "text_key", "found", "mentions", "text"])
 
     return _keyed(docs, id_col, text_col).mapInArrow(
         per_batch, "id long, text_key long, found array<struct<start long, end long, kind string>>, "
-                   "mentions array<struct<entity long, terms array<long>, context long>>, words long, text string")
+                   "mentions array<struct<entity long, terms array<long>, context long>>, text string")
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -178,16 +176,18 @@ def revealing_words(docs: DataFrame, found: DataFrame, id_col: str, text_col: st
         possible = met_terms.value
         for batch in batches if possible is not None else ():
             terms = [hashed(words_of(text)) for text in batch.column(0).to_pylist()]
+            words = sum(map(len, terms))
             terms = np.concatenate([t[_selected(t, possible)] for t in terms] or [np.empty(0, np.uint64)])
             terms, n = np.unique(terms, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n, pa.int64())],
-                                             names=["term", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([*terms.view(np.int64).tolist(), None], pa.int64()),
+                                              pa.array([*n.tolist(), words], pa.int64())], names=["term", "n"])
 
+    # the row without a term counts all words
     everywhere = (texts.select("text").mapInArrow(counted, "term long, n long")
-                  .groupBy("term").agg(F.sum("n").alias("everywhere")))
+                  .groupBy("term").agg(F.sum("n").alias("everywhere")).checkpoint())
     mentions = (found.select(F.explode("mentions.entity").alias("entity")).groupBy("entity")
                 .agg(F.count(F.lit(1)).alias("mentions")))
-    total = found.agg(F.sum("words")).first()[0] or 1
+    total = everywhere.where("term is null").agg(F.sum("everywhere")).first()[0] or 1
     information = -F.log2(F.col("mentions") / F.lit(float(total)))
     revealed = 1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))) / information
     strongest = (met.join(everywhere, "term").join(mentions, "entity").groupBy("term")
@@ -202,7 +202,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, id_col: str, text_col: st
                 terms = hashed(words_of(text))
                 hits = _selected(terms, possible)
                 if len(hits):
-                    places = [m.span() for m in WORD.finditer(text.lower())]
+                    places = [m.span() for m in WORD.finditer(text)]
                     out += [(key, text_key, int(terms[i].view(np.int64)), *places[i]) for i in hits]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
@@ -251,8 +251,9 @@ def span_list(spans: Column) -> Column:
 def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with personal data replaced in ``text_col``; nothing else changes.
 
-    A span gives way to its kind in square brackets, a removed word to
-    nothing; spans that overlap are replaced as one.
+    A span gives way to its kind in square brackets, a generalised word to
+    what kind of word it is, a removed word to nothing; spans that overlap are
+    replaced as one.
     """
     names = docs.columns
     at = names.index(text_col)
@@ -273,11 +274,20 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return joined.mapInArrow(per_batch, docs.schema)
 
 
+def broader_term(word: str) -> str:
+    """What kind of word it is."""
+    if any(map(str.isdigit, word)):
+        return "number"
+    return "name" if word[:1].isupper() else "word"
+
+
 def replaced(text: str, spans: list[dict]) -> str:
     """The text with each span, given in order, replaced by what may stand in its place."""
     out, done = [], 0
     for span in spans:
         if span["start"] >= done:
-            out += [text[done:span["start"]], "" if span["kind"] == "removed" else f"[{span['kind']}]"]
+            kind, word = span["kind"], text[span["start"]:span["end"]]
+            out += [text[done:span["start"]], "" if kind == "removed" else
+                    f"[{broader_term(word) if kind == 'generalised' else kind}]"]
         done = max(done, span["end"])
     return "".join([*out, text[done:]])

@@ -48,7 +48,9 @@ ASIDE_NAMES = frozenset(
     "newsletter notice notification pagination pager popup promo promoted promotion recommended related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+SENTENCE_ENDS = tuple(".!?:;\"'”…")
 FEATURES = 8
+LEAST_SHARE = 0.1    # of the prose that names may leave before they are doubted
 
 OTHER, CONTENT, AROUND = range(3)
 WHOLE = frozenset(["#page", "html", "body"])   # elements that hold the content on any page
@@ -127,7 +129,7 @@ def node_features(nodes: list[Node], named: bool = True) -> np.ndarray:
         row[3] = math.log1p(words)
         row[4] = node.linked / len(text) if words else 0
         row[5] = words == 0
-        row[6] = bool(words) and text.rstrip()[-1:] in ".!?:;\"'”…"
+        row[6] = bool(words) and text.rstrip()[-1:] in SENTENCE_ENDS
         row[7] = node.tag in ("p", "blockquote", "pre") or len(node.tag) == 2 and node.tag[0] == "h"
     return rows
 
@@ -145,8 +147,12 @@ class PageModel:
     weights: np.ndarray
     below: np.ndarray
 
-    def marginals(self, nodes: list[Node]) -> list[float]:
-        """Each node's probability of being content, given the whole tree."""
+    def marginals(self, nodes: list[Node], names_decide: bool = True) -> list[float]:
+        """Each node's probability of being content, given the whole tree.
+
+        An element named as something else is taken for that, whatever it
+        holds; without ``names_decide`` its name is one potential among all.
+        """
         features = node_features(nodes)
         odds = np.exp(np.clip(features @ self.weights, -30, 30)).tolist()
         # what a node and all below it say, for each kind it may be of
@@ -157,8 +163,8 @@ class PageModel:
         (oo, oc, oa), (co, cc, ca), (ao, ac, aa) = self.below.tolist()
         up = [(1.0, 1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
-            if features[i, 1] and not nodes[i].names & CONTENT_NAMES:
-                inward[i] = _scaled(1.0, 0.0, 0.0)  # named as something else, however much text it holds
+            if names_decide and features[i, 1] and not nodes[i].names & CONTENT_NAMES:
+                inward[i] = _scaled(1.0, 0.0, 0.0)
             o, c, a = inward[i]
             up[i] = _scaled(oo * o + oc * c + oa * a, co * o + cc * c + ca * a, ao * o + ac * c + aa * a)
             p = nodes[i].parent
@@ -172,18 +178,33 @@ class PageModel:
         return [w[CONTENT] for w in whole]
 
     def extract(self, page: str | None) -> str:
-        """The page's content, one space between blocks and wherever a block has white space."""
+        """The page's content, one space between blocks and wherever a block has white space.
+
+        Names can mislead: a wrapper called ``has-sidebar`` may hold the
+        article. If hardly any of the page's prose is left when names decide,
+        the text below an element may outweigh its name.
+        """
         nodes, texts = page_tree(page)
-        belief = self.marginals(nodes)
-        blocks: list[list[str]] = []
-        last = None
-        for node, text in texts:
-            if belief[node] >= 0.5:
-                if node != last:
-                    blocks.append([])
-                blocks[-1].append(text)
-            last = node
-        return " ".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+        text = _content(texts, self.marginals(nodes))
+        prose = sum(len(t) for node in nodes if node.text and not node.linked
+                    and (t := "".join(node.text).rstrip())[-1:] in SENTENCE_ENDS)
+        if len(text) < LEAST_SHARE * prose:
+            outweighed = _content(texts, self.marginals(nodes, names_decide=False))
+            if len(text) < LEAST_SHARE * len(outweighed):
+                return outweighed
+        return text
+
+
+def _content(texts: list[tuple[int, str]], belief: list[float]) -> str:
+    blocks: list[list[str]] = []
+    last = None
+    for node, text in texts:
+        if belief[node] >= 0.5:
+            if node != last:
+                blocks.append([])
+            blocks[-1].append(text)
+        last = node
+    return " ".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
 def _labelled(nodes: list[Node]) -> list[int]:
@@ -207,7 +228,7 @@ def fit_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html")
     """
     marked = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where(
         F.lower("html").rlike(r"(?s)^(?!.*<article.*<article).*<article"))
-    share = min(1.0, MAX_TRAINING_PAGES / max(1, pages.count()))
+    share = min(1.0, MAX_TRAINING_PAGES / max(1, marked.count()))
     picked = marked.where(F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
