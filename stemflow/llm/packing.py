@@ -16,7 +16,9 @@ import os
 import string
 import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -32,6 +34,7 @@ END_ID = 1
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 CACHED_WORDS = 400_000    # words whose ids a task remembers
 PUNCTUATION = string.punctuation.encode()
+SEQUENCE_BITS = 20        # of a sequence's number that count it within its stretch
 RANKED_TOGETHER = 1_000   # pieces of one length that one task numbers at once, about
 
 PIECES = "doc_id long, doc_tokens long, start long, length long, ids_crc32 long, part_crcs array<long>"
@@ -271,3 +274,65 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (placed.where("sequence_id >= 0").unionByName(cut)
             .select(F.col("doc_id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens",
                     "sequence_id", "offset"))
+
+
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all groups that a worker process packs."""
+    return WordEncoder(tokenizer_file)
+
+
+def pack_together(pieces: list[tuple], window: int) -> list[tuple]:
+    """Pack pieces ``(document, its ids, start, ids)``, ids as bytes; adds sequence from 0 and offset to each.
+
+    Pieces without an exact filling are cut at powers of two and packed in a second round.
+    """
+    placed, following = [], 0
+    for last_round in (False, True):
+        alike = defaultdict(list)
+        for piece in pieces:
+            alike[len(piece[3]) // 4].append(piece)
+        plan, following = plan_windows({k: len(v) for k, v in alike.items()}, window, following, last_round)
+        pieces = []
+        for (length, rank, sequence, each, offset), then in zip(plan, [*plan[1:], (0, 0)]):
+            for nth, piece in enumerate(alike[length][rank:then[1] if then[0] == length else None]):
+                if sequence >= 0:
+                    placed.append((*piece, sequence + nth // each, offset + nth % each * length))
+                    continue
+                document, tokens, start, ids = piece
+                for size in powers_of(length):
+                    pieces.append((document, tokens, start, ids[:4 * size]))
+                    start, ids = start + size, ids[4 * size:]
+    return placed
+
+
+def pack_in_order(docs: DataFrame, stretch_col: str, id_col: str = "doc_id", text_col: str = "text",
+                  tokenizer_file: str = TOKENIZER, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+    """Pack documents so that sequences follow the order of ``stretch_col``; returns their token ids.
+
+    Only documents of one stretch share sequences, and a later stretch has
+    larger ``sequence_id``s. A stretch is packed by one task, so it should
+    hold some thousand documents; it must be a whole number from 0 to 2**42.
+    Returns what ``pack_documents`` does and ``ids``, and treats nulls, empty
+    texts, repeated rows and empty tables alike.
+    """
+    def pack(stretch: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        encoder, end, pieces = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes(), []
+        for document, text in zip(group.column("id").to_pylist(), group.column("text")):
+            ids = encoder.encode(text.as_py()) + end
+            pieces += [(document, len(ids) // 4, at // 4, ids[at:at + 4 * window])
+                       for at in range(0, len(ids), 4 * window)]
+        first = stretch[0].as_py() << SEQUENCE_BITS
+        rows = [(document, start, len(ids) // 4, zlib.crc32(ids), tokens, first + sequence, offset,
+                 np.frombuffer(ids, "<i4")) for document, tokens, start, ids, sequence, offset
+                in pack_together(pieces, window)]
+        types = [pa.int64()] * 7 + [pa.list_(pa.int32())]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                        names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+
+    return (docs.select(F.col(stretch_col).cast("long").alias("stretch"), F.col(id_col).cast("long").alias("id"),
+                        F.col(text_col).alias("text"))
+            .groupBy("stretch").applyInArrow(
+                pack, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
+                      "offset long, ids array<int>")
+            .withColumnRenamed("id", id_col))

@@ -222,3 +222,59 @@ def test_pipeline_stages_keep_their_promises(spark, odd, sf0001):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [*range(9), 10]
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0 and "sequence_id" in packed.columns
+
+
+def test_packing_in_order_keeps_stretches_apart_and_every_id(odd):
+    docs = odd.withColumn("stretch", F.coalesce(F.col("doc_id") % 3, F.lit(5)))
+    whole = {(r.doc_id, r.doc_tokens) for r in packing.pack_documents(odd).collect()}
+    found = packing.pack_in_order(docs, "stretch", window=64).collect()
+    assert {(r.doc_id, r.doc_tokens) for r in found} == whole
+    rows = Counter(r.doc_id for r in odd.collect())
+    sequences, held = {}, Counter()
+    for r in found:
+        assert r.sequence_id >> packing.SEQUENCE_BITS == (5 if r.doc_id is None else r.doc_id % 3)
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        held[r.doc_id] += r.length
+    assert held == {doc: rows[doc] * tokens for doc, tokens in whole}
+    for places in map(sorted, sequences.values()):
+        assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        total = sum(n for _, n in places)
+        assert total == 64 or total & total - 1 == 0
+
+
+def test_fullest_choice_equals_trying_all():
+    rng = random.Random(8)
+    for _ in range(300):
+        counts = {rng.randint(1, 20): rng.randint(1, 3) for _ in range(rng.randint(1, 5))}
+        capacity = rng.randint(1, 40)
+        sums = {0}
+        for length, n in counts.items():
+            sums = {s + k * length for s in sums for k in range(n + 1)}
+        chosen = packing.fullest(counts, capacity)
+        assert all(n <= counts[length] for length, n in chosen.items())
+        assert sum(k * n for k, n in chosen.items()) == max(s for s in sums if s <= capacity)
+
+
+def test_training_sequences_follow_the_curriculum(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "PACKED_TOGETHER", 100)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    mixed = corpus_pipeline.mix_by_weight(spark, docs, sf001)
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    place = {r.doc_id: i for i, r in enumerate(mixed.select("doc_id").collect())}
+    once = {r.doc_id for r in mixed.groupBy("doc_id").count().where("count = 1").collect()}
+    packed = corpus_pipeline.pack(spark, stored, sf001).where("start = 0").collect()
+    found = sorted((r.sequence_id, place[r.doc_id]) for r in packed if r.doc_id in once)
+    files = {}
+    for sequence, at in found:
+        files.setdefault(sequence >> packing.SEQUENCE_BITS, []).append(at)
+    stretches = [files[k] for k in sorted(files)]
+    assert len(stretches) > 1 and all(max(a) < min(b) for a, b in zip(stretches, stretches[1:]))
+
+
+def test_documents_that_share_an_id_are_mixed_apart(spark):
+    docs = spark.createDataFrame([(1, "one two", "a"), (1, "three", "a"), (None, "four five six", "a"), (None, "x", "a")],
+                                 "doc_id long, text string, source string")
+    assert {r.text for r in corpus_pipeline.mix_by_weight(spark, docs, "").collect()} == {
+        "one two", "three", "four five six", "x"}
