@@ -20,7 +20,7 @@ from stemflow.operators.lookups import attach_largest, enrich, farm_companies
 from stemflow.operators.rollup import PRODUCTION_TYPES, production_rows, rollup_by_hour_of_day
 from stemflow.plans import budget as budget_plan
 from stemflow.plans import estimates as estimate_plan
-from stemflow.plans import inbox, models, names, quality, summaries
+from stemflow.plans import inbox, labels, models, names, quality, summaries, warehouse
 from stemflow.plans import production, reports
 from stemflow.plans import products as product_plan
 from stemflow.session import scratch_database
@@ -109,6 +109,33 @@ def production_fact_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return _read_or_empty(spark, tables.fact, production.FACT_COLUMNS)
 
 
+def label_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge spellings of one label in the dimensions of a filled fact; each former member and where it went."""
+    _prepare(spark)
+    src = Sources(spark, folder)
+    db = scratch_database(spark, "label_merge")
+    tables = production.ProductionTables.in_database(db)
+    production.backfill(spark, src.stem_movements, src.farms, src.companies, src.geography, tables, BACKFILL_RUN_TS)
+    return labels.merge_labels(spark, tables, f"{db}.merged_labels")
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the whole empty warehouse in one run; the load log says what each table holds."""
+    _prepare(spark)
+    return warehouse.fill_warehouse(spark, Sources(spark, folder), scratch_database(spark, "warehouse"),
+                                    BUDGET_RUN_TS, BUDGET_YEARS)
+
+
+def product_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the flattened products across two loads of the variety master."""
+    s = Sources(spark, folder)
+    table = f"{scratch_database(spark, 'product_history')}.product_history"
+    for varieties, day in ((s.varieties, date(2024, 1, 1)), (s.varieties_next, date(2024, 7, 1))):
+        rows = product_plan.history_rows(varieties, s.products, s.product_masters, s.colours, s.colour_groups)
+        product_plan.load_history(spark, rows, table, day)
+    return spark.table(table).select(*product_plan.HISTORY_COLUMNS, "valid_from", "valid_to")
+
+
 def production_late_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the fact's hours that miss movements which arrived after their last load; what changed."""
     _prepare(spark)
@@ -498,6 +525,13 @@ def soil_moisture_by_farm(spark: SparkSession, folder: str) -> DataFrame:
                                f"{scratch_database(spark, 'soil')}.soil_rejects")
 
 
+def budget_upload_vs_system(spark: SparkSession, folder: str) -> DataFrame:
+    """What planners uploaded against the system budget, per ISO week, farm and master product."""
+    s = Sources(spark, folder)
+    return inbox.upload_vs_system(s.workbook_rows, s.budget_extract, s.farms, s.varieties, s.products,
+                                  s.product_masters)
+
+
 def inbox_ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured feed in one pass; returns each feed's table and row count."""
     db = scratch_database(spark, "inbox")

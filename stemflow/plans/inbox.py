@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from stemflow.functions.parse import integer_text, number_text
 from stemflow.operators import refresh
-from stemflow.operators.lookups import enrich
+from stemflow.operators.lookups import enrich, validated_parent
 from stemflow.operators.row_ids import number_rows
+from stemflow.plans.names import name_keys, resolve_keys, resolve_names
 from stemflow.sources import workbooks as wb
 
 UPLOAD_ORIGIN = "Usuario"
@@ -245,9 +246,8 @@ def directory_union(rows: DataFrame, feed: Feed = PPT,
                        F.col("row_num").alias("source_row"))
 
 
-def uploaded_budget_by_farm_week(rows: DataFrame, farms: DataFrame) -> DataFrame:
-    """Uploaded budget stems per ISO year, week and resolved farm."""
-    from stemflow.plans.names import resolve_names
+def uploaded_budget(rows: DataFrame, farms: DataFrame) -> DataFrame:
+    """Data rows of the latest uploaded budgets: ``year``, ``week``, ``product``, ``stems`` and resolved ``farm_id``."""
     latest = wb.latest_versions(feed_candidates(rows, PPT))
     status = wb.version_status(latest, PPT.sheet, 0, list(PPT.required))
     body = wb.data_rows(latest, status, PPT.sheet, 0)
@@ -256,8 +256,34 @@ def uploaded_budget_by_farm_week(rows: DataFrame, farms: DataFrame) -> DataFrame
         return wb.cell_under(F.col("header"), F.col("cells"), name)
 
     typed = body.select(integer_text(cell("idYear")).alias("year"),
-                        integer_text(cell("idSemana")).alias("week"),
+                        integer_text(cell("idSemana")).alias("week"), cell("Producto").alias("product"),
                         cell("Finca").alias("name"), number_text(cell("Tallos")).alias("stems"))
-    resolved = resolve_names(typed, "name", farms)
-    return (resolved.groupBy("year", "week", "farm_id")
+    return resolve_names(typed, "name", farms).drop("name")
+
+
+def uploaded_budget_by_farm_week(rows: DataFrame, farms: DataFrame) -> DataFrame:
+    """Uploaded budget stems per ISO year, week and resolved farm."""
+    return (uploaded_budget(rows, farms).groupBy("year", "week", "farm_id")
             .agg(F.sum("stems").alias("stems"), F.count(F.lit(1)).alias("rows")))
+
+
+def upload_vs_system(rows: DataFrame, system: DataFrame, farms: DataFrame, varieties: DataFrame,
+                     products: DataFrame, masters: DataFrame) -> DataFrame:
+    """Uploaded and system budget stems per ISO week, farm and master product, and their difference.
+
+    Typed products are resolved by either name of a master; the system
+    budget's varieties lead to theirs through the product. A side without the
+    group is NULL and counts as 0 in the difference.
+    """
+    typed = uploaded_budget(rows, farms).where("stems is not null")
+    typed = resolve_keys(typed, "product", name_keys(masters, ["master", "master_es"], "master_id"), "master_id")
+    of_product = validated_parent(products, "master_id", masters, "master_id")
+    of_variety = enrich(varieties, of_product, ["product_id"], {"master_id": "master_id"}, null_safe=False)
+    planned = enrich(system, of_variety, ["variety_id"], {"master_id": "master_id"}, null_safe=False)
+    keys = ["year", "week", "farm_id", "master_id"]
+    both = (typed.select(*keys, F.col("stems").alias("up"), F.lit(None).cast("bigint").alias("sys"))
+            .unionByName(planned.select(*keys, F.lit(None).cast("double").alias("up"), F.col("budget_stems").alias("sys"))))
+    totals = both.groupBy(*keys).agg(F.sum("up").alias("uploaded_stems"), F.sum("sys").alias("system_stems"))
+    zero = F.lit(0)
+    return totals.withColumn("difference", (F.coalesce("uploaded_stems", zero) - F.coalesce("system_stems", zero))
+                             .cast("double"))

@@ -62,18 +62,33 @@ def read_dimension(spark: SparkSession, table: str, id_col: str, label_col: str)
     return empty_dimension(spark, id_col, label_col)
 
 
+def aliases_of(table: str) -> str:
+    """Where the merged spellings of a label dimension are kept: ``old_id``, ``label``, ``new_id``."""
+    return f"{table}_aliases"
+
+
 def grow_dimension(spark: SparkSession, labels: DataFrame, label_col: str, table: str,
                    id_col: str, dim_label_col: str) -> DataFrame:
-    """Append the batch's unknown labels to a stored dimension; return the whole dimension."""
-    current = read_dimension(spark, table, id_col, dim_label_col)
-    fresh = new_members(labels, label_col, current, id_col, dim_label_col)
+    """Append the batch's unknown labels to a stored dimension; return the whole dimension.
+
+    Spellings merged into another member are known labels with that member's
+    id; the ids they once had are not given again.
+    """
+    current, merged, last = read_dimension(spark, table, id_col, dim_label_col), None, None
+    if refresh.table_exists(spark, aliases_of(table)):
+        aliases = spark.table(aliases_of(table))
+        merged = aliases.select(F.col("new_id").alias(id_col), F.col("label").alias(dim_label_col))
+        last = current.select(id_col).union(aliases.select("old_id")).agg(F.max(id_col)).first()[0]
+        current = current.unionByName(merged)
+    fresh = new_members(labels, label_col, current, id_col, dim_label_col, start_after=last)
     if not refresh.table_exists(spark, table):
         refresh.create_table(spark, fresh, table)
     else:
         with refresh.StagedTable(spark, fresh, table) as staged:
             if not staged.is_empty():
                 refresh.append(spark, staged.frame(), table)
-    return spark.table(table).select(id_col, dim_label_col)
+    members = spark.table(table).select(id_col, dim_label_col)
+    return members.unionByName(merged) if merged is not None else members
 
 
 def shape_fact(hourly: DataFrame, farms: DataFrame, companies: DataFrame, geography: DataFrame,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,6 +124,42 @@ def load_product_dimension(spark: SparkSession, varieties: DataFrame, products:
     refresh.overwrite(spark, orphans.select("variety_id"), orphans_table)
 
 
+HISTORY_COLUMNS = ["variety_id", "variety", "product_id", "product", "master_id", "master", "colour", "colour_group",
+                   "colour_class", "active", "dyed", "breeder_nit", "owner", "owner_since"]
+
+
+def history_rows(varieties: DataFrame, products: DataFrame, masters: DataFrame, colours: DataFrame,
+                 colour_groups: DataFrame) -> DataFrame:
+    """The flattened attributes whose changes are kept, one row per variety."""
+    flat = flatten_snowflake(varieties, products, masters, colours, colour_groups)
+    return flat.withColumn("product_id", F.col("p_product_id")).withColumns({
+        "colour_class": red_spray_class("product", "colour"), "active": flag_as_int("active"),
+        "dyed": flag_as_int("dyed")}).select(*HISTORY_COLUMNS)
+
+
+def load_history(spark: SparkSession, rows: DataFrame, table: str, load_date: date) -> None:
+    """Bring a table of all versions up to a full load of ``rows``.
+
+    A version holds from the load that first shows its values (``valid_from``)
+    until the one that shows others or lacks the variety (``valid_to``, null
+    while current). Only varieties that changed are read again and rewritten,
+    so loading the same rows twice changes nothing.
+    """
+    opened = rows.withColumns({"valid_from": F.lit(load_date), "valid_to": F.lit(None).cast("date")})
+    if not refresh.table_exists(spark, table):
+        refresh.create_keyed_table(spark, opened, table, ["variety_id"])
+        return
+    stored = spark.table(table).drop(refresh.KEY_BUCKET)
+    held = F.struct(*HISTORY_COLUMNS)
+    before = stored.where("valid_to is null").select(F.col("variety_id").alias("id"), held.alias("old"))
+    now = rows.select(F.col("variety_id").alias("id"), held.alias("new"))
+    changed = before.join(now, "id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        F.col("id").alias("variety_id"))
+    closed = stored.withColumn("valid_to", F.coalesce("valid_to", F.lit(load_date))).where("valid_from < valid_to")
+    renewed = closed.unionByName(opened).join(changed, "variety_id", "left_semi")
+    refresh.replace_keys(spark, renewed, table, ["variety_id"])
+
+
 DRIFTING = ["variety", "product_id", "colour_id", "colour_group_id", "active", "breeder_nit", "dyed", "owner",
             "owner_since"]
 

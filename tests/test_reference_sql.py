@@ -69,6 +69,10 @@ JOB_FOR = {
     "production_late_repair": jobs.production_late_repair,
     "postharvest_peak_query": jobs.postharvest_peak_query,
     "soil_moisture_by_farm": jobs.soil_moisture_by_farm,
+    "budget_upload_vs_system": jobs.budget_upload_vs_system,
+    "label_dimension_merge": jobs.label_dimension_merge,
+    "product_dimension_history": jobs.product_dimension_history,
+    "warehouse_refresh": jobs.warehouse_refresh,
 }
 
 
