@@ -2,11 +2,15 @@
 
 Texts with equal sets form one class, which one member represents from then
 on. Bands of minima put similar representatives into common buckets; buckets
-that share members form a group. Inside a group the low bits of the minima,
-packed into bit planes, estimate each pair's similarity by bit counts, and
-what may reach the threshold is compared exactly. Large groups are cut into
-tiles, each pair of tiles being one unit of work, and a unit reports only as
-many links as it needs to connect its members, never all pairs.
+that share members form a group. Passages that many texts share can chain them
+into one huge group, which is then parted bucket by bucket: only members whose
+packed bits look similar enough stay together, before any text is fetched.
+
+Inside a group the low bits of the minima, packed into bit planes, estimate
+each pair's similarity by bit counts, and what may reach the threshold is
+compared exactly. Large groups are cut into tiles, each pair of tiles being one
+unit of work, and a unit reports only as many links as it needs to connect its
+members, never all pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ BITS = 2                 # low bits kept of each minimum
 ESTIMATE_SLACK = 6.0     # standard errors by which an estimate may fall short of the threshold
 TILE_TEXTS = 512         # a unit compares at most about two tiles of so many texts
 TILE_SHINGLES = 400_000  # or of so many shingles
+TILE_PRINTS = 4_096      # the same for units that compare packed bits only
 
 FINGERPRINT = "id long, n_shingles long, set_a long, set_b long, bands array<long>, planes binary"
 
@@ -116,7 +121,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = (prints.where("n_shingles > 0 and id is not null")
                .join(classes, ["set_a", "set_b"]).where("id = class_id")
                .select("id", "n_shingles", "bands", "planes"))
-    links = confirmed_links(docs, id_col, text_col, words, threshold, candidate_groups(members))
+    links = confirmed_links(docs, id_col, text_col, words, threshold,
+                            candidate_groups(members, threshold))
     roots = connected_components(links).toDF("class_id", "root")
     whole = classes.join(roots, "class_id", "left").select(
         "set_a", "set_b", F.coalesce("root", "class_id").alias("root"))
@@ -127,18 +133,108 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.col("id").eqNullSafe(component).alias("kept")))
 
 
-def candidate_groups(members: DataFrame) -> DataFrame:
+def candidate_groups(members: DataFrame, threshold: float) -> DataFrame:
     """Members that share a bucket with another, with the group their buckets connect.
 
     ``members`` has ``id``, ``n_shingles``, ``bands`` and ``planes``. A bucket
-    links its members to the smallest one only, however many there are.
+    links its members to the smallest one only, however many there are. Groups
+    of more than ``TILE_TEXTS`` are parted by ``likely_links``.
     """
     banded = members.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = buckets.where("first < last").select("band", "first")
     groups = connected_components(banded.join(shared, "band"), "id", "first")
     groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
-    return members.select("id", "n_shingles", "planes").dropDuplicates(["id"]).join(groups, "id")
+    prints = members.select("id", "n_shingles", "planes").dropDuplicates(["id"])
+    huge = groups.groupBy("group").agg(F.count("id").alias("n")).where(F.col("n") > TILE_TEXTS).select("group")
+    if not huge.isEmpty():
+        chained = groups.join(huge, "group", "left_semi").select("id")
+        in_buckets = banded.join(shared, "band", "left_semi").join(chained, "id").join(prints, "id")
+        parted = connected_components(likely_links(in_buckets, threshold))
+        parted = parted.union(parted.select("component", "component").distinct()).toDF("id", "group")
+        groups = groups.join(huge, "group", "left_anti").select("id", "group").union(parted)
+    return prints.join(groups, "id")
+
+
+def likely_links(in_buckets: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect members of a bucket whose packed bits may reach the threshold.
+
+    ``in_buckets`` has a row with ``id``, ``n_shingles`` and ``planes`` for
+    each ``band`` a member is in. All are compared with the bucket's first
+    member; near copies of each other are all connected by that. Only members
+    unlike it are compared with the rest of their bucket.
+    """
+    minima = band_count(threshold) * BAND_ROWS
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                sizes, others = (batch.column(c).to_numpy() for c in ("n_shingles", "first_size"))
+                own, first = (_stacked(batch.column(c).to_pylist()) for c in ("planes", "first_planes"))
+                alike = may_reach(sizes, own, others, first, threshold, minima)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(alike)],
+                                                 names=[*batch.schema.names[:5], "alike"])
+
+    firsts = in_buckets.groupBy("band").agg(
+        F.min(F.struct("id", "n_shingles", "planes")).alias("first"), F.count("id").alias("n")).select(
+        "band", "n", F.col("first.id").alias("first_id"), F.col("first.n_shingles").alias("first_size"),
+        F.col("first.planes").alias("first_planes"))
+    seen = (in_buckets.join(firsts, "band")
+            .select("id", "band", "n_shingles", "planes", "first_id", "first_size", "first_planes")
+            .mapInArrow(compared, "id long, band long, n_shingles long, planes binary, first_id long, alike boolean")
+            .checkpoint())
+    mixed_buckets = seen.groupBy("band").agg(F.count("id").alias("n"), F.count_if(~F.col("alike")).alias("unlike")).where(
+        "n > 2 and unlike > 0").select("band", F.ceil(F.col("n") / TILE_PRINTS).cast("int").alias("tiles"))
+    units = (seen.join(mixed_buckets, "band").withColumn("tile", F.pmod(F.hash("id"), "tiles"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select(F.xxhash64("band", F.least("tile", "with"), F.greatest("tile", "with")).alias("unit"),
+                     "id", "n_shingles", "planes", "alike", "tile"))
+
+    def in_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _units(batches):
+            links = _likely_links_of_unit(rows, threshold, minima)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
+
+    rest = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(in_units, "a long, b long")
+    return seen.where("alike and id != first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b")).union(rest)
+
+
+def _stacked(planes: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(planes), np.uint8).reshape(len(planes), -1)
+
+
+def _slack(threshold: float, minima: int) -> float:
+    """How far an estimate may fall short of a pair's similarity at the threshold."""
+    chance = 2.0 ** -BITS
+    agree = threshold * (1 - chance) + chance
+    return ESTIMATE_SLACK * math.sqrt(agree * (1 - agree) / minima) / (1 - chance)
+
+
+def may_reach(sizes: np.ndarray, planes: np.ndarray, size: np.ndarray, one: np.ndarray, threshold: float,
+              minima: int) -> np.ndarray:
+    """Whether set sizes and packed bits leave room for a similarity at the threshold."""
+    fits = np.minimum(sizes, size) * 10_000 >= round(threshold * 10_000) * np.maximum(sizes, size)
+    return fits & (estimated_similarity(planes, one, minima) >= threshold - _slack(threshold, minima))
+
+
+def _likely_links_of_unit(rows: list[dict], threshold: float, minima: int) -> list[tuple[int, int]]:
+    """Enough likely links to connect a unit's members; those like the bucket's first one are connected already."""
+    ids, sizes = [row["id"] for row in rows], np.array([row["n_shingles"] for row in rows])
+    tiles, planes = np.array([row["tile"] for row in rows]), _stacked([row["planes"] for row in rows])
+    alike = np.array([row["alike"] for row in rows])
+    across = len(set(tiles.tolist())) > 1
+    root = np.where(alike, -1, np.arange(len(rows)))
+    links = []
+    for i in np.flatnonzero(~alike).tolist():
+        others = np.flatnonzero((root != root[i]) & (tiles != tiles[i]) if across else root != root[i])
+        if not len(others):
+            continue
+        for j in others[may_reach(sizes[others], planes[others], sizes[i], planes[i], threshold, minima)].tolist():
+            if root[i] != root[j]:
+                links.append((ids[i], ids[j]))
+                root[root == root[i]] = root[j]
+    return links
 
 
 def confirmed_links(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float,
@@ -204,9 +300,7 @@ def _links_of_unit(rows: list[dict], words: int, threshold: float,
     sets = [set(shingle_set(row["text"], words).tolist()) for row in rows]
     sizes = np.array([len(s) for s in sets])
     across = len(set(tiles.tolist())) > 1
-    chance = 2.0 ** -BITS
-    agree = threshold * (1 - chance) + chance
-    slack = ESTIMATE_SLACK * math.sqrt(agree * (1 - agree) / minima) / (1 - chance)
+    slack = _slack(threshold, minima)
     # percentages as integers keep the comparison exact
     needed = round(threshold * 10_000)
     root = np.arange(len(rows))
