@@ -3,8 +3,8 @@
 Texts with equal sets form one class, which one member represents from then
 on. Bands of minima put similar representatives into common buckets; buckets
 that share members form a group. Passages that many texts share can chain them
-into one huge group, which is then parted bucket by bucket: only members whose
-packed bits look similar enough stay together, before any text is fetched.
+into one huge group; on request it is parted bucket by bucket first: only
+members whose packed bits look similar enough then stay together.
 
 Inside a group the low bits of the minima, packed into bit planes, estimate
 each pair's similarity by bit counts, and what may reach the threshold is
@@ -101,7 +101,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int,
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = 5, threshold: float = 0.8) -> DataFrame:
+                    words: int = 5, threshold: float = 0.8, part_above: int | None = None) -> DataFrame:
     """One row per input row: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
 
     Texts whose sets of distinct ``words``-word shingles have a Jaccard
@@ -109,6 +109,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id reachable over links and ``kept`` marks the row holding it.
     Words are runs of anything but ASCII white space, A-Z read as a-z.
 
+    With ``part_above``, candidate groups of more texts are parted by packed
+    bits before their texts are fetched. The result is the same; it takes some
+    more shuffles and pays where long passages recur in very many texts.
+
     Null, empty and blank texts have no shingles and stay alone. Repeated
     rows get equal results. A row without an id joins its component without
     lending it an id. Other columns, whatever their names, are ignored; an
@@ -122,7 +126,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .join(classes, ["set_a", "set_b"]).where("id = class_id")
                .select("id", "n_shingles", "bands", "planes"))
     links = confirmed_links(docs, id_col, text_col, words, threshold,
-                            candidate_groups(members, threshold))
+                            candidate_groups(members, threshold, part_above))
     roots = connected_components(links).toDF("class_id", "root")
     whole = classes.join(roots, "class_id", "left").select(
         "set_a", "set_b", F.coalesce("root", "class_id").alias("root"))
@@ -133,12 +137,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.col("id").eqNullSafe(component).alias("kept")))
 
 
-def candidate_groups(members: DataFrame, threshold: float) -> DataFrame:
+def candidate_groups(members: DataFrame, threshold: float, part_above: int | None = None) -> DataFrame:
     """Members that share a bucket with another, with the group their buckets connect.
 
     ``members`` has ``id``, ``n_shingles``, ``bands`` and ``planes``. A bucket
     links its members to the smallest one only, however many there are. Groups
-    of more than ``TILE_TEXTS`` are parted by ``likely_links``.
+    of more than ``part_above`` members are parted by ``likely_links``.
     """
     banded = members.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -146,8 +150,8 @@ def candidate_groups(members: DataFrame, threshold: float) -> DataFrame:
     groups = connected_components(banded.join(shared, "band"), "id", "first")
     groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
     prints = members.select("id", "n_shingles", "planes").dropDuplicates(["id"])
-    huge = groups.groupBy("group").agg(F.count("id").alias("n")).where(F.col("n") > TILE_TEXTS).select("group")
-    if not huge.isEmpty():
+    if part_above:
+        huge = groups.groupBy("group").agg(F.count("id").alias("n")).where(F.col("n") > part_above).select("group")
         chained = groups.join(huge, "group", "left_semi").select("id")
         in_buckets = banded.join(shared, "band", "left_semi").join(chained, "id").join(prints, "id")
         parted = connected_components(likely_links(in_buckets, threshold))

@@ -29,14 +29,13 @@ def some_texts() -> list[str]:
 
 @pytest.mark.parametrize("tile", [100_000, 4])
 def test_a_common_template_does_not_hold_texts_together(spark, monkeypatch, tile):
-    monkeypatch.setattr(nd, "TILE_TEXTS", 20)
     monkeypatch.setattr(nd, "TILE_PRINTS", tile)
     texts = some_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups = []
     plain = nd.confirmed_links
     monkeypatch.setattr(nd, "confirmed_links", lambda *a: (groups.append(a[-1]), plain(*a))[1])
-    found = {r.doc_id: r.component_id for r in nd.near_duplicates(docs).collect()}
+    found = {r.doc_id: r.component_id for r in nd.near_duplicates(docs, part_above=20).collect()}
 
     sets = [set(shingle_set(text, 5).tolist()) for text in texts]
     root = list(range(len(texts)))
