@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     end = np.array([end_id], "<u4").tobytes()
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             out = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -278,7 +278,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 @cache
 def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for all groups that a worker process packs."""
+    """One encoder for all tasks of a worker process, which keeps the words it has met."""
     return WordEncoder(tokenizer_file)
 
 
