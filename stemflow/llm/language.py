@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stemflow.session import work_root
+
 TEXTS_PER_LANGUAGE = 500   # texts to learn each language from, about; the same ones on every run
 DIMENSIONS = 4096          # letter triples are hashed to so many
 CENTROIDS = 4              # per language
@@ -87,14 +89,16 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Learn from the rows of ``docs`` that name a language.
 
     About ``TEXTS_PER_LANGUAGE`` texts of each are used, picked by a hash of
-    their id. Rows without a language, or whose text has no letter, are left
-    out. Without any row to learn from, all texts are of unknown language.
+    their id; equal ones count once. Rows without a language, or whose text
+    has no letter, are left out. Without any row to learn from, all texts are
+    of unknown language. Each language is clustered by one task, and only
+    its centroids reach the driver.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.col(lang_col).cast("string").alias("lang")).where("lang is not null and text is not null")
     shares = named.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = named.join(F.broadcast(shares), "lang").where(draw < F.col("share"))  # one row per language
+    picked = named.join(shares, "lang").where(draw < F.col("share"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,22 +107,40 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())],
                                              names=["lang", "counts"])
 
-    rows = sorted((r for r in picked.select("lang", "text").mapInArrow(vectors, "lang string, counts binary")
-                   .collect() if r["counts"]), key=lambda r: (r["lang"], bytes(r["counts"])))
-    if not rows:
-        return LanguageModel([], np.empty((0, DIMENSIONS)), np.empty(0), np.ones(DIMENSIONS))
-    counts = np.array([np.frombuffer(r["counts"], np.uint16) for r in rows], dtype=np.float32)
-    lang = np.array([r["lang"] for r in rows])
-    rarity = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
-    counts = _unit(np.log1p(counts) * rarity)
-    languages, centroids, usual = [], [], []
-    for name in sorted(set(lang.tolist())):
-        own = counts[lang == name]
-        found = _clustered(own, CENTROIDS)
-        languages += [name] * len(found)
-        centroids.append(found)
-        usual += [float(np.quantile((own @ found.T).max(axis=1), USUAL)) / 2] * len(found)
-    return LanguageModel(languages, np.concatenate(centroids), np.array(usual), rarity)
+    work_root(docs.sparkSession)
+    known = (picked.select("lang", "text").mapInArrow(vectors, "lang string, counts binary")
+             .where("counts is not null").distinct().checkpoint())
+
+    def texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many texts of a partition each hashed triple occurs."""
+        held = np.zeros(DIMENSIONS, dtype=np.int64)
+        for batch in batches:
+            held += (_unpacked(batch.column(0)) > 0).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS)), pa.array(held)], names=["triple", "n"])
+
+    held = np.zeros(DIMENSIONS)
+    for row in (known.select("counts").mapInArrow(texts_with, "triple long, n long")
+                .groupBy("triple").agg(F.sum("n").alias("n")).collect()):   # at most one row per hashed triple
+        held[row["triple"]] = row["n"]
+    rarity = np.log((1 + known.count()) / (1 + held)) + 1
+
+    def clustered(texts: pa.Table) -> pa.Table:
+        counts = _unpacked(texts["counts"].sort())
+        rows = _unit(np.log1p(counts) * rarity)
+        found = _clustered(rows, CENTROIDS)
+        usual = float(np.quantile((rows @ found.T).max(axis=1), USUAL))
+        return pa.table({"lang": texts["lang"].slice(0, 1).to_pylist() * len(found), "number": np.arange(len(found)),
+                         "usual": np.full(len(found), usual), "centroid": [row.tobytes() for row in found]})
+
+    found = sorted(known.groupBy("lang").applyInArrow(
+        clustered, "lang string, number long, usual double, centroid binary").collect())
+    centroids = np.frombuffer(b"".join(r["centroid"] for r in found), np.float64).reshape(-1, DIMENSIONS)
+    return LanguageModel([r["lang"] for r in found], centroids, np.array([r["usual"] for r in found]), rarity)
+
+
+def _unpacked(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Packed triple counts as the rows of a matrix."""
+    return np.frombuffer(b"".join(counts.to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.float64)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stemflow.session import work_root
+
 MAX_TRAINING_TEXTS = 20_000   # labelled texts used for fitting, about; the same ones on every run
-MAX_WORDS = 50_000            # words with a score of their own; the most telling ones
 PRIOR_TEXTS = 100.0           # weight of the Dirichlet prior, in texts
 CERTAINTY = 1.5               # standard errors taken off each word's log-odds
 WORD_COST = 0.1               # what every word costs a segment
@@ -97,6 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     scores next to 0.
     """
     spark = docs.sparkSession
+    work_root(spark)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
         .where("id is not null and label in (0, 1)")
     share = min(1.0, MAX_TRAINING_TEXTS / max(1, known.count()))
@@ -120,16 +122,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  pa.array(list(found.values()), pa.int64())], names=["word", "kind", "n"])
 
     of_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)]
-    counts = texts.mapInArrow(count_words, "word binary, kind int, n long").groupBy("word").agg(*of_kind)
-    # only words found mostly in toxic texts can score, so the others never leave the executors
-    telling = F.col("n2") + F.col("n3")
-    rows = (counts.where((telling >= 2) | (F.length("word") == 0))
-            .orderBy(F.length("word") > 0, (telling / (F.col("n0") + F.col("n1") + 1)).desc(),
-                     telling.desc(), "word").limit(MAX_WORDS).collect())
-    if not rows or len(rows[0]["word"]) or not (rows[0].n0 + rows[0].n1 and rows[0].n2 + rows[0].n3):
+    counts = (texts.mapInArrow(count_words, "word binary, kind int, n long").groupBy("word").agg(*of_kind)
+              .checkpoint())
+    totals = counts.where(F.length("word") == 0).first()
+    if not totals or not (totals.n0 + totals.n1 and totals.n2 + totals.n3):
         return ToxicityModel({})
-    totals = rows[0]
-    table = [(bytes(r.word), r.n0, r.n1, r.n2, r.n3) for r in rows[1:]]
+    # only words commoner in toxic than in clean texts can score, so the others never leave the executors
+    commoner = [toxic * F.lit(in_clean) > clean * F.lit(in_toxic) for toxic, clean, in_toxic, in_clean in (
+        (F.col("n2"), F.col("n0"), totals.n2, totals.n0),
+        (F.col("n2") + F.col("n3"), F.col("n0") + F.col("n1"), totals.n2 + totals.n3, totals.n0 + totals.n1))]
+    telling = (F.col("n2") + F.col("n3") >= 2) & (commoner[0] | commoner[1]) & (F.length("word") > 0)
+    table = [(bytes(r.word), r.n0, r.n1, r.n2, r.n3) for r in counts.where(telling).orderBy("word").collect()]
     training = ToxicityModel(_word_scores([(w, c, t) for w, c, _, t, _ in table], totals.n0, totals.n2))
     sent = spark.sparkContext.broadcast(training)
 

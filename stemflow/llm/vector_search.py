@@ -5,6 +5,9 @@ half make many cells. For each query a heap visits the pairs of centroids
 from the nearest on, until their cells hold the share of all vectors that is
 to be looked at; those are then compared exactly. Nearness is the inner
 product, hence the distance of a centroid is its inner product taken negative.
+
+Vectors are stored by cell: neighbouring small cells share a block, large ones
+are cut into several. A query is sent only to the blocks of cells it visits.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ CENTROIDS = 64              # per half
 VISITED_SHARE = 0.5         # share of all vectors to compare each query with
 VISITED_AT_LEAST = 2_000    # and their number, if there are so many
 BLOCK_VECTORS = 4_096       # vectors and queries that meet in one task, about
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 16_384
+SCORED_TOGETHER = 256       # queries that a task compares with its block at once
+LEEWAY = 1e-9               # rounding allowed for between two ways of summing one product, relative
 
 
 def fit_halves(vectors: np.ndarray, count: int = CENTROIDS) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +75,51 @@ def reach(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: int)
     return distance
 
 
+def stored_blocks(held: np.ndarray, left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First block of every cell, and the number of blocks it is dealt out to.
+
+    Cells are taken in an order in which neighbours have similar centroids.
+    A block is closed when the next cell would take it over ``size`` vectors;
+    a cell with more than that gets blocks of its own.
+    """
+    along = [np.argsort(_leading(half), kind="stable") for half in (left, right)]
+    counts = held.ravel()
+    tiles = np.maximum(1, -(-counts // size))
+    first, block, filled = np.zeros(len(counts), dtype=np.int64), 0, 0
+    for cell in (along[0][:, None] * len(right) + along[1]).ravel().tolist():
+        if filled and filled + counts[cell] > size:
+            block, filled = block + 1, 0
+        first[cell] = block
+        filled += counts[cell]
+        if tiles[cell] > 1:
+            block, filled = block + int(tiles[cell]), 0
+    return first, tiles
+
+
+def _leading(centroids: np.ndarray) -> np.ndarray:
+    """Where centroids lie along the direction in which they differ most."""
+    centred = centroids - centroids.mean(axis=0)
+    return centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1]
+
+
+def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray,
+                     visited: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``queries`` and ``x`` for the ``k`` best pairs of each query, with their exact scores.
+
+    One matrix product finds the pairs that may be among the best, and only
+    their scores are summed anew, in an order that no block changes.
+    """
+    rough = np.where(visited & (query_ids[:, None] != ids), queries @ x.T, -np.inf)
+    least = np.partition(rough, -k, axis=1)[:, -k] if len(x) > k else np.full(len(queries), -np.inf)
+    slack = LEEWAY * np.linalg.norm(queries, axis=1) * np.linalg.norm(x, axis=1).max()
+    query, row = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
+    scores = (x[row] * queries[query]).sum(axis=1)
+    order = np.lexsort((ids[row], -scores, query))
+    query, row, scores = query[order], row[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], row[best], scores[best]
+
+
 def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest of ``rows`` found for each query: ``query_id``, ``rank``, ``id_col``, ``score``.
@@ -111,49 +161,59 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: st
     held = np.zeros(len(left) * len(right), dtype=np.int64)
     for row in index.groupBy("cell").count().collect():   # at most one row per pair of centroids
         held[row["cell"]] = row["count"]
+    first_block, tiles = stored_blocks(held, left, right, BLOCK_VECTORS)
+    filled = held > 0
     held = held.reshape(len(left), len(right))
     wanted = max(VISITED_AT_LEAST, int(VISITED_SHARE * total))
 
     def aimed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query with the distance it looks up to and the blocks of the cells within."""
         for batch in batches:
-            if len(batch):
-                x = matrix(batch.column(1))
-                first, second = -x[:, :cut] @ left.T, -x[:, cut:] @ right.T
-                limits = [reach(a, b, held, wanted) for a, b in zip(first, second)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limits, pa.float64())],
-                                                 names=["id", "vector", "reach"])
-
-    asked = single(queries).where(F.size("vector") == size).mapInArrow(aimed, f"id long, vector {kind}, reach double")
-    asked = asked.checkpoint()
-    blocks = -(-total // BLOCK_VECTORS)
+            if not len(batch):
+                continue
+            x = matrix(batch.column(1))
+            limits, blocks = [], []
+            for first, second in zip(-x[:, :cut] @ left.T, -x[:, cut:] @ right.T):
+                leeway = LEEWAY * (np.abs(first).max() + np.abs(second).max())
+                limits.append(reach(first, second, held, wanted) + leeway)
+                cells = np.flatnonzero(((first[:, None] + second) <= limits[-1]).ravel() & filled)
+                ends = np.zeros(int((first_block + tiles).max()) + 1, dtype=np.int64)
+                np.add.at(ends, first_block[cells], 1)
+                np.add.at(ends, first_block[cells] + tiles[cells], -1)
+                blocks.append(np.flatnonzero(ends.cumsum() > 0))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(limits, pa.float64()), pa.array(blocks, pa.list_(pa.int64()))],
+                names=["id", "vector", "reach", "blocks"])
+
+    asked = single(queries).where(F.size("vector") == size).mapInArrow(
+        aimed, f"id long, vector {kind}, reach double, blocks array<long>").checkpoint()
     groups = max(1, -(-asked.count() // BLOCK_QUERIES))
-
-    def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return (table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long")))))
+    group = F.pmod(F.xxhash64("id"), F.lit(groups))
+    places = spark.createDataFrame(
+        pa.table({"cell": pa.array(np.arange(len(tiles)), pa.int32()), "first_block": first_block, "tiles": tiles}))
+    stored = (index.join(F.broadcast(places), "cell")   # one row per pair of centroids
+              .withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("id"), F.col("tiles")))
+              .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+              .select("id", "vector", "cell", "block", "group"))
+    sent = asked.select("id", "vector", "reach", F.explode("blocks").alias("block"), group.alias("group"))
 
     def compared(asked: pa.Table, stored: pa.Table) -> pa.Table:
         out = []
         if len(asked) and len(stored):
             ids, x = stored["id"].to_numpy(), matrix(stored["vector"])
-            cells = stored["cell"].to_numpy()
-            one, two = cells // len(right), cells % len(right)
-            queries = matrix(asked["vector"])
-            first, second = -queries[:, :cut] @ left.T, -queries[:, cut:] @ right.T
-            for at, (query, limit) in enumerate(zip(asked["id"].to_pylist(), asked["reach"].to_pylist())):
-                near = np.flatnonzero((first[at, one] + second[at, two] <= limit) & (ids != query))
-                scores = (x[near] * queries[at]).sum(axis=1)
-                if len(near) > k:
-                    least = np.partition(scores, -k)[-k]
-                    near, scores = near[scores >= least], scores[scores >= least]
-                best = np.lexsort((ids[near], -scores))[:k]
-                out.append((np.full(len(best), query), ids[near[best]], scores[best]))
+            one, two = np.divmod(stored["cell"].to_numpy(), len(right))
+            for at in range(0, len(asked), SCORED_TOGETHER):
+                some = asked.slice(at, SCORED_TOGETHER)
+                queries, query_ids = matrix(some["vector"]), some["id"].to_numpy()
+                first, second = -queries[:, :cut] @ left.T, -queries[:, cut:] @ right.T
+                visited = first[:, one] + second[:, two] <= some["reach"].to_numpy()[:, None]
+                query, row, scores = nearest_in_block(queries, query_ids, x, ids, visited, k)
+                out.append((query_ids[query], ids[row], scores))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.empty(0)] * 3
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    found = (dealt(asked, "group", groups, "block", blocks).groupBy("group", "block")
-             .cogroup(dealt(index, "block", blocks, "group", groups).groupBy("group", "block"))
+    found = (sent.groupBy("group", "block").cogroup(stored.groupBy("group", "block"))
              .applyInArrow(compared, "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -120,3 +120,38 @@ def test_vector_duplicates_equal_brute_force(vectors, monkeypatch, tile):
     assert [got[i].component_id for i in range(900)] == component.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 906))
     assert vector_duplicates(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [3, 40, 4096])
+def test_search_with_ties_repeated_rows_and_one_crowded_cell(spark, monkeypatch, size):
+    """Whatever the size of a block, all rows are seen when all are to be visited."""
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", size)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    x = np.random.default_rng(3).integers(-2, 3, size=(90, 6)).astype(float)
+    x[30:60] = x[0] = [1, 2, 0, 1, -1, 2]
+    rows = [(i, row.tolist()) for i, row in enumerate(x)]
+    frame = spark.createDataFrame(rows + rows[:10], "vec_id long, embedding array<double>")
+    got = nearest_vectors(frame, frame.where("vec_id % 4 = 0"), k=20).collect()
+    usable = [i for i in range(90) if x[i].any()]
+    want = {(q, rank, i, float(x[q] @ x[i])) for q in usable if q % 4 == 0 for rank, i in enumerate(
+        sorted((i for i in usable if i != q), key=lambda i: (-(x[q] @ x[i]), i))[:20], start=1)}
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_a_query_meets_only_the_blocks_of_cells_it_visits():
+    held = np.array([[3, 0, 2], [25, 1, 1], [4, 4, 4]])
+    left, right = np.array([[0.0, 0], [1, 0], [2, 0]]), np.array([[0.0], [1], [2]])
+    first, tiles = vector_search.stored_blocks(held, left, right, 10)
+    assert tiles.reshape(3, 3)[1, 0] == 3 and tiles.sum() == 11
+    filled = np.zeros(int((first + tiles).max()))
+    for cell, count in enumerate(held.ravel()):
+        filled[first[cell]:first[cell] + tiles[cell]] += count / tiles[cell]
+    assert filled.max() <= 10 and filled.sum() == held.sum()
+
+
+def test_vectors_sharing_an_id_keep_their_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 2.0], 0), (3, [1.0, 1.0], 0), (None, [1.0, 0.0], 0)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vector_duplicates(frame).collect()
+    assert len(got) == len(rows)
+    assert {(r.vec_id, r.component_id) for r in got} == {(1, 1), (2, 1), (3, 3), (None, None)}
