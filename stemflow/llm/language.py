@@ -23,6 +23,7 @@ TEXTS_PER_LANGUAGE = 500   # texts to learn each language from, about; the same
 DIMENSIONS = 4096          # letter triples are hashed to so many
 CENTROIDS = 4              # per language
 USUAL = 0.001              # share of the learned texts that may lie beyond the distance of rejection
+LANGUAGES_SENT = 100_000   # up to so many, every task gets the whole list of languages; more are joined by shuffle
 UNKNOWN = "und"
 
 
@@ -94,9 +95,12 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     of unknown language. Each language is clustered by one task, and only
     its centroids reach the driver.
     """
+    work_root(docs.sparkSession)
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.col(lang_col).cast("string").alias("lang")).where("lang is not null and text is not null")
-    shares = named.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count(F.lit(1))).alias("share"))
+    shares = named.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count(F.lit(1))).alias("share")).checkpoint()
+    if shares.count() <= LANGUAGES_SENT:
+        shares = F.broadcast(shares)
     draw = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     picked = named.join(shares, "lang").where(draw < F.col("share"))
 
@@ -107,7 +111,6 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())],
                                              names=["lang", "counts"])
 
-    work_root(docs.sparkSession)
     known = (picked.select("lang", "text").mapInArrow(vectors, "lang string, counts binary")
              .where("counts is not null").distinct().checkpoint())
 
