@@ -1,16 +1,16 @@
 """Near-duplicate texts by b-bit MinHash, with every link confirmed on whole shingle sets.
 
 Texts with equal sets form one class, which one member represents from then
-on. Bands of minima put similar representatives into common buckets; buckets
-that share members form a group. Passages that many texts share can chain them
-into one huge group; on request it is parted bucket by bucket first: only
-members whose packed bits look similar enough then stay together.
-
-Inside a group the low bits of the minima, packed into bit planes, estimate
-each pair's similarity by bit counts, and what may reach the threshold is
-compared exactly. Large groups are cut into tiles, each pair of tiles being one
-unit of work, and a unit reports only as many links as it needs to connect its
-members, never all pairs.
+on. Bands of minima put similar representatives into common buckets. The low
+bits of the minima, packed into bit planes, estimate similarities inside each
+bucket by bit counts before any text is fetched. Only what may reach the
+threshold stays together in a group, so passages that many texts share don't
+chain them into huge groups.
+
+Inside a group, pairs that may reach the threshold are compared exactly. Large
+buckets and groups are cut into tiles, each pair of tiles being one unit of
+work, and a unit reports only as many links as it needs to connect its members,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int,
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = 5, threshold: float = 0.8, part_above: int | None = None) -> DataFrame:
+                    words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per input row: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
 
     Texts whose sets of distinct ``words``-word shingles have a Jaccard
@@ -109,10 +109,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id reachable over links and ``kept`` marks the row holding it.
     Words are runs of anything but ASCII white space, A-Z read as a-z.
 
-    With ``part_above``, candidate groups of more texts are parted by packed
-    bits before their texts are fetched. The result is the same; it takes some
-    more shuffles and pays where long passages recur in very many texts.
-
     Null, empty and blank texts have no shingles and stay alone. Repeated
     rows get equal results. A row without an id joins its component without
     lending it an id. Other columns, whatever their names, are ignored; an
@@ -124,9 +120,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = shown.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id"))
     members = (prints.where("n_shingles > 0 and id is not null")
                .join(classes, ["set_a", "set_b"]).where("id = class_id")
-               .select("id", "n_shingles", "bands", "planes"))
-    links = confirmed_links(docs, id_col, text_col, words, threshold,
-                            candidate_groups(members, threshold, part_above))
+               .select("id", "n_shingles", "bands", "planes").checkpoint())
+    links = confirmed_links(docs, id_col, text_col, words, threshold, candidate_groups(members, threshold))
     roots = connected_components(links).toDF("class_id", "root")
     whole = classes.join(roots, "class_id", "left").select(
         "set_a", "set_b", F.coalesce("root", "class_id").alias("root"))
@@ -137,38 +132,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.col("id").eqNullSafe(component).alias("kept")))
 
 
-def candidate_groups(members: DataFrame, threshold: float, part_above: int | None = None) -> DataFrame:
-    """Members that share a bucket with another, with the group their buckets connect.
+def candidate_groups(members: DataFrame, threshold: float) -> DataFrame:
+    """Members connected by likely links, with their ``group``; those without any are left out.
 
-    ``members`` has ``id``, ``n_shingles``, ``bands`` and ``planes``. A bucket
-    links its members to the smallest one only, however many there are. Groups
-    of more than ``part_above`` members are parted by ``likely_links``.
+    ``members`` has ``id``, ``n_shingles``, ``bands`` and ``planes``.
     """
-    banded = members.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = buckets.where("first < last").select("band", "first")
-    groups = connected_components(banded.join(shared, "band"), "id", "first")
+    groups = connected_components(likely_links(members, threshold))
     groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
-    prints = members.select("id", "n_shingles", "planes").dropDuplicates(["id"])
-    if part_above:
-        huge = groups.groupBy("group").agg(F.count("id").alias("n")).where(F.col("n") > part_above).select("group")
-        chained = groups.join(huge, "group", "left_semi").select("id")
-        in_buckets = banded.join(shared, "band", "left_semi").join(chained, "id").join(prints, "id")
-        parted = connected_components(likely_links(in_buckets, threshold))
-        parted = parted.union(parted.select("component", "component").distinct()).toDF("id", "group")
-        groups = groups.join(huge, "group", "left_anti").select("id", "group").union(parted)
-    return prints.join(groups, "id")
-
-
-def likely_links(in_buckets: DataFrame, threshold: float) -> DataFrame:
+    return members.select("id", "n_shingles", "planes").dropDuplicates(["id"]).join(groups, "id")
+
+
+def likely_links(members: DataFrame, threshold: float) -> DataFrame:
     """Links ``a``, ``b`` that connect members of a bucket whose packed bits may reach the threshold.
 
-    ``in_buckets`` has a row with ``id``, ``n_shingles`` and ``planes`` for
-    each ``band`` a member is in. All are compared with the bucket's first
-    member; near copies of each other are all connected by that. Only members
-    unlike it are compared with the rest of their bucket.
+    Every member is compared with the first one of each of its buckets, once
+    however many buckets they share; near copies of each other are all
+    connected by that. Only members unlike it are compared with the rest of
+    their bucket.
     """
     minima = band_count(threshold) * BAND_ROWS
+    prints = members.select("id", "n_shingles", "planes")
+    banded = members.select("id", F.explode("bands").alias("band"))
+    shared = (banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("first < last").select("band", "first"))
+    pairs = (banded.join(shared, "band").repartition("id").groupBy("id", "first")
+             .agg(F.collect_set("band").alias("bands")))
+    firsts = prints.toDF("first", "first_size", "first_planes")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,20 +165,18 @@ def likely_links(in_buckets: DataFrame, threshold: float) -> DataFrame:
                 sizes, others = (batch.column(c).to_numpy() for c in ("n_shingles", "first_size"))
                 own, first = (_stacked(batch.column(c).to_pylist()) for c in ("planes", "first_planes"))
                 alike = may_reach(sizes, own, others, first, threshold, minima)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(alike)],
-                                                 names=[*batch.schema.names[:5], "alike"])
-
-    firsts = in_buckets.groupBy("band").agg(
-        F.min(F.struct("id", "n_shingles", "planes")).alias("first"), F.count("id").alias("n")).select(
-        "band", "n", F.col("first.id").alias("first_id"), F.col("first.n_shingles").alias("first_size"),
-        F.col("first.planes").alias("first_planes"))
-    seen = (in_buckets.join(firsts, "band")
-            .select("id", "band", "n_shingles", "planes", "first_id", "first_size", "first_planes")
-            .mapInArrow(compared, "id long, band long, n_shingles long, planes binary, first_id long, alike boolean")
-            .checkpoint())
-    mixed_buckets = seen.groupBy("band").agg(F.count("id").alias("n"), F.count_if(~F.col("alike")).alias("unlike")).where(
-        "n > 2 and unlike > 0").select("band", F.ceil(F.col("n") / TILE_PRINTS).cast("int").alias("tiles"))
-    units = (seen.join(mixed_buckets, "band").withColumn("tile", F.pmod(F.hash("id"), "tiles"))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(alike)],
+                                                 names=["id", "first", "bands", "alike"])
+
+    seen = (pairs.join(prints, "id").join(firsts, "first")
+            .select("id", "first", "bands", "n_shingles", "planes", "first_size", "first_planes")
+            .mapInArrow(compared, "id long, first long, bands array<long>, alike boolean").checkpoint())
+    placed = seen.select("id", "alike", F.explode("bands").alias("band"))
+    mixed_buckets = (placed.groupBy("band").agg(F.count("id").alias("n"), F.count_if(~F.col("alike")).alias("unlike"))
+                     .where("n > 2 and unlike > 0")
+                     .select("band", F.ceil(F.col("n") / TILE_PRINTS).cast("int").alias("tiles")))
+    units = (placed.join(mixed_buckets, "band").join(prints, "id")
+             .withColumn("tile", F.pmod(F.hash("id"), "tiles"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .select(F.xxhash64("band", F.least("tile", "with"), F.greatest("tile", "with")).alias("unit"),
                      "id", "n_shingles", "planes", "alike", "tile"))
@@ -201,7 +188,7 @@ def likely_links(in_buckets: DataFrame, threshold: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
     rest = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(in_units, "a long, b long")
-    return seen.where("alike and id != first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b")).union(rest)
+    return seen.where("alike and id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).union(rest)
 
 
 def _stacked(planes: list[bytes]) -> np.ndarray:
