@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemflow.functions.dates import iso_week, iso_year
@@ -53,14 +53,26 @@ def top_brands(movements: DataFrame, top: int = 10) -> DataFrame:
     return counts.orderBy(F.col("approx_rows").desc(), F.col("brand").asc()).limit(top)
 
 
-def stratified_sample(movements: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_sample(movements: DataFrame, fraction: float = 0.01, seed: int = 42,
+                      id_col: str = "movement_id") -> DataFrame:
     """Keep each row independently with probability ``fraction``, the same in every farm.
 
     A row is drawn by a hash of the seed, its values and, where equal rows
     repeat, its number among them. So the same input gives the same sample
-    however it is split into files and tasks.
+    however it is split into files and tasks. Rows whose id occurs once,
+    nearly all of them, are drawn where they are read; only rows of repeated
+    ids are grouped to number their copies.
     """
-    counted = movements.groupBy(*movements.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    copies = counted.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "__copy", *movements.columns), F.lit(1 << 31))
-    return copies.where(draw < F.lit(int(fraction * (1 << 31)))).select(*movements.columns)
+    columns = movements.columns
+
+    def drawn(copy) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy, *columns), F.lit(1 << 31)) < F.lit(int(fraction * (1 << 31)))
+
+    repeated = (movements.groupBy(F.col(id_col).alias("__repeated")).agg(F.count(F.lit(1)).alias("__n"))
+                .where("__n > 1").select("__repeated"))
+    repeats = F.col(id_col).eqNullSafe(F.col("__repeated"))
+    single = movements.where(drawn(F.lit(1).cast("long"))).join(repeated, repeats, "left_anti")
+    copies = (movements.join(repeated, repeats, "left_semi")
+              .groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+              .select("*", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy")))
+    return single.unionByName(copies.where(drawn(F.col("__copy"))).select(*columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stemflow import jobs, session
@@ -39,6 +40,18 @@ def test_sample_does_not_depend_on_the_layout(spark, sf0001):
     assert first != sorted(2 * rows_of(summaries.stratified_sample(movements, 0.05)), key=str)
 
 
+def test_sample_numbers_only_the_copies_of_equal_rows(spark, sf0001):
+    movements = Sources(spark, sf0001).stem_movements
+    some = movements.where("movement_id % 3 = 0")
+    unnamed = some.withColumn("movement_id", F.lit(None).cast("long"))
+    rows = movements.unionByName(some).unionByName(some.withColumn("stems", F.lit(7).cast("long"))).unionByName(unnamed)
+    copy = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0))).cast("long")
+    draw = F.pmod(F.xxhash64(F.lit(42), "copy", *rows.columns), F.lit(1 << 31))
+    want = rows.withColumn("copy", copy).where(draw < int(0.05 * (1 << 31))).drop("copy")
+    found = rows_of(summaries.stratified_sample(rows, 0.05))
+    assert found and found == rows_of(want)
+
+
 def test_rejects_stay_the_same_on_a_second_run(spark, sf0001):
     db = scratch_database(spark, "rejects")
     rows = Sources(spark, sf0001).workbook_rows
